@@ -17,15 +17,17 @@ def has_request_id() -> Column:
 def dedupe(raw: DataFrame) -> DataFrame:
     """One row per request id from its first delivery, with the delivery count.
 
-    A single aggregation per request id: ``min_by`` picks the first delivery
-    and the copy count comes with it; no window sort over the log.
+    A single aggregation per request id: the minimum of the struct
+    (ingested_at, waf, day, timestamp) is the first delivery, with a
+    repeatable choice among equal delivery times, and the copy count comes
+    with it; no window sort over the log.
     """
-    first = F.struct("waf", "day", "timestamp", "ingested_at")
+    first = F.struct("ingested_at", "waf", "day", "timestamp")
     return (
         raw.where(has_request_id())
         .groupBy(REQUEST_ID.alias("requestid"))
         .agg(
-            F.min_by(first, F.col("ingested_at")).alias("f"),
+            F.min(first).alias("f"),
             F.count(F.lit(1)).alias("copies"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
