@@ -56,4 +56,5 @@ SQL_CASES = {
     "current_result_files": (R.current_result_files, H.CURRENT_RESULT_FILES_SQL),
     "missing_results": (R.missing_results, H.MISSING_RESULTS_SQL),
     "bot_rate_trend_all_wafs": (R.bot_rate_trend_all_wafs, H.BOT_RATE_TREND_ALL_WAFS_SQL),
+    "store_request_day": (R.store_request_day, N.STORE_REQUEST_DAY_SQL),
 }

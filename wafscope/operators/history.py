@@ -138,3 +138,22 @@ def bot_rate_trend(
         current = current.where(F.col("waf") == F.lit(waf))
     peaks = daily_peaks(current, rows)
     return scale_to_max(peaks, group_by=("waf",))
+
+
+def bot_rate_trend_from_files(
+    result_rows: DataFrame, stored_files: DataFrame, waf: str | None = None
+) -> DataFrame:
+    """Daily peak bot rate from stored result files, scaled per firewall.
+
+    ``stored_files`` lists every stored fastest-bot file (waf, day), so a
+    header-only file still gives its day with peak 0; ``result_rows`` are the
+    files' data rows with waf and day.
+    """
+    files = stored_files.select("waf", "day").distinct()
+    if waf is not None:
+        files = files.where(F.col("waf") == F.lit(waf))
+    peaks = result_rows.groupBy("waf", "day").agg(F.max("num_requests").alias("_peak"))
+    joined = files.join(peaks, ["waf", "day"], "left").select(
+        "waf", "day", F.coalesce(F.col("_peak"), F.lit(0)).cast("long").alias("peak")
+    )
+    return scale_to_max(joined, group_by=("waf",))

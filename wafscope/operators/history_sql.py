@@ -55,14 +55,3 @@ SELECT waf, day, peak,
   CASE WHEN max(peak) OVER (PARTITION BY waf) > 0
        THEN peak / max(peak) OVER (PARTITION BY waf) * 20.0 ELSE 0.0 END AS scaled
 FROM peaks ORDER BY waf, day"""
-
-BOT_RATE_TREND_REPORT_SQL = f"""WITH {_TREND}
-SELECT day, peak,
-  CASE WHEN max(peak) OVER () > 0 THEN peak / max(peak) OVER () * 20.0 ELSE 0.0 END AS scaled
-FROM peaks WHERE waf = 'BC' ORDER BY day"""
-
-REPORT_HISTORY_ROWS_SQL = f"""WITH {_CURRENT}
-SELECT f.waf, f.day, r.line_no, r.bot_name, r.bot_category, r.user_agent, r.time_window,
-       r.num_requests
-FROM bot_rate_rows r JOIN current_files f ON r.file_id = f.file_id
-WHERE f.name = 'fastest-bot-user-agents-not-black-or-whitelisted'"""

@@ -100,3 +100,9 @@ SELECT requestid, ingested_at, unixtime, event_time, time_window FROM parsed"""
 
 SEARCH_TERM_SQL = f"""WITH {PARSED_LOG_CTE}
 SELECT requestid, ingested_at, params, product FROM parsed"""
+
+STORE_REQUEST_DAY_SQL = f"""WITH {PARSED_LOG_CTE}, {BC_BUSIEST_DAY_CTE}
+SELECT event_time AS "timestamp", unixtime, day, action, terminating_rule, client_ip,
+  country, method, uri, uri_c, params, user_agent, referer, c_session, bot_verified,
+  bot_category, bot_name, signal_automatedbrowser, signal_nobrowser, signal_botdatacenter
+FROM day_rows"""

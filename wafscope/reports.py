@@ -453,3 +453,106 @@ def bot_rate_trend_all_wafs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     files, rows = _history_tables(spark, data_dir)
     return bot_rate_trend(files, rows).select("waf", "day", "peak", "scaled").orderBy("waf", "day")
+
+
+# Stored outputs --------------------------------------------------------------
+
+
+def _roots(spark: SparkSession, data_dir: str, results_root, requests_root):
+    from wafscope.session import work_dir
+
+    results = results_root or work_dir(spark, "results", data_dir)
+    requests = requests_root or work_dir(spark, "requests", data_dir)
+    return results, requests
+
+
+def store_request_day(
+    spark: SparkSession,
+    data_dir: str,
+    waf: str = "BC",
+    day: str | None = None,
+    force: bool = False,
+    requests_root: str | None = None,
+) -> DataFrame:
+    """Store one firewall's normalised day as Parquet (once) and return it read back."""
+    from wafscope.plans.daily import store_request_day as store
+    from wafscope.sources.storage import read_request_day
+
+    raw = _raw(spark, data_dir)
+    scope = resolve_scope(raw, waf, day)
+    _, requests = _roots(spark, data_dir, None, requests_root)
+    store(raw, requests, scope, force)
+    return read_request_day(spark, requests, scope)
+
+
+def daily_rate_limit_report(
+    spark: SparkSession,
+    data_dir: str,
+    waf: str = "BC",
+    day: str | None = None,
+    force: bool = False,
+    results_root: str | None = None,
+) -> DataFrame:
+    """Compute and store the four rate-limit results; one row per result."""
+    from wafscope.plans.daily import daily_rate_limit_report as run
+
+    raw = _raw(spark, data_dir)
+    results, _ = _roots(spark, data_dir, results_root, None)
+    return run(raw, results, resolve_scope(raw, waf, day), force)
+
+
+def daily_scraper_report(
+    spark: SparkSession,
+    data_dir: str,
+    waf: str = "BC",
+    day: str | None = None,
+    force: bool = False,
+    results_root: str | None = None,
+    requests_root: str | None = None,
+) -> DataFrame:
+    """Store the request day, then the three scraper results; one row per result."""
+    from wafscope.plans.daily import daily_scraper_report as run
+
+    raw = _raw(spark, data_dir)
+    results, requests = _roots(spark, data_dir, results_root, requests_root)
+    return run(raw, results, requests, resolve_scope(raw, waf, day), force)
+
+
+def backfill_daily_reports(
+    spark: SparkSession,
+    data_dir: str,
+    force: bool = False,
+    results_root: str | None = None,
+    requests_root: str | None = None,
+) -> DataFrame:
+    """Both daily jobs for every firewall and day in the log, resumable."""
+    from wafscope.plans.daily import backfill_daily_reports as run
+
+    results, requests = _roots(spark, data_dir, results_root, requests_root)
+    return run(_raw(spark, data_dir), results, requests, force)
+
+
+def bot_rate_trend_report(
+    spark: SparkSession, results_root: str, waf: str = "BC"
+) -> DataFrame:
+    """Daily peak bot rate of one firewall from its stored results, scaled 0-20."""
+    from wafscope.operators.history import bot_rate_trend_from_files
+    from wafscope.schema import FASTEST_BOT_RESULT
+    from wafscope.sources.storage import list_result_files, read_result_history
+
+    rows = read_result_history(
+        spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, FASTEST_BOT_RESULT
+    )
+    files = list_result_files(spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS)
+    trend = bot_rate_trend_from_files(rows, files, waf)
+    return trend.select("day", "peak", "scaled").orderBy("day")
+
+
+def report_history_rows(spark: SparkSession, results_root: str) -> DataFrame:
+    """All stored fastest-bot result rows, with firewall and day, in one scan."""
+    from wafscope.schema import FASTEST_BOT_RESULT
+    from wafscope.sources.storage import read_result_history
+
+    return read_result_history(
+        spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, FASTEST_BOT_RESULT
+    )

@@ -58,3 +58,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def work_dir(spark: SparkSession, job: str, key: str) -> str:
+    """A job's output folder under the shared checkpoint folder.
+
+    ``key`` (normally the input folder) keeps outputs of different inputs
+    apart, so rerunning a job over the same input finds its earlier outputs.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/wafscope/{job}/{tag}"
