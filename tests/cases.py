@@ -57,4 +57,7 @@ SQL_CASES = {
     "missing_results": (R.missing_results, H.MISSING_RESULTS_SQL),
     "bot_rate_trend_all_wafs": (R.bot_rate_trend_all_wafs, H.BOT_RATE_TREND_ALL_WAFS_SQL),
     "store_request_day": (R.store_request_day, N.STORE_REQUEST_DAY_SQL),
+    "scraper_campaigns": (R.scraper_campaigns, SC.SCRAPER_CAMPAIGNS_SQL),
+    "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
+    "upsert_request_table": (R.upsert_request_table, N.UPSERT_REQUEST_TABLE_SQL),
 }

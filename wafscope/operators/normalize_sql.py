@@ -106,3 +106,15 @@ SELECT event_time AS "timestamp", unixtime, day, action, terminating_rule, clien
   country, method, uri, uri_c, params, user_agent, referer, c_session, bot_verified,
   bot_category, bot_name, signal_automatedbrowser, signal_nobrowser, signal_botdatacenter
 FROM day_rows"""
+
+UPSERT_REQUEST_TABLE_SQL = f"""WITH {PARSED_LOG_CTE},
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY requestid
+                               ORDER BY ingested_at, waf, day, unixtime NULLS FIRST) AS rn
+  FROM parsed WHERE requestid IS NOT NULL AND requestid <> ''
+)
+SELECT requestid, waf, event_time AS "timestamp", unixtime, day, action, terminating_rule,
+  client_ip, country, method, uri, uri_c, params, user_agent, referer, c_session,
+  bot_verified, bot_category, bot_name, signal_automatedbrowser, signal_nobrowser,
+  signal_botdatacenter
+FROM firsts WHERE rn = 1"""

@@ -27,3 +27,22 @@ WITH checks AS (
   FROM firewall_log
 )
 SELECT * FROM checks WHERE "check" IS NOT NULL"""
+
+INGEST_FIREWALL_LOG_SQL = """
+WITH marked AS (
+  SELECT waf, day, httprequest.requestid AS rid, ingested_at, "timestamp",
+    "timestamp" IS NULL OR httprequest.requestid IS NULL OR httprequest.requestid = ''
+      AS quarantined
+  FROM firewall_log
+),
+ranked AS (
+  SELECT *, CASE WHEN quarantined THEN NULL ELSE row_number() OVER (
+      PARTITION BY rid, quarantined ORDER BY ingested_at, waf, day, "timestamp" NULLS FIRST)
+    END AS rn
+  FROM marked
+)
+SELECT waf, day, count(*) AS received,
+  count(*) FILTER (WHERE rn = 1) AS accepted,
+  count(*) FILTER (WHERE rn > 1) AS duplicates,
+  count(*) FILTER (WHERE quarantined) AS quarantined
+FROM ranked GROUP BY waf, day"""

@@ -165,3 +165,24 @@ SELECT waf, day, c_session, max(n) AS peak,
   min(CASE WHEN n = mx THEN time_window END) AS peak_window,
   CAST(sum(n) AS BIGINT) AS num_requests, count(*) AS windows
 FROM marked GROUP BY waf, day, c_session"""
+
+# Campaigns by recursive reachability over the session-IP graph.
+SCRAPER_CAMPAIGNS_SQL = f"""WITH RECURSIVE {_ALL_SCRAPERS},
+nodes AS (SELECT DISTINCT c_session FROM all_sessions),
+edges AS (
+  SELECT DISTINCT p.c_session, p.client_ip FROM parsed p
+  WHERE p.client_ip IS NOT NULL AND p.c_session IN (SELECT c_session FROM nodes)
+),
+links AS (
+  SELECT DISTINCT a.c_session AS s, b.c_session AS t
+  FROM edges a JOIN edges b ON a.client_ip = b.client_ip
+),
+reach(s, t) AS (
+  SELECT c_session, c_session FROM nodes
+  UNION
+  SELECT r.s, l.t FROM reach r JOIN links l ON r.t = l.s
+),
+comp AS (SELECT s AS c_session, min(t) AS campaign FROM reach GROUP BY s)
+SELECT c_session, campaign,
+  count(*) OVER (PARTITION BY campaign) AS campaign_sessions
+FROM comp"""

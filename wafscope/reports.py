@@ -556,3 +556,89 @@ def report_history_rows(spark: SparkSession, results_root: str) -> DataFrame:
     return read_result_history(
         spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, FASTEST_BOT_RESULT
     )
+
+
+# Approximate statistics ------------------------------------------------------
+
+
+def approx_distinct_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client IPs per firewall and day partition."""
+    from wafscope.operators.approx import approx_distinct_ips
+
+    return approx_distinct_ips(_raw(spark, data_dir))
+
+
+def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delivery-delay percentiles per firewall and day partition."""
+    from wafscope.operators.approx import approx_delivery_lag as run
+
+    return run(_raw(spark, data_dir))
+
+
+def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client IPs sending at least 1% of their partition's requests."""
+    from wafscope.operators.approx import approx_heavy_ips as run
+
+    return run(_raw(spark, data_dir))
+
+
+def approx_scraper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraper sessions per firewall and day from approximate agent counts."""
+    from wafscope.operators.approx import approx_scraper_sessions as run
+
+    return run(_all(spark, data_dir))
+
+
+def scraper_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraper sessions grouped into campaigns by shared client IPs."""
+    from wafscope.operators.campaigns import scraper_campaigns as run
+
+    requests = _all(spark, data_dir)
+    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    return run(requests, sessions)
+
+
+# Landing and merging -------------------------------------------------------
+
+
+def ingest_firewall_log(
+    spark: SparkSession, data_dir: str, out_root: str | None = None
+) -> DataFrame:
+    """Land the delivered log: accepted by (waf, day), quarantined apart; counts."""
+    from wafscope.plans.ingest import ingest
+    from wafscope.session import work_dir
+
+    root = out_root or work_dir(spark, "landed", data_dir)
+    return ingest(_raw(spark, data_dir), f"{root}/accepted", f"{root}/quarantined")
+
+
+def upsert_request_table(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
+    """Merge the log into the request table in daily delivery batches.
+
+    Each UTC delivery date is one batch, merged in order; the table ends with
+    one row per request id from its earliest delivery.
+    """
+    from wafscope.functions import utc_date
+    from wafscope.plans.ingest import MERGED_COLUMNS, merge_batch
+    from wafscope.session import work_dir
+    from wafscope.sources.storage import stored_rows
+
+    raw = _raw(spark, data_dir)
+    root = table_root or work_dir(spark, "request_table", data_dir)
+    arrival = utc_date(F.unix_millis(F.col("ingested_at")))
+    dates = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()]
+    exists = stored_rows(spark, root) is not None or _has_parquet(spark, root)
+    for d in dates:
+        _, _changed = merge_batch(raw.where(arrival == F.lit(d)), root, exists)
+        exists = True
+    table = spark.read.parquet(root)
+    return table.select(*[F.col(c) for c in MERGED_COLUMNS])
+
+
+def _has_parquet(spark: SparkSession, root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
