@@ -7,6 +7,7 @@ from wafscope.operators import quality_sql as Q
 from wafscope.operators import rate_limit_sql as RL
 from wafscope.operators import scrapers_sql as SC
 from wafscope.operators import traffic_sql as T
+from wafscope.streaming import streams_sql as ST
 
 SQL_CASES = {
     "header_values": (R.header_values, N.HEADER_VALUES_SQL),
@@ -60,4 +61,13 @@ SQL_CASES = {
     "scraper_campaigns": (R.scraper_campaigns, SC.SCRAPER_CAMPAIGNS_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
     "upsert_request_table": (R.upsert_request_table, N.UPSERT_REQUEST_TABLE_SQL),
+    "stream_rule_hits": (R.stream_rule_hits, ST.STREAM_RULE_HITS_SQL),
+    "stream_fastest_ips": (R.stream_fastest_ips, ST.STREAM_FASTEST_IPS_SQL),
+    "stream_fastest_bot_user_agents": (
+        R.stream_fastest_bot_user_agents,
+        ST.STREAM_FASTEST_BOT_USER_AGENTS_SQL,
+    ),
+    "stream_sliding_ip_rate": (R.stream_sliding_ip_rate, ST.STREAM_SLIDING_IP_RATE_SQL),
+    "stream_scraper_sessions": (R.stream_scraper_sessions, ST.STREAM_SCRAPER_SESSIONS_SQL),
+    "stream_request_table": (R.stream_request_table, ST.STREAM_REQUEST_TABLE_SQL),
 }

@@ -642,3 +642,132 @@ def _has_parquet(spark: SparkSession, root: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
+    from wafscope.session import work_dir
+
+    root = work_dir(spark, job, data_dir)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wafscope.sources.tables import FIREWALL_LOG
+    from wafscope.streaming.source import log_stream
+
+    return log_stream(spark, data_dir, file_glob=f"{FIREWALL_LOG}.parquet")
+
+
+def _windows_to_end(spark, job, data_dir, stream, min_rate, columns) -> DataFrame:
+    """Run a windowed-count stream over all input; emitted plus still-open windows."""
+    from wafscope.streaming.source import append_to_files, open_groups
+
+    out, checkpoint = _stream_paths(spark, job, data_dir)
+    append_to_files(stream, out, checkpoint)
+    emitted = spark.read.parquet(out).select(*columns)
+    still_open = (
+        open_groups(spark, checkpoint)
+        .where(F.col("num_requests") > F.lit(min_rate))
+        .select(*columns)
+    )
+    return emitted.unionByName(still_open)
+
+
+def stream_fastest_ips(
+    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE
+) -> DataFrame:
+    """Streaming five-minute counts per client IP above the rate, after all input."""
+    from wafscope.streaming.rates import fastest_ips_stream
+
+    stream = fastest_ips_stream(_log_stream(spark, data_dir), min_rate)
+    cols = ["waf", "client_ip", "country", "time_window", "num_requests"]
+    return _windows_to_end(spark, "stream_fastest_ips", data_dir, stream, min_rate, cols)
+
+
+def stream_fastest_bot_user_agents(
+    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_BOT_MIN_RATE
+) -> DataFrame:
+    """Streaming five-minute counts per bot identity above the rate, after all input."""
+    from wafscope.streaming.rates import fastest_bots_stream
+
+    stream = fastest_bots_stream(_log_stream(spark, data_dir), min_rate)
+    cols = ["waf", "bot_name", "bot_category", "user_agent", "time_window", "num_requests"]
+    return _windows_to_end(spark, "stream_fastest_bots", data_dir, stream, min_rate, cols)
+
+
+def stream_sliding_ip_rate(
+    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE
+) -> DataFrame:
+    """Streaming sliding five-minute rate per client IP, after all input."""
+    from wafscope.streaming.rates import sliding_ip_rate_stream
+
+    stream = sliding_ip_rate_stream(_log_stream(spark, data_dir), min_rate)
+    cols = ["waf", "client_ip", "window_start", "num_requests"]
+    return _windows_to_end(spark, "stream_sliding_ip_rate", data_dir, stream, min_rate, cols)
+
+
+def stream_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running rule-hit counts, updated per micro-batch; the latest counts."""
+    from wafscope.streaming.sessions import rule_hits_stream
+    from wafscope.streaming.source import run_available
+
+    out, checkpoint = _stream_paths(spark, "stream_rule_hits", data_dir)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own folder makes a replayed batch idempotent.
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    stream = rule_hits_stream(_log_stream(spark, data_dir))
+    run_available(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return latest_rule_hits(spark, out)
+
+
+def latest_rule_hits(spark: SparkSession, updates_root: str) -> DataFrame:
+    """Latest count of every rule-hit key among the published updates."""
+    keys = ["waf", "day", "terminating_rule", "action"]
+    updates = spark.read.parquet(updates_root)
+    return updates.groupBy(*keys).agg(
+        F.max_by("num_requests", "batch_id").alias("num_requests")
+    )
+
+
+def stream_scraper_sessions(
+    spark: SparkSession, data_dir: str, max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS
+) -> DataFrame:
+    """Streaming scraper sessions per firewall and day, after all input."""
+    from wafscope.streaming.sessions import scraper_sessions_stream
+    from wafscope.streaming.source import append_to_files
+
+    out, checkpoint = _stream_paths(spark, "stream_scraper_sessions", data_dir)
+    stream = scraper_sessions_stream(_log_stream(spark, data_dir), max_user_agents)
+    append_to_files(stream, out, checkpoint)
+    cols = ["waf", "day", "c_session", "user_agents"]
+    emitted = spark.read.parquet(out).select(*cols)
+    state = _counting_state(spark, checkpoint)
+    still_open = state.select(
+        "key.waf", "key.day", "key.c_session", F.col("value.count").alias("user_agents")
+    ).where(F.col("user_agents") > F.lit(max_user_agents))
+    return emitted.unionByName(still_open)
+
+
+def _counting_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """State of the stream's counting operator: the one whose value holds a count."""
+    for operator in range(4):
+        state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        if "count" in state.schema["value"].dataType.fieldNames():
+            return state
+    raise ValueError(f"no counting state under {checkpoint}")
+
+
+def stream_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming request table without re-deliveries, partitioned by waf and day."""
+    from wafscope.streaming.requests import STREAM_COLUMNS, request_table_stream
+    from wafscope.streaming.source import append_to_files
+
+    out, checkpoint = _stream_paths(spark, "stream_request_table", data_dir)
+    stream = request_table_stream(_log_stream(spark, data_dir))
+    append_to_files(stream, out, checkpoint, partition_by=("waf", "day"))
+    return spark.read.parquet(out).select(*STREAM_COLUMNS)
