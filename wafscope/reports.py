@@ -771,3 +771,43 @@ def stream_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = request_table_stream(_log_stream(spark, data_dir))
     append_to_files(stream, out, checkpoint, partition_by=("waf", "day"))
     return spark.read.parquet(out).select(*STREAM_COLUMNS)
+
+
+# Learned scores --------------------------------------------------------------
+
+TRAINING_DAYS = ("2026/05/04", "2026/05/05", "2026/05/06", "2026/05/07", "2026/05/08")
+
+
+def user_agent_bot_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    train_days: Sequence[str] = TRAINING_DAYS,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Non-browser probability of every agent seen after the training days.
+
+    The model is fitted on ``train_days`` and saved to ``model_path`` (by
+    default under the shared checkpoint folder); scoring loads it back.
+    """
+    from wafscope.ml import user_agents as UA
+    from wafscope.session import work_dir
+
+    requests = _all(spark, data_dir)
+    path = model_path or work_dir(spark, "models", data_dir) + "/user_agent_bot"
+    UA.save(UA.train(requests, train_days), path)
+    model = UA.load(path)
+    later = requests.where(
+        ~F.col("day").isin(list(train_days))
+        & (F.col("day") > F.lit(max(train_days)))
+        & F.col("user_agent").isNotNull()
+    )
+    return UA.score(model, later)
+
+
+def scraper_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour score of every session per firewall and day, with the rule's flag."""
+    from wafscope.ml.sessions import score_sessions
+
+    requests = _all(spark, data_dir)
+    flagged = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    return score_sessions(requests, flagged)
