@@ -19,7 +19,7 @@ from wafscope.config import Scope
 from wafscope.operators import normalize as N
 from wafscope.operators import rate_limit as RL
 from wafscope.operators import scrapers as SC
-from wafscope.sources.tables import busiest_day, firewall_log, scoped
+from wafscope.sources.tables import busiest_day, firewall_log, scoped, spread_small_scan
 
 ALL_PARTITIONS = ("waf", "day")
 
@@ -35,11 +35,11 @@ def resolve_scope(raw: DataFrame, waf: str, day: str | None) -> Scope:
 def _day(spark: SparkSession, data_dir: str, waf: str, day: str | None) -> DataFrame:
     """Parsed request rows of one firewall and day partition."""
     raw = _raw(spark, data_dir)
-    return N.parsed(scoped(raw, resolve_scope(raw, waf, day)))
+    return N.parsed(spread_small_scan(scoped(raw, resolve_scope(raw, waf, day))))
 
 
 def _all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.parsed(_raw(spark, data_dir))
+    return N.parsed(spread_small_scan(_raw(spark, data_dir)))
 
 
 # Per-request fields -------------------------------------------------------
