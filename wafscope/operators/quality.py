@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wafscope.functions import partition_date, utc_date
 
-REQUEST_ID = F.col("httprequest.requestid")
+def _request_id():
+    return F.col("httprequest.requestid")
 
 
 def has_request_id() -> Column:
-    return REQUEST_ID.isNotNull() & (REQUEST_ID != F.lit(""))
+    return _request_id().isNotNull() & (_request_id() != F.lit(""))
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def dedupe(raw: DataFrame) -> DataFrame:
     first = F.struct("ingested_at", "waf", "day", "timestamp")
     return (
         raw.where(has_request_id())
-        .groupBy(REQUEST_ID.alias("requestid"))
+        .groupBy(_request_id().alias("requestid"))
         .agg(
             F.min(first).alias("f"),
             F.count(F.lit(1)).alias("copies"),
@@ -67,7 +68,7 @@ def failed_checks() -> Column:
 def validate(raw: DataFrame) -> DataFrame:
     """One row per raw row and failed check; rows passing every check vanish."""
     return raw.select(
-        REQUEST_ID.alias("requestid"),
+        _request_id().alias("requestid"),
         "ingested_at",
         "waf",
         "day",

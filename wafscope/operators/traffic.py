@@ -9,7 +9,8 @@ from wafscope import config as C
 from wafscope.functions import count_distinct_keep_null, partition_date, utc_date, utc_hour
 from wafscope.operators.scrapers import has_session
 
-BLOCKED = F.col("action") == F.lit(C.BLOCK_ACTION)
+def _blocked():
+    return F.col("action") == F.lit(C.BLOCK_ACTION)
 
 
 def rule_hits(requests: DataFrame, with_client_ips: bool = True) -> DataFrame:
@@ -24,7 +25,7 @@ def country_traffic(requests: DataFrame) -> DataFrame:
     """Requests, blocks, challenges and distinct IPs per firewall, day and country."""
     return requests.groupBy("waf", "day", "country").agg(
         F.count(F.lit(1)).alias("num_requests"),
-        F.count_if(BLOCKED).alias("blocked"),
+        F.count_if(_blocked()).alias("blocked"),
         F.count_if(F.col("action").isin("CAPTCHA", "CHALLENGE")).alias("challenged"),
         F.count_distinct("client_ip").alias("client_ips"),
     )
@@ -37,7 +38,7 @@ def verified_bot_traffic(requests: DataFrame) -> DataFrame:
         .groupBy("waf", "day", "bot_name", "bot_category", "bot_verified")
         .agg(
             F.count(F.lit(1)).alias("num_requests"),
-            F.count_if(BLOCKED).alias("blocked"),
+            F.count_if(_blocked()).alias("blocked"),
             F.count_distinct("user_agent").alias("user_agents"),
             F.count_distinct("client_ip").alias("client_ips"),
         )
@@ -51,7 +52,7 @@ def hourly_traffic_profile(requests: DataFrame) -> DataFrame:
         .groupBy("waf", utc_hour(F.col("unixtime")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("num_requests"),
-            F.count_if(BLOCKED).alias("blocked"),
+            F.count_if(_blocked()).alias("blocked"),
             F.count_if(F.col("signal_nobrowser")).alias("nobrowser"),
             F.count_if(F.col("signal_botdatacenter")).alias("datacenter"),
             F.count_if(F.col("signal_automatedbrowser")).alias("automated"),
@@ -106,7 +107,7 @@ def traffic_by_rule_kind(requests: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         tagged.withColumn("kind", F.coalesce(F.col("kind"), F.lit("unlisted")))
         .groupBy("waf", "day", "kind")
-        .agg(F.count(F.lit(1)).alias("num_requests"), F.count_if(BLOCKED).alias("blocked"))
+        .agg(F.count(F.lit(1)).alias("num_requests"), F.count_if(_blocked()).alias("blocked"))
     )
 
 

@@ -14,7 +14,8 @@ from wafscope.operators import normalize as N
 from wafscope.operators.quality import has_request_id
 from wafscope.schema import REQUEST_COLUMNS
 
-REQUEST_ID = F.col("httprequest.requestid")
+def _request_id():
+    return F.col("httprequest.requestid")
 
 
 def _quarantine_reason() -> Column:
@@ -34,7 +35,7 @@ def classify_deliveries(raw: DataFrame) -> DataFrame:
     """
     reason = _quarantine_reason()
     usable = raw.withColumn("reason", reason)
-    order = Window.partitionBy(REQUEST_ID, F.col("reason").isNull()).orderBy(
+    order = Window.partitionBy(_request_id(), F.col("reason").isNull()).orderBy(
         "ingested_at", "waf", "day", F.col("timestamp").asc_nulls_first()
     )
     ranked = usable.withColumn("_rank", F.row_number().over(order))
