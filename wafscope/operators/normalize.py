@@ -26,30 +26,41 @@ from wafscope.schema import REQUEST_COLUMNS
 _P = C.BOT_CONTROL_PREFIX
 
 
-def derived_columns(raw: DataFrame | None = None) -> dict[str, Column]:
-    """Expressions of every request-level field, keyed by output name."""
-    req = F.col("httprequest")
-    headers = req["headers"]
-    labels = F.col("labels")
-    ms = F.col("timestamp")
-    cookie = header_value(headers, "cookie")
+# Raw fields the request rows are built from, as (name, source) pairs.
+_BASE_FIELDS = (
+    ("waf", "waf"),
+    ("day", "day"),
+    ("action", "action"),
+    ("ingested_at", "ingested_at"),
+    ("unixtime", "timestamp"),
+    ("terminating_rule", "terminatingruleid"),
+    ("requestid", "httprequest.requestid"),
+    ("client_ip", "httprequest.clientip"),
+    ("country", "httprequest.country"),
+    ("method", "httprequest.httpmethod"),
+    ("uri", "httprequest.uri"),
+    ("params", "httprequest.args"),
+    ("_headers", "httprequest.headers"),
+    ("_labels", "labels"),
+)
+
+
+def derived_columns() -> dict[str, Column]:
+    """Expressions of the derived request fields over the base columns.
+
+    The base columns are those of ``_BASE_FIELDS`` plus ``cookie``.
+    """
+    headers = F.col("_headers")
+    labels = F.col("_labels")
+    ms = F.col("unixtime")
     return {
-        "requestid": req["requestid"],
-        "unixtime": ms,
         "event_time": event_time(ms),
         "time_window": time_bucket(ms, C.RATE_BUCKET_SECONDS),
-        "terminating_rule": F.col("terminatingruleid"),
-        "client_ip": req["clientip"],
-        "country": req["country"],
-        "method": req["httpmethod"],
-        "uri": req["uri"],
-        "uri_c": canonical_uri(req["uri"], req["args"]),
-        "params": req["args"],
-        "product": search_term(req["args"]),
+        "uri_c": canonical_uri(F.col("uri"), F.col("params")),
+        "product": search_term(F.col("params")),
         "user_agent": header_value(headers, "user-agent"),
         "referer": header_value(headers, "referer"),
-        "cookie": cookie,
-        "c_session": session_cookie(cookie),
+        "c_session": session_cookie(F.col("cookie")),
         "bot_verified": has_label(labels, _P + C.LABEL_BOT_VERIFIED),
         "bot_category": label_suffix(labels, _P + C.LABEL_BOT_CATEGORY),
         "bot_name": label_suffix(labels, _P + C.LABEL_BOT_NAME),
@@ -60,14 +71,25 @@ def derived_columns(raw: DataFrame | None = None) -> dict[str, Column]:
 
 
 def parsed(raw: DataFrame) -> DataFrame:
-    """Raw rows plus every derived field, one row out per row in.
-
-    Keeps ``waf``, ``day``, ``action`` and ``ingested_at`` from the raw row.
-    The raw ``timestamp`` (epoch ms) is exposed as ``unixtime``.
+    """Raw rows as request fields, one row out per row in.
+
+    Keeps ``waf``, ``day``, ``action`` and ``ingested_at``; the raw
+    ``timestamp`` (epoch ms) is ``unixtime``.  The first projection names the
+    raw fields used, so the scan reads only the nested fields a report needs,
+    and looks up the cookie header: the session id applies three regular
+    expressions to it, and Catalyst keeps a costly expression read several
+    times in its own projection instead of inlining it, so the header list is
+    searched once per row.
     """
-    cols = derived_columns()
-    keep = [F.col("waf"), F.col("day"), F.col("action"), F.col("ingested_at")]
-    return raw.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
+    base = raw.select(
+        *[F.col(src).alias(name) for name, src in _BASE_FIELDS],
+        header_value(F.col("httprequest.headers"), "cookie").alias("cookie"),
+    )
+    names = [name for name, _ in _BASE_FIELDS if not name.startswith("_")]
+    derived = derived_columns()
+    return base.select(
+        *names, "cookie", *[expr.alias(name) for name, expr in derived.items()]
+    )
 
 
 def normalize(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

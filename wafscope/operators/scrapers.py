@@ -74,13 +74,30 @@ def scraper_requests(
 def tag_scraped(
     requests: DataFrame, sessions: DataFrame, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Every request plus ``scraped``: whether its session is a scraper session."""
-    keys = [*partition_by, "c_session"]
-    marked = sessions.select(*keys).withColumn("_scraped", F.lit(True))
-    return (
-        requests.join(marked, keys, "left")
-        .withColumn("scraped", F.coalesce(F.col("_scraped"), F.lit(False)))
-        .drop("_scraped")
+    """Every request plus ``scraped``: whether its session is a scraper session.
+
+    Requests without a session would all share one NULL join key and land in
+    a single shuffle partition; they get a spread key instead (a hash of the
+    row behind a NUL prefix), and the join condition also requires a
+    session, so those keys can never match.
+    """
+    spread = F.concat(
+        F.lit("\u0000"),
+        F.xxhash64("unixtime", "client_ip", "user_agent", "uri").cast("string"),
+    )
+    left = requests.withColumn("_key", F.when(has_session(), F.col("c_session")).otherwise(spread))
+    marked = sessions.select(
+        *[F.col(k).alias(f"_s_{k}") for k in partition_by],
+        F.col("c_session").alias("_s_key"),
+        F.lit(True).alias("_scraped"),
+    )
+    cond = (left["_key"] == marked["_s_key"]) & has_session()
+    for k in partition_by:
+        cond = cond & (left[k] == marked[f"_s_{k}"])
+    joined = left.join(marked, cond, "left")
+    return joined.select(
+        *[F.col(c) for c in requests.columns],
+        F.coalesce(F.col("_scraped"), F.lit(False)).alias("scraped"),
     )
 
 

@@ -30,21 +30,27 @@ def classify_deliveries(raw: DataFrame) -> DataFrame:
 
     A usable record is a duplicate when an earlier delivery (smaller
     ``ingested_at``; among equal times all but one) of the same request id
-    was usable too.  The window is partitioned by request id, where almost
-    every key holds one or two rows, so it never concentrates a hot key.
+    was usable too.  Only usable rows are ranked, in a window partitioned by
+    request id where almost every key holds one or two rows; quarantined rows,
+    which may all lack an id, never meet in one window partition.
     """
-    reason = _quarantine_reason()
-    usable = raw.withColumn("reason", reason)
-    order = Window.partitionBy(_request_id(), F.col("reason").isNull()).orderBy(
+    marked = raw.withColumn("reason", _quarantine_reason())
+    order = Window.partitionBy(_request_id()).orderBy(
         "ingested_at", "waf", "day", F.col("timestamp").asc_nulls_first()
     )
-    ranked = usable.withColumn("_rank", F.row_number().over(order))
-    status = (
-        F.when(F.col("reason").isNotNull(), F.lit("quarantined"))
-        .when(F.col("_rank") == 1, F.lit("accepted"))
-        .otherwise(F.lit("duplicate"))
+    usable = (
+        marked.where(F.col("reason").isNull())
+        .withColumn("_rank", F.row_number().over(order))
+        .withColumn(
+            "status",
+            F.when(F.col("_rank") == 1, F.lit("accepted")).otherwise(F.lit("duplicate")),
+        )
+        .drop("_rank")
+    )
+    quarantined = marked.where(F.col("reason").isNotNull()).withColumn(
+        "status", F.lit("quarantined")
     )
-    return ranked.withColumn("status", status).drop("_rank")
+    return usable.unionByName(quarantined)
 
 
 def ingest_counts(classified: DataFrame) -> DataFrame:
