@@ -9,7 +9,7 @@ from tests.compare import compare
 
 # In the dirty copy, repeated request ids can tie on every ordering column and
 # still differ elsewhere, so which delivery the merge keeps is not determined.
-AMBIGUOUS_ON_DIRTY = {"upsert_request_table"}
+AMBIGUOUS_ON_DIRTY = {"upsert_request_table", "stream_request_table"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))

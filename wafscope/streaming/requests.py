@@ -39,7 +39,9 @@ def _first_deliveries(
         state.remove()
         return
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["requestid", "_at_ms", "waf", "day"], kind="stable")
+    rows = rows.sort_values(
+        ["requestid", "_at_ms", "waf", "day", "unixtime"], kind="stable", na_position="first"
+    )
     prev = rows.groupby("requestid", sort=False)["_at_ms"].shift(1)
     if state.exists:
         ids, last = state.get

@@ -58,7 +58,8 @@ _REQUEST_COLUMNS = """requestid, waf, ingested_at, event_time AS "timestamp", un
 
 STREAM_REQUEST_TABLE_SQL = f"""WITH {PARSED_LOG_CTE},
 ordered AS (
-  SELECT *, lag(ingested_at) OVER (PARTITION BY requestid ORDER BY ingested_at) AS prev
+  SELECT *, lag(ingested_at) OVER (PARTITION BY requestid
+    ORDER BY ingested_at, waf, day, unixtime NULLS FIRST) AS prev
   FROM parsed WHERE requestid IS NOT NULL AND requestid <> ''
 )
 SELECT {_REQUEST_COLUMNS} FROM ordered
