@@ -26,6 +26,10 @@ SQL_CASES = {
         R.fastest_bot_user_agents_all_days,
         RL.FASTEST_BOT_USER_AGENTS_ALL_DAYS_SQL,
     ),
+    "blocked_user_agents_all_days": (
+        R.blocked_user_agents_all_days,
+        RL.BLOCKED_USER_AGENTS_ALL_DAYS_SQL,
+    ),
     "bot_rate_trend_from_logs": (R.bot_rate_trend_from_logs, RL.BOT_RATE_TREND_FROM_LOGS_SQL),
     "rate_limit_coverage": (R.rate_limit_coverage, RL.RATE_LIMIT_COVERAGE_SQL),
     "scraper_sessions": (R.scraper_sessions, SC.SCRAPER_SESSIONS_SQL),

@@ -94,3 +94,14 @@ SELECT waf, client_ip, country, time_window, count(*) AS num_requests,
   count(*) FILTER (WHERE action = 'ALLOW') AS allowed
 FROM parsed WHERE unixtime IS NOT NULL AND client_ip IS NOT NULL
 GROUP BY waf, client_ip, country, time_window HAVING count(*) > 400"""
+
+BLOCKED_USER_AGENTS_ALL_DAYS_SQL = f"""WITH {PARSED_LOG_CTE},
+counted AS (
+  SELECT waf, day, bot_name, bot_category, user_agent, terminating_rule,
+         count(*) AS num_requests
+  FROM parsed WHERE action = 'BLOCK' AND terminating_rule IN ('rate-limit')
+  GROUP BY waf, day, bot_name, bot_category, user_agent, terminating_rule
+)
+SELECT * FROM counted
+QUALIFY row_number() OVER (PARTITION BY waf, day ORDER BY num_requests DESC,
+  bot_name {_NL}, bot_category {_NL}, user_agent {_NL}, terminating_rule {_NL}) <= 1000"""

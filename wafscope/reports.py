@@ -811,3 +811,13 @@ def scraper_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _all(spark, data_dir)
     flagged = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
     return score_sessions(requests, flagged)
+
+
+def blocked_user_agents_all_days(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[str] = (C.RATE_LIMIT_RULE,),
+    limit: int = C.BLOCKED_LIMIT,
+) -> DataFrame:
+    """The blocked-bot-identity report of every firewall and day partition."""
+    return RL.blocked_user_agents(_all(spark, data_dir), rules, limit, ALL_PARTITIONS)

@@ -17,8 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +29,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wafscope.operators import normalize as N
 from wafscope.schema import REQUEST_COLUMNS
 
+# The state function runs in Python workers on the executors; shipping this
+# module's functions by value spares executors from installing the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPEAT_WINDOW_MS = 3_600_000
 STREAM_COLUMNS = ("requestid", "waf", "ingested_at", *REQUEST_COLUMNS)
 DEFAULT_BUCKETS = 64
