@@ -796,10 +796,13 @@ def user_agent_bot_classifier(
     path = model_path or work_dir(spark, "models", data_dir) + "/user_agent_bot"
     UA.save(UA.train(requests, train_days), path)
     model = UA.load(path)
+    # Evaluation rows: later partitions, with the same exclusions as training
+    # (no NULL user agent, no NULL label).
     later = requests.where(
         ~F.col("day").isin(list(train_days))
         & (F.col("day") > F.lit(max(train_days)))
         & F.col("user_agent").isNotNull()
+        & F.col("signal_nobrowser").isNotNull()
     )
     return UA.score(model, later)
 

@@ -81,20 +81,22 @@ def _mark_rows(spark: SparkSession, path: str, n: int) -> None:
 def _write_once(df: DataFrame, path: str, force: bool, write) -> int:
     """Write ``df`` with ``write(df, path)`` unless already stored; return its rows.
 
-    The frame is persisted for the count and the write, so it is computed once.
+    The rows are counted by an observation on the written plan, so the count
+    comes from the write itself, not from a second job.  The observation sits
+    in the final (writing) stage, where each task's count is applied once even
+    when tasks are retried.
     """
+    from pyspark.sql import Observation
+
     spark = df.sparkSession
     if not force:
         existing = stored_rows(spark, path)
         if existing is not None:
             return existing
-    kept = df.persist()
-    try:
-        n = kept.count()
-        write(kept, path)
-        _mark_rows(spark, path, n)
-    finally:
-        kept.unpersist()
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    n = int(seen.get["rows"])
+    _mark_rows(spark, path, n)
     return n
 
 
