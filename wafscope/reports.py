@@ -16,10 +16,28 @@ from pyspark.sql import functions as F
 
 from wafscope import config as C
 from wafscope.config import Scope
+from wafscope import functions as FN
+from wafscope import schema as SCH
+from wafscope import session as SE
+from wafscope.ml import sessions as MS
+from wafscope.ml import user_agents as UA
+from wafscope.operators import approx as AP
+from wafscope.operators import campaigns as CA
+from wafscope.operators import history as HI
 from wafscope.operators import normalize as N
+from wafscope.operators import quality as QU
 from wafscope.operators import rate_limit as RL
 from wafscope.operators import scrapers as SC
+from wafscope.operators import traffic as TR
+from wafscope.plans import daily as DA
+from wafscope.plans import ingest as IN
+from wafscope.sources import storage as ST
+from wafscope.sources import tables as TB
 from wafscope.sources.tables import busiest_day, firewall_log, scoped, spread_small_scan
+from wafscope.streaming import rates as SR
+from wafscope.streaming import requests as SQ
+from wafscope.streaming import sessions as SS
+from wafscope.streaming import source as SO
 
 ALL_PARTITIONS = ("waf", "day")
 
@@ -163,10 +181,8 @@ def bot_rate_trend_from_logs(
     spark: SparkSession, data_dir: str, min_rate: int = C.FAST_BOT_MIN_RATE
 ) -> DataFrame:
     """Daily peak bot rate per firewall straight from the logs, scaled to 0-20."""
-    from wafscope.operators.history import scale_to_max
-
     peaks = RL.bot_rate_peaks(_all(spark, data_dir), min_rate)
-    return scale_to_max(peaks, group_by=("waf",)).orderBy("waf", "day")
+    return HI.scale_to_max(peaks, group_by=("waf",)).orderBy("waf", "day")
 
 
 def rate_limit_coverage(
@@ -349,62 +365,44 @@ def session_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_hits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct IPs per firewall, day, terminating rule and action."""
-    from wafscope.operators.traffic import rule_hits
-
-    return rule_hits(_all(spark, data_dir))
+    return TR.rule_hits(_all(spark, data_dir))
 
 
 def country_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, blocks and distinct IPs per firewall, day and country."""
-    from wafscope.operators.traffic import country_traffic
-
-    return country_traffic(_all(spark, data_dir))
+    return TR.country_traffic(_all(spark, data_dir))
 
 
 def verified_bot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic of labelled bots per firewall and day."""
-    from wafscope.operators.traffic import verified_bot_traffic as run
-
-    return run(_all(spark, data_dir))
+    return TR.verified_bot_traffic(_all(spark, data_dir))
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per firewall and event hour, split by blocks and bot signals."""
-    from wafscope.operators.traffic import hourly_traffic_profile as run
-
-    return run(_all(spark, data_dir))
+    return TR.hourly_traffic_profile(_all(spark, data_dir))
 
 
 def ip_user_agent_diversity(
     spark: SparkSession, data_dir: str, min_user_agents: int = C.SCRAPER_MAX_USER_AGENTS
 ) -> DataFrame:
     """Client IPs showing many distinct user agents in one firewall day."""
-    from wafscope.operators.traffic import ip_user_agent_diversity as run
-
-    return run(_all(spark, data_dir), min_user_agents)
+    return TR.ip_user_agent_diversity(_all(spark, data_dir), min_user_agents)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per firewall and delivery day: records of other dates and delivery delays."""
-    from wafscope.operators.traffic import late_arrivals as run
-
-    return run(_raw(spark, data_dir))
+    return TR.late_arrivals(_raw(spark, data_dir))
 
 
 def traffic_by_rule_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per firewall and day by the kind of rule that decided them."""
-    from wafscope.operators.traffic import traffic_by_rule_kind as run
-    from wafscope.sources.tables import WAF_RULES, read_table
-
-    return run(_all(spark, data_dir), read_table(spark, data_dir, WAF_RULES))
+    return TR.traffic_by_rule_kind(_all(spark, data_dir), TB.read_table(spark, data_dir, TB.WAF_RULES))
 
 
 def unknown_rule_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule ids in the log that the rule catalogue does not list."""
-    from wafscope.operators.traffic import unknown_rule_ids as run
-    from wafscope.sources.tables import WAF_RULES, read_table
-
-    return run(_all(spark, data_dir), read_table(spark, data_dir, WAF_RULES))
+    return TR.unknown_rule_ids(_all(spark, data_dir), TB.read_table(spark, data_dir, TB.WAF_RULES))
 
 
 # Data quality --------------------------------------------------------------
@@ -412,57 +410,43 @@ def unknown_rule_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_firewall_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request id, from its first delivery, with the copy count."""
-    from wafscope.operators.quality import dedupe
-
-    return dedupe(_raw(spark, data_dir))
+    return QU.dedupe(_raw(spark, data_dir))
 
 
 def validate_firewall_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows the reports cannot use as intended, one row per failed check."""
-    from wafscope.operators.quality import validate
-
-    return validate(_raw(spark, data_dir))
+    return QU.validate(_raw(spark, data_dir))
 
 
 # Result history ------------------------------------------------------------
 
 
 def _history_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    from wafscope.sources.tables import BOT_RATE_ROWS, RESULT_FILES, read_table
-
-    return read_table(spark, data_dir, RESULT_FILES), read_table(spark, data_dir, BOT_RATE_ROWS)
+    return TB.read_table(spark, data_dir, TB.RESULT_FILES), TB.read_table(spark, data_dir, TB.BOT_RATE_ROWS)
 
 
 def current_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result files that exist now: the latest write of each."""
-    from wafscope.operators.history import current_result_files as run
-
-    return run(_history_tables(spark, data_dir)[0])
+    return HI.current_result_files(_history_tables(spark, data_dir)[0])
 
 
 def missing_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result files a complete history should hold but does not."""
-    from wafscope.operators.history import missing_results as run
-
-    return run(_history_tables(spark, data_dir)[0])
+    return HI.missing_results(_history_tables(spark, data_dir)[0])
 
 
 def bot_rate_trend_all_wafs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored-history bot rate trend of every firewall, scaled per firewall."""
-    from wafscope.operators.history import bot_rate_trend
-
     files, rows = _history_tables(spark, data_dir)
-    return bot_rate_trend(files, rows).select("waf", "day", "peak", "scaled").orderBy("waf", "day")
+    return HI.bot_rate_trend(files, rows).select("waf", "day", "peak", "scaled").orderBy("waf", "day")
 
 
 # Stored outputs --------------------------------------------------------------
 
 
 def _roots(spark: SparkSession, data_dir: str, results_root, requests_root):
-    from wafscope.session import work_dir
-
-    results = results_root or work_dir(spark, "results", data_dir)
-    requests = requests_root or work_dir(spark, "requests", data_dir)
+    results = results_root or SE.work_dir(spark, "results", data_dir)
+    requests = requests_root or SE.work_dir(spark, "requests", data_dir)
     return results, requests
 
 
@@ -475,14 +459,11 @@ def store_request_day(
     requests_root: str | None = None,
 ) -> DataFrame:
     """Store one firewall's normalised day as Parquet (once) and return it read back."""
-    from wafscope.plans.daily import store_request_day as store
-    from wafscope.sources.storage import read_request_day
-
     raw = _raw(spark, data_dir)
     scope = resolve_scope(raw, waf, day)
     _, requests = _roots(spark, data_dir, None, requests_root)
-    store(raw, requests, scope, force)
-    return read_request_day(spark, requests, scope)
+    DA.store_request_day(raw, requests, scope, force)
+    return ST.read_request_day(spark, requests, scope)
 
 
 def daily_rate_limit_report(
@@ -494,11 +475,9 @@ def daily_rate_limit_report(
     results_root: str | None = None,
 ) -> DataFrame:
     """Compute and store the four rate-limit results; one row per result."""
-    from wafscope.plans.daily import daily_rate_limit_report as run
-
     raw = _raw(spark, data_dir)
     results, _ = _roots(spark, data_dir, results_root, None)
-    return run(raw, results, resolve_scope(raw, waf, day), force)
+    return DA.daily_rate_limit_report(raw, results, resolve_scope(raw, waf, day), force)
 
 
 def daily_scraper_report(
@@ -511,11 +490,9 @@ def daily_scraper_report(
     requests_root: str | None = None,
 ) -> DataFrame:
     """Store the request day, then the three scraper results; one row per result."""
-    from wafscope.plans.daily import daily_scraper_report as run
-
     raw = _raw(spark, data_dir)
     results, requests = _roots(spark, data_dir, results_root, requests_root)
-    return run(raw, results, requests, resolve_scope(raw, waf, day), force)
+    return DA.daily_scraper_report(raw, results, requests, resolve_scope(raw, waf, day), force)
 
 
 def backfill_daily_reports(
@@ -526,35 +503,26 @@ def backfill_daily_reports(
     requests_root: str | None = None,
 ) -> DataFrame:
     """Both daily jobs for every firewall and day in the log, resumable."""
-    from wafscope.plans.daily import backfill_daily_reports as run
-
     results, requests = _roots(spark, data_dir, results_root, requests_root)
-    return run(_raw(spark, data_dir), results, requests, force)
+    return DA.backfill_daily_reports(_raw(spark, data_dir), results, requests, force)
 
 
 def bot_rate_trend_report(
     spark: SparkSession, results_root: str, waf: str = "BC"
 ) -> DataFrame:
     """Daily peak bot rate of one firewall from its stored results, scaled 0-20."""
-    from wafscope.operators.history import bot_rate_trend_from_files
-    from wafscope.schema import FASTEST_BOT_RESULT
-    from wafscope.sources.storage import list_result_files, read_result_history
-
-    rows = read_result_history(
-        spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, FASTEST_BOT_RESULT
+    rows = ST.read_result_history(
+        spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, SCH.FASTEST_BOT_RESULT
     )
-    files = list_result_files(spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS)
-    trend = bot_rate_trend_from_files(rows, files, waf)
+    files = ST.list_result_files(spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS)
+    trend = HI.bot_rate_trend_from_files(rows, files, waf)
     return trend.select("day", "peak", "scaled").orderBy("day")
 
 
 def report_history_rows(spark: SparkSession, results_root: str) -> DataFrame:
     """All stored fastest-bot result rows, with firewall and day, in one scan."""
-    from wafscope.schema import FASTEST_BOT_RESULT
-    from wafscope.sources.storage import read_result_history
-
-    return read_result_history(
-        spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, FASTEST_BOT_RESULT
+    return ST.read_result_history(
+        spark, results_root, C.RATE_LIMIT_REPORT, C.RESULT_FASTEST_BOTS, SCH.FASTEST_BOT_RESULT
     )
 
 
@@ -563,39 +531,29 @@ def report_history_rows(spark: SparkSession, results_root: str) -> DataFrame:
 
 def approx_distinct_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client IPs per firewall and day partition."""
-    from wafscope.operators.approx import approx_distinct_ips
-
-    return approx_distinct_ips(_raw(spark, data_dir))
+    return AP.approx_distinct_ips(_raw(spark, data_dir))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delivery-delay percentiles per firewall and day partition."""
-    from wafscope.operators.approx import approx_delivery_lag as run
-
-    return run(_raw(spark, data_dir))
+    return AP.approx_delivery_lag(_raw(spark, data_dir))
 
 
 def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client IPs sending at least 1% of their partition's requests."""
-    from wafscope.operators.approx import approx_heavy_ips as run
-
-    return run(_raw(spark, data_dir))
+    return AP.approx_heavy_ips(_raw(spark, data_dir))
 
 
 def approx_scraper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraper sessions per firewall and day from approximate agent counts."""
-    from wafscope.operators.approx import approx_scraper_sessions as run
-
-    return run(_all(spark, data_dir))
+    return AP.approx_scraper_sessions(_all(spark, data_dir))
 
 
 def scraper_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraper sessions grouped into campaigns by shared client IPs."""
-    from wafscope.operators.campaigns import scraper_campaigns as run
-
     requests = _all(spark, data_dir)
     sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
-    return run(requests, sessions)
+    return CA.scraper_campaigns(requests, sessions)
 
 
 # Landing and merging -------------------------------------------------------
@@ -605,11 +563,8 @@ def ingest_firewall_log(
     spark: SparkSession, data_dir: str, out_root: str | None = None
 ) -> DataFrame:
     """Land the delivered log: accepted by (waf, day), quarantined apart; counts."""
-    from wafscope.plans.ingest import ingest
-    from wafscope.session import work_dir
-
-    root = out_root or work_dir(spark, "landed", data_dir)
-    return ingest(_raw(spark, data_dir), f"{root}/accepted", f"{root}/quarantined")
+    root = out_root or SE.work_dir(spark, "landed", data_dir)
+    return IN.ingest(_raw(spark, data_dir), f"{root}/accepted", f"{root}/quarantined")
 
 
 def upsert_request_table(
@@ -620,21 +575,16 @@ def upsert_request_table(
     Each UTC delivery date is one batch, merged in order; the table ends with
     one row per request id from its earliest delivery.
     """
-    from wafscope.functions import utc_date
-    from wafscope.plans.ingest import MERGED_COLUMNS, merge_batch
-    from wafscope.session import work_dir
-    from wafscope.sources.storage import stored_rows
-
     raw = _raw(spark, data_dir)
-    root = table_root or work_dir(spark, "request_table", data_dir)
-    arrival = utc_date(F.unix_millis(F.col("ingested_at")))
+    root = table_root or SE.work_dir(spark, "request_table", data_dir)
+    arrival = FN.utc_date(F.unix_millis(F.col("ingested_at")))
     dates = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()]
-    exists = stored_rows(spark, root) is not None or _has_parquet(spark, root)
+    exists = ST.stored_rows(spark, root) is not None or _has_parquet(spark, root)
     for d in dates:
-        _, _changed = merge_batch(raw.where(arrival == F.lit(d)), root, exists)
+        _, _changed = IN.merge_batch(raw.where(arrival == F.lit(d)), root, exists)
         exists = True
     table = spark.read.parquet(root)
-    return table.select(*[F.col(c) for c in MERGED_COLUMNS])
+    return table.select(*[F.col(c) for c in IN.MERGED_COLUMNS])
 
 
 def _has_parquet(spark: SparkSession, root: str) -> bool:
@@ -648,28 +598,21 @@ def _has_parquet(spark: SparkSession, root: str) -> bool:
 
 
 def _stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    from wafscope.session import work_dir
-
-    root = work_dir(spark, job, data_dir)
+    root = SE.work_dir(spark, job, data_dir)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wafscope.sources.tables import FIREWALL_LOG
-    from wafscope.streaming.source import log_stream
-
-    return log_stream(spark, data_dir, file_glob=f"{FIREWALL_LOG}.parquet")
+    return SO.log_stream(spark, data_dir, file_glob=f"{TB.FIREWALL_LOG}.parquet")
 
 
 def _windows_to_end(spark, job, data_dir, stream, min_rate, columns) -> DataFrame:
     """Run a windowed-count stream over all input; emitted plus still-open windows."""
-    from wafscope.streaming.source import append_to_files, open_groups
-
     out, checkpoint = _stream_paths(spark, job, data_dir)
-    append_to_files(stream, out, checkpoint)
+    SO.append_to_files(stream, out, checkpoint)
     emitted = spark.read.parquet(out).select(*columns)
     still_open = (
-        open_groups(spark, checkpoint)
+        SO.open_groups(spark, checkpoint)
         .where(F.col("num_requests") > F.lit(min_rate))
         .select(*columns)
     )
@@ -680,9 +623,7 @@ def stream_fastest_ips(
     spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE
 ) -> DataFrame:
     """Streaming five-minute counts per client IP above the rate, after all input."""
-    from wafscope.streaming.rates import fastest_ips_stream
-
-    stream = fastest_ips_stream(_log_stream(spark, data_dir), min_rate)
+    stream = SR.fastest_ips_stream(_log_stream(spark, data_dir), min_rate)
     cols = ["waf", "client_ip", "country", "time_window", "num_requests"]
     return _windows_to_end(spark, "stream_fastest_ips", data_dir, stream, min_rate, cols)
 
@@ -691,9 +632,7 @@ def stream_fastest_bot_user_agents(
     spark: SparkSession, data_dir: str, min_rate: int = C.FAST_BOT_MIN_RATE
 ) -> DataFrame:
     """Streaming five-minute counts per bot identity above the rate, after all input."""
-    from wafscope.streaming.rates import fastest_bots_stream
-
-    stream = fastest_bots_stream(_log_stream(spark, data_dir), min_rate)
+    stream = SR.fastest_bots_stream(_log_stream(spark, data_dir), min_rate)
     cols = ["waf", "bot_name", "bot_category", "user_agent", "time_window", "num_requests"]
     return _windows_to_end(spark, "stream_fastest_bots", data_dir, stream, min_rate, cols)
 
@@ -702,26 +641,21 @@ def stream_sliding_ip_rate(
     spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE
 ) -> DataFrame:
     """Streaming sliding five-minute rate per client IP, after all input."""
-    from wafscope.streaming.rates import sliding_ip_rate_stream
-
-    stream = sliding_ip_rate_stream(_log_stream(spark, data_dir), min_rate)
+    stream = SR.sliding_ip_rate_stream(_log_stream(spark, data_dir), min_rate)
     cols = ["waf", "client_ip", "window_start", "num_requests"]
     return _windows_to_end(spark, "stream_sliding_ip_rate", data_dir, stream, min_rate, cols)
 
 
 def stream_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rule-hit counts, updated per micro-batch; the latest counts."""
-    from wafscope.streaming.sessions import rule_hits_stream
-    from wafscope.streaming.source import run_available
-
     out, checkpoint = _stream_paths(spark, "stream_rule_hits", data_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch idempotent.
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    stream = rule_hits_stream(_log_stream(spark, data_dir))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    stream = SS.rule_hits_stream(_log_stream(spark, data_dir))
+    SO.run_available(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return latest_rule_hits(spark, out)
 
 
@@ -738,12 +672,9 @@ def stream_scraper_sessions(
     spark: SparkSession, data_dir: str, max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS
 ) -> DataFrame:
     """Streaming scraper sessions per firewall and day, after all input."""
-    from wafscope.streaming.sessions import scraper_sessions_stream
-    from wafscope.streaming.source import append_to_files
-
     out, checkpoint = _stream_paths(spark, "stream_scraper_sessions", data_dir)
-    stream = scraper_sessions_stream(_log_stream(spark, data_dir), max_user_agents)
-    append_to_files(stream, out, checkpoint)
+    stream = SS.scraper_sessions_stream(_log_stream(spark, data_dir), max_user_agents)
+    SO.append_to_files(stream, out, checkpoint)
     cols = ["waf", "day", "c_session", "user_agents"]
     emitted = spark.read.parquet(out).select(*cols)
     state = _counting_state(spark, checkpoint)
@@ -764,13 +695,10 @@ def _counting_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def stream_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming request table without re-deliveries, partitioned by waf and day."""
-    from wafscope.streaming.requests import STREAM_COLUMNS, request_table_stream
-    from wafscope.streaming.source import append_to_files
-
     out, checkpoint = _stream_paths(spark, "stream_request_table", data_dir)
-    stream = request_table_stream(_log_stream(spark, data_dir))
-    append_to_files(stream, out, checkpoint, partition_by=("waf", "day"))
-    return spark.read.parquet(out).select(*STREAM_COLUMNS)
+    stream = SQ.request_table_stream(_log_stream(spark, data_dir))
+    SO.append_to_files(stream, out, checkpoint, partition_by=("waf", "day"))
+    return spark.read.parquet(out).select(*SQ.STREAM_COLUMNS)
 
 
 # Learned scores --------------------------------------------------------------
@@ -789,11 +717,8 @@ def user_agent_bot_classifier(
     The model is fitted on ``train_days`` and saved to ``model_path`` (by
     default under the shared checkpoint folder); scoring loads it back.
     """
-    from wafscope.ml import user_agents as UA
-    from wafscope.session import work_dir
-
     requests = _all(spark, data_dir)
-    path = model_path or work_dir(spark, "models", data_dir) + "/user_agent_bot"
+    path = model_path or SE.work_dir(spark, "models", data_dir) + "/user_agent_bot"
     UA.save(UA.train(requests, train_days), path)
     model = UA.load(path)
     # Evaluation rows: later partitions, with the same exclusions as training
@@ -809,11 +734,9 @@ def user_agent_bot_classifier(
 
 def scraper_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour score of every session per firewall and day, with the rule's flag."""
-    from wafscope.ml.sessions import score_sessions
-
     requests = _all(spark, data_dir)
     flagged = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
-    return score_sessions(requests, flagged)
+    return MS.score_sessions(requests, flagged)
 
 
 def blocked_user_agents_all_days(
