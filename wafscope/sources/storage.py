@@ -78,24 +78,28 @@ def _mark_rows(spark: SparkSession, path: str, n: int) -> None:
         out.close()
 
 
-def _write_once(df: DataFrame, path: str, force: bool, write) -> int:
+def _write_once(df: DataFrame, path: str, force: bool, write, count_written=None) -> int:
     """Write ``df`` with ``write(df, path)`` unless already stored; return its rows.
 
-    The rows are counted by an observation on the written plan, so the count
-    comes from the write itself, not from a second job.  The observation sits
-    in the final (writing) stage, where each task's count is applied once even
-    when tasks are retried.
+    ``count_written(path)`` counts the rows from the written files when the
+    format allows it exactly (Parquet footers); otherwise the frame is
+    persisted, counted and written, so it is computed once.
     """
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
     if not force:
         existing = stored_rows(spark, path)
         if existing is not None:
             return existing
-    seen = Observation()
-    write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    n = int(seen.get["rows"])
+    if count_written is not None:
+        write(df, path)
+        n = count_written(path)
+    else:
+        kept = df.persist()
+        try:
+            n = kept.count()
+            write(kept, path)
+        finally:
+            kept.unpersist()
     _mark_rows(spark, path, n)
     return n
 
@@ -141,10 +145,16 @@ def request_day_path(root: str, scope: Scope) -> str:
 def store_request_day(df: DataFrame, root: str, scope: Scope, force: bool = False) -> int:
     """Store one normalised request day as Snappy Parquet; return its row count."""
 
+    spark = df.sparkSession
+
     def write(frame: DataFrame, path: str) -> None:
         frame.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
-    return _write_once(df, request_day_path(root, scope), force, write)
+    def count_written(path: str) -> int:
+        # A row count of Parquet files reads only their footers.
+        return spark.read.parquet(path).count()
+
+    return _write_once(df, request_day_path(root, scope), force, write, count_written)
 
 
 def read_request_day(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
