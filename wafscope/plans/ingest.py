@@ -70,7 +70,6 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
     Classification is computed once and checkpointed, so both writes and the
     counts read the same rows.  Returns the per-partition counts.
     """
-    spark = raw.sparkSession
     classified = classify_deliveries(raw).checkpoint()
     (
         classified.where(F.col("status") == "accepted")
@@ -89,7 +88,6 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
         .partitionBy("waf", "day")
         .parquet(quarantine_root)
     )
-    del spark
     return ingest_counts(classified)
 
 
