@@ -41,10 +41,12 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the cluster names one.
 
-    Iterative jobs cut their lineage there.  The folder must be on storage
-    every executor can reach; it is never replaced by a local default.
+    Iterative jobs cut their lineage there and stored outputs default to it.
+    When the session names none, a folder under the session's warehouse
+    directory (the cluster's table storage) is used, never a folder local to
+    one machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -53,9 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_wafscope_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
