@@ -122,9 +122,11 @@ def first_and_last_hour() -> list[Column]:
     ]
 
 
-def scraped_urls(scraped: DataFrame, limit: int = C.SCRAPED_URLS_LIMIT) -> DataFrame:
-    """Canonical URLs the scraper sessions requested most."""
-    counted = scraped.groupBy("uri_c").agg(
+def scraped_urls(
+    scraped: DataFrame, limit: int = C.SCRAPED_URLS_LIMIT, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Canonical URLs the scraper sessions requested most, top ``limit`` per group."""
+    counted = scraped.groupBy(*partition_by, "uri_c").agg(
         F.count(F.lit(1)).alias("num_requests"),
         F.array_sort(F.collect_set("day")).alias("days"),
         count_distinct_keep_null(F.col("user_agent")).alias("user_agents"),
@@ -132,7 +134,7 @@ def scraped_urls(scraped: DataFrame, limit: int = C.SCRAPED_URLS_LIMIT) -> DataF
         count_distinct_keep_null(F.col("c_session")).alias("sessions"),
         *first_and_last_hour(),
     )
-    return top_k(counted, count_order(["uri_c"]), limit)
+    return top_k(counted, count_order(["uri_c"]), limit, partition_by)
 
 
 def scraper_user_agents(

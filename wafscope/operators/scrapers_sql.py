@@ -186,3 +186,22 @@ comp AS (SELECT s AS c_session, min(t) AS campaign FROM reach GROUP BY s)
 SELECT c_session, campaign,
   count(*) OVER (PARTITION BY campaign) AS campaign_sessions
 FROM comp"""
+
+SCRAPED_URLS_ALL_DAYS_SQL = f"""WITH {_ALL_SCRAPERS},
+scraped AS (
+  SELECT p.* FROM parsed p JOIN all_sessions s
+    ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+),
+counted AS (
+  SELECT waf, day, uri_c, count(*) AS num_requests,
+    list_sort(array_agg(DISTINCT day)) AS days,
+    {_distinct_keep_null('user_agent')} AS user_agents,
+    {_distinct_keep_null('uri')} AS full_uris,
+    {_distinct_keep_null('c_session')} AS sessions,
+    CAST(hour(min(event_time)) AS BIGINT) AS first_hour,
+    CAST(hour(max(event_time)) + 1 AS BIGINT) AS last_hour
+  FROM scraped GROUP BY waf, day, uri_c
+)
+SELECT * FROM counted
+QUALIFY row_number() OVER (PARTITION BY waf, day
+                           ORDER BY num_requests DESC, uri_c NULLS LAST) <= 100"""

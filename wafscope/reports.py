@@ -747,3 +747,13 @@ def blocked_user_agents_all_days(
 ) -> DataFrame:
     """The blocked-bot-identity report of every firewall and day partition."""
     return RL.blocked_user_agents(_all(spark, data_dir), rules, limit, ALL_PARTITIONS)
+
+
+def scraped_urls_all_days(
+    spark: SparkSession, data_dir: str, limit: int = C.SCRAPED_URLS_LIMIT
+) -> DataFrame:
+    """The scraped-URL report of every firewall and day partition, in one pass."""
+    requests = _all(spark, data_dir)
+    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    scraped = SC.scraper_requests(requests, sessions, ALL_PARTITIONS)
+    return SC.scraped_urls(scraped, limit, ALL_PARTITIONS)
