@@ -29,3 +29,22 @@ def test_catalog_table_source(spark, scratch):
         "delivered_log"
     )
     assert read_logs(spark, "delivered_log", fmt="table").count() == 2
+
+
+def test_per_firewall_sources_are_stamped_and_pruned(spark, scratch):
+    from wafscope.config import Scope
+    from wafscope.sources.tables import read_firewall_sources, scoped
+
+    frame(spark, [row(waf="", ip="1.1.1.1"), row(waf="", ip="2.2.2.2")]).write.parquet(f"{scratch}/bc")
+    frame(spark, [row(waf="", ip="3.3.3.3")]).write.parquet(f"{scratch}/ecp")
+    logs = read_firewall_sources(spark, {"BC": f"{scratch}/bc", "ECP": f"{scratch}/ecp"})
+    assert sorted((r.waf, r.httprequest.clientip) for r in logs.collect()) == [
+        ("BC", "1.1.1.1"),
+        ("BC", "2.2.2.2"),
+        ("ECP", "3.3.3.3"),
+    ]
+    one = scoped(logs, Scope("ECP", "2024/01/01"))
+    plan = one._jdf.queryExecution().optimizedPlan().toString()
+    # The BC source is pruned from the plan: one relation, no union.
+    assert "Union" not in plan and "ECP AS waf" in plan and "BC AS waf" not in plan
+    assert one.count() == 1

@@ -7,6 +7,8 @@ missing or misspelt field fails loudly instead of being inferred.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,26 @@ def read_logs(
     return spark.read.schema(S.RAW_LOG).format(fmt).load(source)
 
 
+def read_firewall_sources(
+    spark: SparkSession, sources: Mapping[str, str], fmt: str = "parquet"
+) -> DataFrame:
+    """One raw log from separate per-firewall sources, e.g. ``{"BC": path, "ECP": path}``.
+
+    Each source is read with the declared schema and its rows are stamped
+    with the firewall name they came from; the union is lazy, so a scope
+    filter on ``waf`` prunes whole sources before anything is read.
+    """
+    frames = [
+        read_logs(spark, source, fmt).withColumn("waf", F.lit(waf)) for waf, source in sources.items()
+    ]
+    if not frames:
+        raise ValueError("no firewall sources given")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.select(*[f.name for f in S.RAW_LOG.fields])
+
+
 def firewall_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FIREWALL_LOG)
 
