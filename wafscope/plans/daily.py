@@ -162,12 +162,14 @@ def backfill_daily_reports(
     Returns one row per (waf, day, result) with the day as ``yyyy-MM-dd``.
     """
     spark = raw.sparkSession
+    # One row per (waf, day) partition of the log: the jobs to run, not data.
     partitions = [
         Scope(r["waf"], r["day"])
         for r in raw.select("waf", "day").distinct().orderBy("waf", "day").collect()
     ]
 
     def run(scope: Scope) -> list[tuple]:
+        # Each job returns one row per stored result (four and three rows).
         rate = daily_rate_limit_report(raw, results_root, scope, force).collect()
         scraper = daily_scraper_report(raw, results_root, requests_root, scope, force).collect()
         return [(scope.waf, scope.iso_day, r["result"], r["num_rows"]) for r in rate + scraper]

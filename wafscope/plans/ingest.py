@@ -146,6 +146,7 @@ def merge_batch(batch: DataFrame, table_root: str, exists: bool) -> tuple[DataFr
     changed_old = winners.where(F.col("_old_waf").isNotNull()).select(
         F.col("_old_waf").alias("waf"), F.col("_old_day").alias("day")
     )
+    # One row per changed (waf, day) partition: a handful per delivery batch.
     changed = [
         (r["waf"], r["day"])
         for r in changed_new.union(changed_old).distinct().orderBy("waf", "day").collect()

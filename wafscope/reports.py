@@ -578,6 +578,7 @@ def upsert_request_table(
     raw = _raw(spark, data_dir)
     root = table_root or SE.work_dir(spark, "request_table", data_dir)
     arrival = FN.utc_date(F.unix_millis(F.col("ingested_at")))
+    # One row per UTC delivery date: the batches to merge, not data.
     dates = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()]
     exists = ST.stored_rows(spark, root) is not None or _has_parquet(spark, root)
     for d in dates:
