@@ -56,6 +56,7 @@ SQL_CASES = {
     "ip_user_agent_diversity": (R.ip_user_agent_diversity, T.IP_USER_AGENT_DIVERSITY_SQL),
     "late_arrivals": (R.late_arrivals, T.LATE_ARRIVALS_SQL),
     "traffic_by_rule_kind": (R.traffic_by_rule_kind, T.TRAFFIC_BY_RULE_KIND_SQL),
+    "referer_hosts_daily": (R.referer_hosts_daily, T.REFERER_HOSTS_DAILY_SQL),
     "unknown_rule_ids": (R.unknown_rule_ids, T.UNKNOWN_RULE_IDS_SQL),
     "dedupe_firewall_log": (R.dedupe_firewall_log, Q.DEDUPE_FIREWALL_LOG_SQL),
     "validate_firewall_log": (R.validate_firewall_log, Q.VALIDATE_FIREWALL_LOG_SQL),

@@ -135,3 +135,26 @@ def test_times_ignore_session_time_zone(spark):
         assert one_col(spark, [1704103499999], T.LongType(), hour_of_day) == [10]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_url_host(spark):
+    from wafscope.functions import url_host
+
+    values = [
+        "https://Search.Example/?q=1",
+        "http://user@shop.example:8080/a",
+        "/relative/path",
+        "",
+        None,
+        "android-app://com.example.app/",
+        "https://host.example#frag",
+    ]
+    assert one_col(spark, values, T.StringType(), url_host) == [
+        "search.example",
+        "shop.example",
+        None,
+        None,
+        None,
+        "com.example.app",
+        "host.example",
+    ]

@@ -18,7 +18,7 @@ from wafscope.functions.times import (
     utc_date,
     utc_hour,
 )
-from wafscope.functions.uris import canonical_uri, search_term
+from wafscope.functions.uris import canonical_uri, search_term, url_host
 from wafscope.functions.aggregates import count_distinct_keep_null
 
 __all__ = [
@@ -36,5 +36,6 @@ __all__ = [
     "session_cookie",
     "time_bucket",
     "utc_date",
+    "url_host",
     "utc_hour",
 ]

@@ -37,3 +37,13 @@ def search_term(params: Column, key: str = SEARCH_PARAM) -> Column:
     """
     found = F.regexp_extract(params, "(?s).*" + key + "=([^&]+)", 1)
     return F.nullif(found, F.lit(""))
+
+
+# Host part of an absolute URL: after "<scheme>://" and any "user@", up to
+# the first "/", "?", "#" or ":".
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def url_host(url: Column) -> Column:
+    """Lower-cased host of an absolute URL; NULL when there is none."""
+    return F.nullif(F.lower(F.regexp_extract(url, URL_HOST_PATTERN, 1)), F.lit(""))

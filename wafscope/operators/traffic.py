@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wafscope import config as C
-from wafscope.functions import count_distinct_keep_null, partition_date, utc_date, utc_hour
+from wafscope.functions import count_distinct_keep_null, partition_date, url_host, utc_date, utc_hour
 from wafscope.operators.scrapers import has_session
 
 def _blocked():
@@ -147,3 +147,22 @@ def unknown_rule_ids(requests: DataFrame, rules: DataFrame) -> DataFrame:
         "first_seen",
         "last_seen",
     )
+
+
+def referer_hosts(tagged: DataFrame) -> DataFrame:
+    """Requests per firewall, day and referring host, and how many were scraped.
+
+    ``tagged`` carries ``scraped`` per request (scraper sessions judged within
+    each firewall and day).  A missing or relative referer has a NULL host,
+    which forms its own group.
+    """
+    scraped = F.col("scraped")
+    return (
+        tagged.withColumn("referer_host", url_host(F.col("referer")))
+        .groupBy("waf", "day", "referer_host")
+        .agg(
+            F.count(F.lit(1)).alias("num_requests"),
+            F.count_if(scraped).alias("scraped_requests"),
+            F.count_distinct(F.when(scraped, F.col("c_session"))).alias("scraper_sessions"),
+        )
+    )

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the traffic overviews."""
 
+from wafscope.functions.uris import URL_HOST_PATTERN
 from wafscope.operators.normalize_sql import PARSED_LOG_CTE
 
 RULE_HITS_DAILY_SQL = f"""WITH {PARSED_LOG_CTE}
@@ -65,3 +66,24 @@ FROM parsed p
 WHERE terminating_rule IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM waf_rules r WHERE r.waf = p.waf AND r.rule_id = p.terminating_rule)
 GROUP BY waf, terminating_rule"""
+
+REFERER_HOSTS_DAILY_SQL = f"""WITH {PARSED_LOG_CTE},
+sessions AS (
+  SELECT waf, day, c_session FROM parsed
+  WHERE c_session IS NOT NULL AND c_session <> '' AND NOT signal_nobrowser
+    AND terminating_rule IS NOT NULL
+    AND terminating_rule NOT IN ('waf-whitelist', 'bot-label-whitelist', 'seo-crawler',
+                                 'seo-crawler-vpn', 'allow-newrelic-header-check')
+  GROUP BY waf, day, c_session
+  HAVING count(DISTINCT user_agent) + max(CASE WHEN user_agent IS NULL THEN 1 ELSE 0 END) > 9
+),
+tagged AS (
+  SELECT p.*, s.c_session IS NOT NULL AS scraped,
+    nullif(lower(regexp_extract(p.referer, '{URL_HOST_PATTERN}', 1)), '') AS referer_host
+  FROM parsed p LEFT JOIN sessions s
+    ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+)
+SELECT waf, day, referer_host, count(*) AS num_requests,
+  count(*) FILTER (WHERE scraped) AS scraped_requests,
+  count(DISTINCT CASE WHEN scraped THEN c_session END) AS scraper_sessions
+FROM tagged GROUP BY waf, day, referer_host"""

@@ -758,3 +758,10 @@ def scraped_urls_all_days(
     sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
     scraped = SC.scraper_requests(requests, sessions, ALL_PARTITIONS)
     return SC.scraped_urls(scraped, limit, ALL_PARTITIONS)
+
+
+def referer_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per firewall, day and referring host, with their scraper share."""
+    requests = _all(spark, data_dir)
+    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    return TR.referer_hosts(SC.tag_scraped(requests, sessions, ALL_PARTITIONS))
