@@ -9,8 +9,12 @@ of the request id, so one call of the vectorised state function handles all
 the ids of a bucket in a micro-batch instead of one call per id.  Entries
 older than an hour before the watermark (the latest arrival seen) are
 dropped, and a bucket that stops receiving rows is cleared by its event-time
-timeout, so state never outgrows one hour of distinct request ids.  Raise
-``buckets`` with the stream's rate so that a bucket's state stays small.
+timeout, so state never outgrows one hour of distinct request ids.
+
+The number of buckets bounds how many tasks share the work, so it defaults
+to the session's shuffle partition count, which Spark also pins in a
+stateful query's checkpoint.  It must stay the same for the lifetime of a
+checkpoint: a request id hashed to another bucket would not find its state.
 """
 
 from __future__ import annotations
@@ -35,7 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPEAT_WINDOW_MS = 3_600_000
 STREAM_COLUMNS = ("requestid", "waf", "ingested_at", *REQUEST_COLUMNS)
-DEFAULT_BUCKETS = 64
 
 
 def _first_deliveries(
@@ -71,8 +74,10 @@ def _first_deliveries(
         yield kept[list(STREAM_COLUMNS)]
 
 
-def request_table_stream(raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def request_table_stream(raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """Normalised request rows without re-deliveries; rows without an id all pass."""
+    if buckets is None:
+        buckets = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = N.normalize(raw, extra=("requestid", "waf", "ingested_at"))
     with_id = F.col("requestid").isNotNull() & (F.col("requestid") != F.lit(""))
     out_schema = rows.select(*STREAM_COLUMNS).schema
