@@ -29,3 +29,19 @@ def test_components_follow_chains_and_shared_proxies(spark):
     assert got["s5"] == ("s5", 1)
     assert {got[p] for p in proxies} == {("p0", 10)}
     assert "s9" not in got
+
+
+def test_long_chain_is_one_campaign(spark):
+    # Made-up chain of 30 sessions, each sharing one IP with the next.
+    names = [f"c{i:02d}" for i in range(30)]
+    rows = []
+    for i, s in enumerate(names):
+        rows.append(row(cookie=f"session={s}", ip=f"10.1.0.{i}"))
+        rows.append(row(cookie=f"session={s}", ip=f"10.1.0.{i + 1}"))
+    listed = spark.createDataFrame(
+        [("BC", "2024/01/01", s, 10) for s in reversed(names)],
+        "waf string, day string, c_session string, user_agents long",
+    )
+    got = scraper_campaigns(N.parsed(frame(spark, rows)), listed).collect()
+    assert {(r.campaign, r.campaign_sessions) for r in got} == {("c00", 30)}
+    assert len(got) == 30

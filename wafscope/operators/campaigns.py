@@ -5,11 +5,13 @@ no session-to-session pair list is ever built: a proxy IP shared by a
 thousand sessions is one IP node with a thousand edges, not a million pairs.
 Connected components come from min-label propagation: every session starts
 with its own id as label, each IP takes the smallest label of its sessions,
-each session the smallest label of its IPs, until no label changes.  The
-number of rounds is bounded by the graph's diameter; each round is two
-aggregations and two joins, and the labels are checkpointed to the shared
-checkpoint folder so the lineage stays one round deep and a lost executor
-recomputes at most one round.
+each session the smallest label of its IPs, and then the label of its label
+(pointer jumping, which shortens long chains by about half per round), until
+no label changes.  Labels only ever move to smaller session ids of the same
+component, so the fixed point is the smallest id of each component.  Each
+round is a few aggregations and joins over the edges and labels, and the
+labels are checkpointed to the shared checkpoint folder so the lineage stays
+one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -49,14 +51,27 @@ def connected_sessions(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX
             .groupBy("c_session")
             .agg(F.min("ip_label").alias("proposed"))
         )
+        hooked = labels.join(proposed, "c_session", "left").select(
+            "c_session",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("hooked"),
+        )
+        parents = hooked.select(
+            F.col("c_session").alias("hooked"), F.col("hooked").alias("grand")
+        )
         updated = (
-            labels.join(proposed, "c_session", "left")
+            hooked.join(parents, "hooked", "left")
             .select(
                 "c_session",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias(
-                    "label"
+                F.least(F.col("hooked"), F.coalesce(F.col("grand"), F.col("hooked"))).alias(
+                    "new_label"
                 ),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
+                "label",
+            )
+            .select(
+                "c_session",
+                F.col("new_label").alias("label"),
+                (F.col("new_label") < F.col("label")).alias("_changed"),
             )
             .checkpoint()
         )
