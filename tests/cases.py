@@ -65,6 +65,7 @@ SQL_CASES = {
     "bot_rate_trend_all_wafs": (R.bot_rate_trend_all_wafs, H.BOT_RATE_TREND_ALL_WAFS_SQL),
     "store_request_day": (R.store_request_day, N.STORE_REQUEST_DAY_SQL),
     "scraper_campaigns": (R.scraper_campaigns, SC.SCRAPER_CAMPAIGNS_SQL),
+    "scraper_campaign_timeline": (R.scraper_campaign_timeline, SC.SCRAPER_CAMPAIGN_TIMELINE_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
     "upsert_request_table": (R.upsert_request_table, N.UPSERT_REQUEST_TABLE_SQL),
     "stream_rule_hits": (R.stream_rule_hits, ST.STREAM_RULE_HITS_SQL),

@@ -90,3 +90,25 @@ def scraper_campaigns(requests: DataFrame, sessions_all_days: DataFrame) -> Data
     return labels.join(sizes, "label").select(
         "c_session", F.col("label").alias("campaign"), "campaign_sessions"
     )
+
+
+def campaign_timeline(requests: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Span and traffic of each campaign over all firewalls and days.
+
+    Every request carrying one of the campaign's sessions counts, on any
+    firewall or day.  The campaign table has one row per scraper session, so
+    the join attaches a campaign to a request without repeating it.
+    """
+    members = campaigns.select("c_session", "campaign", "campaign_sessions")
+    return (
+        requests.join(members, "c_session")
+        .groupBy("campaign")
+        .agg(
+            F.first("campaign_sessions").alias("sessions"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count_distinct("day").alias("active_days"),
+            F.count(F.lit(1)).alias("num_requests"),
+            F.count_distinct("client_ip").alias("client_ips"),
+        )
+    )

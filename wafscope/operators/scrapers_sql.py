@@ -167,7 +167,7 @@ SELECT waf, day, c_session, max(n) AS peak,
 FROM marked GROUP BY waf, day, c_session"""
 
 # Campaigns by recursive reachability over the session-IP graph.
-SCRAPER_CAMPAIGNS_SQL = f"""WITH RECURSIVE {_ALL_SCRAPERS},
+_CAMPAIGNS_CTE = f"""{_ALL_SCRAPERS},
 nodes AS (SELECT DISTINCT c_session FROM all_sessions),
 edges AS (
   SELECT DISTINCT p.c_session, p.client_ip FROM parsed p
@@ -182,10 +182,21 @@ reach(s, t) AS (
   UNION
   SELECT r.s, l.t FROM reach r JOIN links l ON r.t = l.s
 ),
-comp AS (SELECT s AS c_session, min(t) AS campaign FROM reach GROUP BY s)
-SELECT c_session, campaign,
-  count(*) OVER (PARTITION BY campaign) AS campaign_sessions
-FROM comp"""
+comp AS (SELECT s AS c_session, min(t) AS campaign FROM reach GROUP BY s),
+campaigns AS (
+  SELECT c_session, campaign, count(*) OVER (PARTITION BY campaign) AS campaign_sessions
+  FROM comp
+)"""
+
+SCRAPER_CAMPAIGNS_SQL = f"""WITH RECURSIVE {_CAMPAIGNS_CTE}
+SELECT c_session, campaign, campaign_sessions FROM campaigns"""
+
+SCRAPER_CAMPAIGN_TIMELINE_SQL = f"""WITH RECURSIVE {_CAMPAIGNS_CTE}
+SELECT c.campaign, any_value(c.campaign_sessions) AS sessions,
+  min(p.day) AS first_day, max(p.day) AS last_day, count(DISTINCT p.day) AS active_days,
+  count(*) AS num_requests, count(DISTINCT p.client_ip) AS client_ips
+FROM parsed p JOIN campaigns c ON p.c_session = c.c_session
+GROUP BY c.campaign"""
 
 SCRAPED_URLS_ALL_DAYS_SQL = f"""WITH {_ALL_SCRAPERS},
 scraped AS (

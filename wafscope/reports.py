@@ -765,3 +765,10 @@ def referer_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _all(spark, data_dir)
     sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
     return TR.referer_hosts(SC.tag_scraped(requests, sessions, ALL_PARTITIONS))
+
+
+def scraper_campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, first and last day, active days and traffic of every scraper campaign."""
+    requests = _all(spark, data_dir)
+    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    return CA.campaign_timeline(requests, CA.scraper_campaigns(requests, sessions))
