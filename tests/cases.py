@@ -7,6 +7,7 @@ from wafscope.operators import quality_sql as Q
 from wafscope.operators import rate_limit_sql as RL
 from wafscope.operators import scrapers_sql as SC
 from wafscope.operators import traffic_sql as T
+from wafscope.plans import daily_sql as D
 from wafscope.streaming import streams_sql as ST
 
 SQL_CASES = {
@@ -64,6 +65,8 @@ SQL_CASES = {
     "missing_results": (R.missing_results, H.MISSING_RESULTS_SQL),
     "bot_rate_trend_all_wafs": (R.bot_rate_trend_all_wafs, H.BOT_RATE_TREND_ALL_WAFS_SQL),
     "store_request_day": (R.store_request_day, N.STORE_REQUEST_DAY_SQL),
+    "daily_rate_limit_report": (R.daily_rate_limit_report, D.DAILY_RATE_LIMIT_REPORT_SQL),
+    "daily_scraper_report": (R.daily_scraper_report, D.DAILY_SCRAPER_REPORT_SQL),
     "scraper_campaigns": (R.scraper_campaigns, SC.SCRAPER_CAMPAIGNS_SQL),
     "scraper_campaign_timeline": (R.scraper_campaign_timeline, SC.SCRAPER_CAMPAIGN_TIMELINE_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
