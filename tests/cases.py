@@ -67,6 +67,7 @@ SQL_CASES = {
     "store_request_day": (R.store_request_day, N.STORE_REQUEST_DAY_SQL),
     "daily_rate_limit_report": (R.daily_rate_limit_report, D.DAILY_RATE_LIMIT_REPORT_SQL),
     "daily_scraper_report": (R.daily_scraper_report, D.DAILY_SCRAPER_REPORT_SQL),
+    "backfill_daily_reports": (R.backfill_daily_reports, D.BACKFILL_DAILY_REPORTS_SQL),
     "scraper_campaigns": (R.scraper_campaigns, SC.SCRAPER_CAMPAIGNS_SQL),
     "scraper_campaign_timeline": (R.scraper_campaign_timeline, SC.SCRAPER_CAMPAIGN_TIMELINE_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
