@@ -33,3 +33,25 @@ def test_no_python_udf_in_reports(spark, sf001, name):
 def test_per_partition_top_k_limits_before_the_shuffle(spark, sf001):
     text = formatted(R.blocked_ips_all_days(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def final_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scraper_sessions_are_broadcast_once_measured(spark, sf001):
+    # The session set has no static size bound, so only adaptive execution,
+    # after measuring it, turns the join into a broadcast.
+    text = final_plan(R.scraped_urls(spark, sf001))
+    assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
+
+
+def test_landing_writes_one_folder_per_firewall_and_day(spark, sf001, scratch):
+    import os
+
+    R.ingest_firewall_log(spark, sf001, out_root=scratch)
+    wafs = sorted(d for d in os.listdir(f"{scratch}/accepted") if d.startswith("waf="))
+    assert wafs == ["waf=BC", "waf=ECP"]
+    days = [d for d in os.listdir(f"{scratch}/accepted/waf=BC") if d.startswith("day=")]
+    assert len(days) >= 7
