@@ -46,6 +46,11 @@ SQL_CASES = {
     "scraped_product_share": (R.scraped_product_share, SC.SCRAPED_PRODUCT_SHARE_SQL),
     "scraper_sessions_all_days": (R.scraper_sessions_all_days, SC.SCRAPER_SESSIONS_ALL_DAYS_SQL),
     "scraped_urls_all_days": (R.scraped_urls_all_days, SC.SCRAPED_URLS_ALL_DAYS_SQL),
+    "scraper_user_agents_all_days": (
+        R.scraper_user_agents_all_days,
+        SC.SCRAPER_USER_AGENTS_ALL_DAYS_SQL,
+    ),
+    "scraped_products_all_days": (R.scraped_products_all_days, SC.SCRAPED_PRODUCTS_ALL_DAYS_SQL),
     "scraper_ip_footprint": (R.scraper_ip_footprint, SC.SCRAPER_IP_FOOTPRINT_SQL),
     "top_products_daily": (R.top_products_daily, SC.TOP_PRODUCTS_DAILY_SQL),
     "multi_day_sessions": (R.multi_day_sessions, SC.MULTI_DAY_SESSIONS_SQL),

@@ -142,17 +142,19 @@ def scraper_user_agents(
     sessions: DataFrame,
     heavy: DataFrame,
     limit: int = C.SCRAPER_USER_AGENTS_LIMIT,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each heavy scraper agent over all its traffic: total, scraped, rest, span.
 
     The semi-join to the few heavy agents runs first, so the tagging join only
     sees their traffic, never the cookie-less bulk of the day.
     """
-    rows = requests.join(heavy.select("user_agent"), "user_agent", "left_semi")
+    keys = [*partition_by, "user_agent"]
+    rows = requests.join(heavy.select(*keys), keys, "left_semi")
     seconds = floor_div(F.col("unixtime"), 1000)
     counted = (
-        tag_scraped(rows, sessions)
-        .groupBy("user_agent")
+        tag_scraped(rows, sessions, partition_by)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("num_requests"),
             F.count_if(F.col("scraped")).alias("num_scraped"),
@@ -160,7 +162,7 @@ def scraper_user_agents(
             F.min(seconds).alias("_first"),
         )
         .select(
-            "user_agent",
+            *keys,
             "num_requests",
             "num_scraped",
             (F.col("num_requests") - F.col("num_scraped")).alias("diff"),
@@ -171,7 +173,7 @@ def scraper_user_agents(
             .alias("window_in_hours"),
         )
     )
-    return top_k(counted, count_order(["user_agent"]), limit)
+    return top_k(counted, count_order(["user_agent"]), limit, partition_by)
 
 
 def scraped_products(
@@ -179,18 +181,20 @@ def scraped_products(
     heavy: DataFrame,
     limit: int = C.SCRAPED_PRODUCTS_LIMIT,
     product_uri: str = C.PRODUCT_URI,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct products heavy agents fetched on product pages inside scraper sessions.
 
     A missing product is kept as one NULL row, sorted last.
     """
+    keys = [*partition_by, "user_agent"]
     products = (
         scraped.where(F.col("uri") == F.lit(product_uri))
-        .join(heavy.select("user_agent"), "user_agent", "left_semi")
-        .select("product")
+        .join(heavy.select(*keys), keys, "left_semi")
+        .select(*partition_by, "product")
         .distinct()
     )
-    return products.orderBy(F.asc_nulls_last("product")).limit(limit)
+    return top_k(products, [F.asc_nulls_last("product")], limit, partition_by)
 
 
 def scraper_session_profile(scraped: DataFrame) -> DataFrame:

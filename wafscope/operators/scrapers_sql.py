@@ -216,3 +216,41 @@ counted AS (
 SELECT * FROM counted
 QUALIFY row_number() OVER (PARTITION BY waf, day
                            ORDER BY num_requests DESC, uri_c NULLS LAST) <= 100"""
+
+_ALL_HEAVY = f"""{_ALL_SCRAPERS},
+scraped AS (
+  SELECT p.* FROM parsed p JOIN all_sessions s
+    ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+),
+heavy AS (
+  SELECT waf, day, user_agent FROM scraped GROUP BY waf, day, user_agent
+  HAVING count(*) > 5000
+)"""
+
+SCRAPER_USER_AGENTS_ALL_DAYS_SQL = f"""WITH {_ALL_HEAVY},
+tagged AS (
+  SELECT p.*, s.c_session IS NOT NULL AS scraped
+  FROM parsed p LEFT JOIN all_sessions s
+    ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+),
+counted AS (
+  SELECT t.waf, t.day, t.user_agent, count(*) AS num_requests,
+    count(*) FILTER (WHERE t.scraped) AS num_scraped,
+    count(*) - count(*) FILTER (WHERE t.scraped) AS diff,
+    (CAST(epoch(max(t.event_time)) - epoch(min(t.event_time)) AS BIGINT) // 3600) % 24
+      AS window_in_hours
+  FROM tagged t JOIN heavy h
+    ON t.waf = h.waf AND t.day = h.day AND t.user_agent = h.user_agent
+  GROUP BY t.waf, t.day, t.user_agent
+)
+SELECT * FROM counted
+QUALIFY row_number() OVER (PARTITION BY waf, day ORDER BY num_requests DESC, user_agent) <= 1000"""
+
+SCRAPED_PRODUCTS_ALL_DAYS_SQL = f"""WITH {_ALL_HEAVY},
+products AS (
+  SELECT DISTINCT s.waf, s.day, s.product FROM scraped s JOIN heavy h
+    ON s.waf = h.waf AND s.day = h.day AND s.user_agent = h.user_agent
+  WHERE s.uri = '/artikeldetails'
+)
+SELECT * FROM products
+QUALIFY row_number() OVER (PARTITION BY waf, day ORDER BY product NULLS LAST) <= 200000"""

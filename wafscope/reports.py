@@ -772,3 +772,33 @@ def scraper_campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _all(spark, data_dir)
     sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
     return CA.campaign_timeline(requests, CA.scraper_campaigns(requests, sessions))
+
+
+def _scraper_all_days(spark: SparkSession, data_dir: str, min_requests: int):
+    requests = _all(spark, data_dir)
+    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    scraped = SC.scraper_requests(requests, sessions, ALL_PARTITIONS)
+    heavy = SC.heavy_user_agents(scraped, min_requests, ALL_PARTITIONS)
+    return requests, sessions, scraped, heavy
+
+
+def scraper_user_agents_all_days(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = C.SCRAPER_USER_AGENTS_LIMIT,
+    min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
+) -> DataFrame:
+    """The heavy scraper user-agent report of every firewall and day partition."""
+    requests, sessions, _, heavy = _scraper_all_days(spark, data_dir, min_requests)
+    return SC.scraper_user_agents(requests, sessions, heavy, limit, ALL_PARTITIONS)
+
+
+def scraped_products_all_days(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = C.SCRAPED_PRODUCTS_LIMIT,
+    min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
+) -> DataFrame:
+    """The scraped-product report of every firewall and day partition."""
+    _, _, scraped, heavy = _scraper_all_days(spark, data_dir, min_requests)
+    return SC.scraped_products(scraped, heavy, limit, partition_by=ALL_PARTITIONS)
