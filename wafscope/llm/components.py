@@ -1,19 +1,28 @@
 """Connected components of an edge table that may be far larger than memory.
 
-Every round hangs each node on the neighbour (or itself) with the smallest
-hash, then replaces both ends of every edge by what they hang on and drops
-edges that have become loops.  The hash changes each round, so long chains
-shrink by a constant share of their nodes per round whatever their ids are.
+Every round hangs each node on the node with the smallest hash within two
+steps of it, then replaces both ends of every edge by what they hang on and
+drops edges that have become loops.  Stars vanish in one round.  The hash
+changes each round, so long chains shrink by a constant share of their nodes
+per round whatever their ids are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wafscope.session import checkpoint_dir
 
 
+def _hashed(node: str, turn: Column) -> Column:
+    return F.struct(F.xxhash64(node, turn).alias("hash"), F.col(node).alias("node"))
+
+
+def _smallest(node: str, turn: Column) -> Column:
+    return F.min(_hashed(node, turn))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``: bigint).
 
@@ -26,13 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         turn = F.lit(len(parents))
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        chosen = both.groupBy("a").agg(
-            F.min(F.struct(F.xxhash64("b", turn).alias("h"), F.col("b").alias("node"))).alias("best")
+        # A neighbour's neighbours include the node itself.
+        near = both.groupBy("a").agg(_smallest("b", turn).alias("best"))
+        near = near.select(
+            F.col("a").alias("b"), F.least(F.col("best"), _hashed("a", turn))["node"].alias("near")
+        )
+        parent = (
+            both.join(near, "b").groupBy(F.col("a").alias("node"))
+            .agg(_smallest("near", turn)["node"].alias("parent")).checkpoint()
         )
-        own = F.struct(F.xxhash64("a", turn).alias("h"), F.col("a").alias("node"))
-        parent = chosen.select(
-            F.col("a").alias("node"), F.least(F.col("best"), own)["node"].alias("parent")
-        ).checkpoint()
         parents.append(parent)
         left = parent.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         right = parent.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
