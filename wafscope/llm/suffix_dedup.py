@@ -38,6 +38,7 @@ ANCHOR_BYTES = 32
 COVER_PERIOD = 16
 SORT_BLOCK_BYTES = 8 << 20
 MOST_SEGMENTS = 20_000
+SLICE_ROWS = 500
 KEY = ["text_key", "n_bytes"]
 SEGMENT = "text_key bigint, n_bytes bigint, start bigint, suffixes int, lead int, anchor bigint, digest bigint"
 
@@ -206,7 +207,7 @@ def sort_buckets(buckets: DataFrame, min_bytes: int) -> DataFrame:
         waiting: list[dict] = []
         size = 0
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (r for i in range(0, len(batch), SLICE_ROWS) for r in batch.slice(i, SLICE_ROWS).to_pylist()):
                 if size > SORT_BLOCK_BYTES and row["anchor"] != waiting[-1]["anchor"]:
                     yield settle(waiting)
                     waiting, size = [], 0
@@ -267,13 +268,11 @@ def repeated_spans(texts: DataFrame, min_bytes: int, most_segments: int) -> Data
             "w.anchor", "w.digest", "w.suffixes", "w.lead", "w.bucket_segments",
             F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.suffixes") + min_bytes - 1).alias("text"),
         )
-        .checkpoint()
     )
-    small = buckets.where(F.col("bucket_segments") <= most_segments)
-    large = buckets.where(F.col("bucket_segments") > most_segments)
-    partly = sort_buckets(small, min_bytes)
-    if not large.isEmpty():
-        partly = partly.unionByName(split_buckets(large, min_bytes))
+    partly = sort_buckets(buckets.where(F.col("bucket_segments") <= most_segments), min_bytes)
+    large = F.col("bucket_segments") > most_segments
+    if not sizes.where(large).isEmpty():
+        partly = partly.unionByName(split_buckets(buckets.where(large), min_bytes))
     whole = classes.where("copies > 1").select("anchor", "digest", F.lit(True).alias("whole"))
     repeats = (
         partly.join(whole, ["anchor", "digest"], "full")
@@ -313,7 +312,7 @@ def remove_repeated_passages(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
             kept, removed = [], []
             for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
                 runs: list[list[int]] = []

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 MIX = 0x9E3779B97F4A7C15
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,3 +45,66 @@ def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
         hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
         step, factor = step * 2, factor * factor % (1 << 64)
     return hashes
+
+
+def letter_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point of the first plane: its lower case, and 0 no word, 1 digit, 2 letter."""
+    chars = [chr(i) for i in range(0x10000)]
+    lower = np.array([ord(low) if len(low := c.lower()) == 1 else ord(c) for c in chars], np.uint32)
+    return lower, np.array([2 if c.isalpha() else c.isalnum() for c in chars], np.uint8)
+
+
+def code_points(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of whole rows: first row, code points of the rows on end, row offsets."""
+    data, offsets = column_bytes(column)
+    for first, last in row_blocks(offsets, size):
+        block = data[offsets[first] : offsets[last]]
+        # Texts that are not valid UTF-8 keep their length: a bad byte counts as one character.
+        points = np.frombuffer(block.tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), np.uint32)
+        begins = np.concatenate([[0], np.cumsum((block & 0xC0) != 0x80)])
+        if begins[-1] != len(points):
+            rows = [bytes(data[a:b]).decode("utf-8", "surrogateescape") for a, b in zip(offsets[first:last], offsets[first + 1 : last + 1])]
+            yield first, points, np.concatenate([[0], np.cumsum([len(r) for r in rows])])
+        else:
+            yield first, points, begins[offsets[first : last + 1] - offsets[first]]
+
+
+def find_words(points: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which characters belong to runs of letters and digits, where the runs start, and the row offsets among them."""
+    inside = (kinds[np.minimum(points, 0xFFFF)] > 0) | (points > 0xFFFF)
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    first = offsets[:-1][offsets[:-1] < len(points)]
+    opens[first] = inside[first]
+    starts = np.flatnonzero(opens)
+    return inside, starts, np.searchsorted(starts, offsets)
+
+
+def word_hashes(points: np.ndarray, inside: np.ndarray, starts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Hash of every word in lower case; ``inside`` and ``starts`` as ``find_words`` returns them."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    begin = np.zeros(len(points), np.int64)
+    begin[starts] = starts
+    place = (np.arange(len(points)) - np.maximum.accumulate(begin)).astype(np.uint64)
+    folded = np.where(points > 0xFFFF, points, lower[np.minimum(points, 0xFFFF)]).astype(np.uint64)
+    values = mix(folded + (place << np.uint64(21)) + np.uint64(1))
+    values[~inside] = 0
+    return mix(np.add.reduceat(values, starts))
+
+
+def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``size`` words within a row, and the row offsets.
+
+    A row with fewer words has one shingle, all its words; one with none has none.
+    """
+    counts = np.diff(offsets)
+    made = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    bounds = np.concatenate([[0], np.cumsum(made)])
+    begins = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], made)
+    lengths = np.repeat(np.minimum(counts, size), made)
+    padded = np.concatenate([words, np.zeros(size, np.uint64)])
+    hashes = np.zeros(len(begins), np.uint64)
+    for i in range(size):
+        hashes = hashes * np.uint64(MIX) + np.where(i < lengths, padded[begins + i], np.uint64(i + 1))
+    return mix(hashes), bounds
