@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 
 from wafscope.session import checkpoint_dir
 
-JSON_TYPES = {
-    "string": str, "number": (int, float), "integer": int, "boolean": bool, "array": list, "object": dict, "null": type(None),
-}
+JSON_TYPES = {"string": str, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+
+
+def has_type(value: object, kind: str) -> bool:
+    """Whether a JSON value is of a schema's type; unknown types fit everything."""
+    if isinstance(value, bool):
+        return kind == "boolean" or kind not in (*JSON_TYPES, "integer")
+    if kind == "integer":
+        return isinstance(value, int) or isinstance(value, float) and value.is_integer()
+    return isinstance(value, JSON_TYPES.get(kind, object))
 
 
 def canonical_json(value: object) -> str:
@@ -40,8 +47,7 @@ def schema_faults(value: object, schema: dict, path: str = "$") -> list[str]:
     """Where ``value`` breaks a JSON schema of types, properties, required keys, items and enums."""
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    fits = [isinstance(value, JSON_TYPES[k]) and (isinstance(value, bool) <= (k == "boolean")) for k in kinds if k in JSON_TYPES]
-    if fits and not any(fits):
+    if kinds and not any(has_type(value, kind) for kind in kinds):
         return [f"{path}: not of type {' or '.join(kinds)}"]
     faults = [f"{path}: not one of the allowed values"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):

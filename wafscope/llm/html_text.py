@@ -46,6 +46,7 @@ BOILERPLATE_WORDS = {
 }
 TEMPLATE_PAGES = 5
 TASK_HOSTS = 2_000
+FIXED_CHARS = 1_000
 
 
 class Node:
@@ -112,7 +113,7 @@ def to_wrapper(node: Node) -> dict:
     blocks = [part for part in node.parts if isinstance(part, str)]
     fixed = "\n".join(blocks)
     return {
-        "kind": node.kind, "often": "", "pages": 1, "chars": len(fixed), "fixed": fixed if len(fixed) < 500 else None,
+        "kind": node.kind, "often": "", "pages": 1, "chars": len(fixed), "fixed": fixed if len(fixed) < FIXED_CHARS else None,
         "skip": node.skip, "inner": [] if node.skip else repeat_neighbours([to_wrapper(child) for child in node.children()]),
     }
 
@@ -122,8 +123,9 @@ def repeat_neighbours(inner: list[dict]) -> list[dict]:
     result: list[dict] = []
     for item in inner:
         if result and result[-1]["kind"] == item["kind"]:
+            fixed = None if result[-1]["fixed"] is None or item["fixed"] is None else f"{result[-1]['fixed']}\n{item['fixed']}"
             pages = max(result[-1]["pages"], item["pages"])
-            result[-1] = align(result[-1], item) | {"often": "+", "pages": pages, "fixed": None}
+            result[-1] = align(result[-1], item) | {"often": "+", "pages": pages, "fixed": fixed if len(fixed or "") < FIXED_CHARS else None}
         else:
             result.append(item)
     return result
@@ -182,7 +184,7 @@ def reading_rules(wrapper: dict) -> dict:
     while todo:
         node, path = todo.pop()
         if path[: len(main)] == main and len(path) > len(main) and node["pages"] >= TEMPLATE_PAGES:
-            if node["fixed"] and not node["inner"] and node["often"] in ("", "?"):
+            if (node["fixed"] or "").strip() and not node["inner"]:
                 template.append("/".join(path))
         todo += [(x, (*path, x["kind"])) for x in node["inner"] if not x["skip"]]
     # Where the text never differs, the pages are copies and nothing is template.
