@@ -148,6 +148,16 @@ def call_order(calls: DataFrame) -> DataFrame:
     return order
 
 
+def tangled_chats(calls: DataFrame) -> DataFrame:
+    """``conv_id`` of chats in which a call uses one that does not stand before it.
+
+    In all others the calls are in order as they are, and free of circles.
+    """
+    places = calls.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "part")).alias("used_place"))
+    uses = calls.select("conv_id", F.struct("turn", "part").alias("place"), F.explode("uses").alias("call_id"))
+    return uses.join(places, ["conv_id", "call_id"]).where("used_place >= place").select("conv_id").distinct()
+
+
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Messages in training order, as canonical JSON.
 
@@ -158,8 +168,8 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
     The result has a row for each plain message, each call with its result, and
     each result without a call: ``conv_id``, ``turn``, ``level``, ``part`` (sort
-    by these), ``kind``, ``call_id``, ``json`` and ``faults``.  A call that uses
-    the result of another has a higher level and moves to its turn if that is later.  ``faults`` lists breaches of the
+    by these), ``kind``, ``call_id``, ``json`` and ``faults``.  A call that stands
+    before one whose result it uses moves to that one's turn, on a higher level.  ``faults`` lists breaches of the
     schema and ``no result``, ``no call``, ``repeated id`` or ``circular use``.
     Of several results for a call the first counts, the others have no call.
     Repeated messages count once; NULL texts are empty messages, and NULL
@@ -178,10 +188,13 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     calls = rows.where("kind = 'call'")
     named = calls.where("call_id IS NOT NULL")
     first_calls = named.groupBy(*key).agg(F.min(place).alias("first_call"))
+    tangled = tangled_chats(named).checkpoint()
+    order = call_order(named.join(tangled, "conv_id", "left_semi"))
     results = rows.where("kind = 'result'")
     first_results = results.groupBy(*key).agg(F.min(place).alias("first_result"))
     linked = (
-        calls.join(first_calls, key, "left").join(first_results, key, "left").join(call_order(named), key, "left")
+        calls.join(first_calls, key, "left").join(first_results, key, "left").join(order, key, "left")
+        .join(tangled.withColumn("tangled", F.lit(True)), "conv_id", "left")
         .withColumn("own", F.coalesce(place == F.col("first_call"), F.lit(False)))
         .withColumn("result", F.when(F.col("own"), F.col("first_result.body")))
     )
@@ -196,7 +209,7 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         F.concat(
             "faults", fault(F.col("result").isNull(), "no result"),
             fault(F.col("call_id").isNotNull() & ~F.col("own"), "repeated id"),
-            fault(F.col("call_id").isNotNull() & F.col("level").isNull(), "circular use"),
+            fault(F.col("call_id").isNotNull() & F.col("tangled").isNotNull() & F.col("level").isNull(), "circular use"),
         ).alias("faults"),
     )
     spare = (
