@@ -36,7 +36,7 @@ from wafscope.session import checkpoint_dir
 
 ANCHOR_BYTES = 32
 COVER_PERIOD = 16
-SORT_BLOCK_BYTES = 8 << 20
+SORT_BLOCK_BYTES = 2 << 20
 MOST_SEGMENTS = 20_000
 SLICE_ROWS = 500
 KEY = ["text_key", "n_bytes"]
@@ -105,7 +105,7 @@ def segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     """All segments of ``texts`` (``text_key``, ``n_bytes``, ``text``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
             data, offsets = column_bytes(batch["text"])
             for row, start, suffixes, lead, anchor, digest in find_segments(data, offsets, min_bytes):
                 yield pa.RecordBatch.from_arrays(
@@ -248,11 +248,13 @@ def split_buckets(buckets: DataFrame, min_bytes: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, min_bytes: int, most_segments: int) -> DataFrame:
     """``spans`` of repeated bytes for each text that has some, by text key."""
+    # Copies of a text have the same segments, which count as one row from here on.
     found = segments(texts, min_bytes)
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("texts"))
+    shared = found.groupBy("anchor").agg(F.sum("texts").alias("total")).where("total > 1").select("anchor")
     found = found.join(shared, "anchor", "left_semi").checkpoint()
     classes = found.groupBy("anchor", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in (*KEY, "start", "suffixes", "lead")]
+        F.sum("texts").alias("copies"), *[F.first(c).alias(c) for c in (*KEY, "start", "suffixes", "lead")]
     )
     sizes = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("bucket_segments")).where("bucket_segments > 1")
     wanted = (
@@ -339,8 +341,9 @@ def remove_repeated_passages(
                 ["id", "n_bytes", "kept", "spans"],
             )
 
+    # The spans are small beside the texts; hashing them spares a sort of all texts.
     return (
-        rows.join(spans, KEY, "left")
+        rows.join(spans.hint("shuffle_hash"), KEY, "left")
         .select("id", "n_bytes", F.col("text").cast("binary").alias("text"), "repeats")
         .mapInArrow(cut_texts, f"id {id_type}, n_bytes bigint, kept binary, spans array<struct<start:bigint,stop:bigint>>")
     )
