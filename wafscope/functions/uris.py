@@ -35,7 +35,7 @@ def search_term(params: Column, key: str = SEARCH_PARAM) -> Column:
     name ending in ``key`` counts (``research=`` too).  NULL when there is none,
     never the empty string.
     """
-    found = F.regexp_extract(params, "(?s).*" + key + "=([^&]+)", 1)
+    found = F.regexp_extract(params, "(?s)^.*" + key + "=([^&]+)", 1)
     return F.nullif(found, F.lit(""))
 
 

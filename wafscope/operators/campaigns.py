@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from wafscope.session import checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def session_ip_edges(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct (c_session, client_ip) of every row carrying a listed session."""
@@ -35,12 +33,12 @@ def session_ip_edges(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def connected_sessions(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_sessions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest session id) of every node session."""
     checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = nodes.select("c_session", F.col("c_session").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         ip_labels = (
             edges.join(labels, "c_session")
             .groupBy("client_ip")
@@ -79,7 +77,6 @@ def connected_sessions(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def scraper_campaigns(requests: DataFrame, sessions_all_days: DataFrame) -> DataFrame:

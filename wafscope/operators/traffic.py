@@ -89,26 +89,13 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-# Largest rule catalogue that is broadcast to the log scan; a larger one is
-# joined with a regular shuffle join instead.
-MAX_BROADCAST_RULES = 100_000
-
-
 def _rule_catalogue(rules: DataFrame) -> DataFrame:
-    """One (waf, rule) row with its list kind; broadcast when its size allows.
-
-    The catalogue holds one row per firewall and rule, so it is normally a
-    few dozen rows; its row count is checked before it is broadcast, so a
-    catalogue that grew unexpectedly falls back to a shuffle join.
-    """
-    catalogue = rules.select(
+    """One (waf, rule) row with its list kind."""
+    return rules.select(
         "waf",
         F.col("rule_id").alias("terminating_rule"),
         F.coalesce(F.col("list_kind"), F.lit("none")).alias("kind"),
     ).dropDuplicates(["waf", "terminating_rule"])
-    if catalogue.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES:
-        return F.broadcast(catalogue)
-    return catalogue
 
 
 def traffic_by_rule_kind(requests: DataFrame, rules: DataFrame) -> DataFrame:

@@ -94,7 +94,6 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
 # Merge ----------------------------------------------------------------------
 
 MERGED_COLUMNS = ("requestid", "waf", *REQUEST_COLUMNS)
-MAX_BROADCAST_PARTITIONS = 100_000
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
@@ -156,10 +155,6 @@ def merge_batch(batch: DataFrame, table_root: str, exists: bool) -> tuple[DataFr
     new_rows = winners.select(*MERGED_COLUMNS, "ingested_at")
     if exists:
         touched = spark.createDataFrame(changed, "waf string, day string")
-        # One row per changed (waf, day) partition: broadcast while that list
-        # is small, as it is for any delivery batch spanning a few days.
-        if len(changed) <= MAX_BROADCAST_PARTITIONS:
-            touched = F.broadcast(touched)
         kept = (
             spark.read.parquet(table_root)
             .join(touched, ["waf", "day"], "left_semi")

@@ -105,16 +105,3 @@ def busiest_day(raw: DataFrame, waf: str) -> str:
     if row is None:
         raise ValueError(f"no log records for firewall {waf!r}")
     return row["day"]
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that lands in fewer tasks than the session has cores.
-
-    Log parsing is CPU-bound, so a small input stored as one large row group
-    would otherwise be parsed by a single task.  Large inputs already scan
-    in many tasks and are returned unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

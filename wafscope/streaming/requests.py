@@ -6,10 +6,10 @@ or not must not matter, so the decision is made with explicit state: the
 latest arrival time of every request id seen in the last hour of arrival
 time.  Rows are normalised in the JVM first; the state is kept per hash bucket
 of the request id, so one call of the vectorised state function handles all
-the ids of a bucket in a micro-batch instead of one call per id.  Entries
-older than an hour before the watermark (the latest arrival seen) are
-dropped, and a bucket that stops receiving rows is cleared by its event-time
-timeout, so state never outgrows one hour of distinct request ids.
+the ids of a bucket in a micro-batch instead of one call per id.  No watermark
+is set, because it would drop rows that arrive out of order or in a tie with
+the latest.  A bucket forgets ids two hours older than its latest arrival, so
+rows up to an hour out of order are still recognised as repeats.
 
 The number of buckets bounds how many tasks share the work, so it defaults
 to the session's shuffle partition count, which Spark also pins in a
@@ -38,16 +38,13 @@ from wafscope.schema import REQUEST_COLUMNS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPEAT_WINDOW_MS = 3_600_000
+KEPT_MS = 2 * REPEAT_WINDOW_MS
 STREAM_COLUMNS = ("requestid", "waf", "ingested_at", *REQUEST_COLUMNS)
 
 
 def _first_deliveries(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    watermark = state.getCurrentWatermarkMs()
-    if state.hasTimedOut:
-        state.remove()
-        return
     rows = pd.concat(list(batches), ignore_index=True)
     rows = rows.sort_values(
         ["requestid", "_at_ms", "waf", "day", "unixtime"], kind="stable", na_position="first"
@@ -63,12 +60,8 @@ def _first_deliveries(
     latest = rows.groupby("requestid", sort=False)["_at_ms"].max()
     if state.exists:
         latest = pd.concat([seen, latest]).groupby(level=0).max()
-    latest = latest[latest + REPEAT_WINDOW_MS >= max(watermark, 0)]
-    if len(latest):
-        state.update((latest.index.tolist(), latest.astype("int64").tolist()))
-        state.setTimeoutTimestamp(int(latest.max()) + REPEAT_WINDOW_MS + 1)
-    elif state.exists:
-        state.remove()
+    latest = latest[latest + KEPT_MS >= latest.max()]
+    state.update((latest.index.tolist(), latest.astype("int64").tolist()))
     kept = rows[keep.to_numpy()]
     if len(kept):
         yield kept[list(STREAM_COLUMNS)]
@@ -83,7 +76,6 @@ def request_table_stream(raw: DataFrame, buckets: int | None = None) -> DataFram
     out_schema = rows.select(*STREAM_COLUMNS).schema
     first = (
         rows.where(with_id)
-        .withWatermark("ingested_at", "0 seconds")
         .withColumn("_at_ms", F.unix_millis("ingested_at"))
         .withColumn("_bucket", F.pmod(F.xxhash64("requestid"), F.lit(buckets)))
         .groupBy("_bucket")
@@ -92,7 +84,7 @@ def request_table_stream(raw: DataFrame, buckets: int | None = None) -> DataFram
             outputStructType=out_schema,
             stateStructType="ids array<string>, last_ms array<long>",
             outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
     return first.unionByName(rows.where(~with_id).select(*STREAM_COLUMNS))
