@@ -1,5 +1,6 @@
 """Raw log sources: Parquet and JSON lines read the same records."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -48,3 +49,18 @@ def test_per_firewall_sources_are_stamped_and_pruned(spark, scratch):
     # The BC source is pruned from the plan: one relation, no union.
     assert "Union" not in plan and "ECP AS waf" in plan and "BC AS waf" not in plan
     assert one.count() == 1
+
+
+def test_json_logs_in_the_firewalls_own_spelling(spark, scratch):
+    line = (
+        '{"timestamp": 1704103200000, "formatVersion": 1, "waf": "BC", "day": "2024/01/01", "action": "ALLOW", '
+        '"terminatingRuleId": "rate-limit", "httpRequest": {"clientIp": "10.0.0.1", "uri": "/", "requestId": "r1", '
+        '"headers": [{"name": "Host", "value": "x"}]}, "labels": [{"name": "l"}]}'
+    )
+    spark.createDataFrame([(line,)], "value string").write.text(f"{scratch}/own")
+    found = read_logs(spark, f"{scratch}/own", "json").first()
+    assert (found["terminatingruleid"], found["httprequest"]["clientip"], found["httprequest"]["requestid"]) == ("rate-limit", "10.0.0.1", "r1")
+    assert found["httprequest"]["headers"][0]["name"] == "Host"
+    spark.createDataFrame([('{"other": 1}',)], "value string").write.text(f"{scratch}/other")
+    with pytest.raises(ValueError):
+        read_logs(spark, f"{scratch}/other", "json")

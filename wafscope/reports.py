@@ -609,7 +609,7 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _windows_to_end(spark, job, data_dir, stream, min_rate, columns) -> DataFrame:
     """Run a windowed-count stream over all input; emitted plus still-open windows."""
-    out, checkpoint = _stream_paths(spark, job, data_dir)
+    out, checkpoint = _stream_paths(spark, f"{job}_above_{min_rate}", data_dir)
     SO.append_to_files(stream, out, checkpoint)
     emitted = spark.read.parquet(out).select(*columns)
     still_open = (

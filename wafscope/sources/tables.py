@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from wafscope import schema as S
 from wafscope.config import Scope
@@ -37,6 +38,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Keys that the firewall writes with capitals.
+JSON_KEYS = [
+    "formatVersion", "terminatingRuleId", "terminatingRuleType", "httpRequest", "clientIp", "httpVersion",
+    "httpMethod", "requestId",
+]
+
+
+def _as_written(kind: DataType) -> DataType:
+    """The type with its field names in the firewall's own spelling."""
+    names = {key.lower(): key for key in JSON_KEYS}
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_written(kind.elementType), kind.containsNull)
+    if isinstance(kind, StructType):
+        return StructType([StructField(names.get(f.name, f.name), _as_written(f.dataType), f.nullable) for f in kind])
+    return kind
+
+
+def _read_json_logs(spark: SparkSession, source: str) -> DataFrame:
+    """JSON lines in either spelling; a source whose first record has neither is refused."""
+    first = spark.read.text(source).where(F.trim("value") != "").select("value").first()
+    if first is None or '"httprequest"' in first["value"]:
+        return spark.read.schema(S.RAW_LOG).json(source)
+    if '"httpRequest"' not in first["value"]:
+        raise ValueError(f"no firewall log records in {source}")
+    rows = spark.read.schema(_as_written(S.RAW_LOG)).json(source)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.RAW_LOG])
+
+
 def read_logs(
     spark: SparkSession,
     source: str,
@@ -46,11 +75,14 @@ def read_logs(
 
     ``source`` is a path (Parquet file or dataset directory, or JSON lines
     when ``fmt="json"``) or, with ``fmt="table"``, a catalog table name.
-    Directory datasets partitioned by ``waf`` and ``day`` get partition
+    JSON keys may be spelt as the firewall writes them (``httpRequest``) or in
+    lower case.  Directory datasets partitioned by ``waf`` and ``day`` get partition
     pruning from the scope filter.
     """
     if fmt == "table":
         return spark.table(source)
+    if fmt == "json":
+        return _read_json_logs(spark, source)
     return spark.read.schema(S.RAW_LOG).format(fmt).load(source)
 
 
