@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from wafscope.llm import language, quality
 from wafscope.llm.sampling import bounded_sample
