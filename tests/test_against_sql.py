@@ -8,8 +8,8 @@ from tests.cases import SQL_CASES
 from tests.compare import compare
 
 # In the dirty copy, repeated request ids can tie on every ordering column and
-# still differ elsewhere, so which delivery the merge keeps is not determined.
-AMBIGUOUS_ON_DIRTY = {"upsert_request_table", "stream_request_table"}
+# still differ elsewhere, so which delivery the stream keeps is not determined.
+AMBIGUOUS_ON_DIRTY = {"stream_request_table"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))

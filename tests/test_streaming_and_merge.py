@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from wafscope import reports as R
 from wafscope.functions import utc_date
-from wafscope.plans.ingest import MERGED_COLUMNS, merge_batch
+from wafscope.plans.ingest import merge_batch, request_table
+from wafscope.schema import RAW_LOG
+from wafscope.sources.versions import read_current
 from wafscope.sources.tables import firewall_log
 from wafscope.streaming.rates import fastest_ips_stream
 from wafscope.streaming.requests import STREAM_COLUMNS, request_table_stream
@@ -93,20 +95,18 @@ def test_merge_is_independent_of_batching(spark, sf001, scratch):
     half = dates[len(dates) // 2]
     late, early = raw.where(arrival >= F.lit(half)), raw.where(arrival < F.lit(half))
     root = f"{scratch}/table"
-    merge_batch(late, root, exists=False)
-    merge_batch(early, root, exists=True)
-    _, changed = merge_batch(early, root, exists=True)
-    assert changed == []
-    table = spark.read.parquet(root).select(*MERGED_COLUMNS)
+    assert merge_batch(late, root) and merge_batch(early, root)
+    assert merge_batch(early, root) == []
+    table = request_table(spark, root)
     reference = R.upsert_request_table(spark, sf001, table_root=f"{scratch}/reference")
     assert same_rows(table, reference)
 
 
 def test_ingest_rerun_adds_nothing(spark, sf001, scratch):
     first = R.ingest_firewall_log(spark, sf001, out_root=scratch)
-    landed = spark.read.parquet(f"{scratch}/accepted").count()
+    landed = read_current(spark, f"{scratch}/accepted", RAW_LOG).count()
     second = R.ingest_firewall_log(spark, sf001, out_root=scratch)
-    assert spark.read.parquet(f"{scratch}/accepted").count() == landed
+    assert read_current(spark, f"{scratch}/accepted", RAW_LOG).count() == landed
     assert same_rows(first, second)
     totals = first.agg(*[F.sum(c) for c in ["received", "accepted", "duplicates", "quarantined"]]).first()
     assert totals[0] == totals[1] + totals[2] + totals[3]

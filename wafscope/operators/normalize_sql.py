@@ -107,10 +107,19 @@ SELECT event_time AS "timestamp", unixtime, day, action, terminating_rule, clien
   bot_category, bot_name, signal_automatedbrowser, signal_nobrowser, signal_botdatacenter
 FROM day_rows"""
 
+_REST_LAST = ", ".join(
+    f"{name} NULLS LAST"
+    for name in (
+        "action", "terminating_rule", "client_ip", "country", "method", "uri", "uri_c", "params", "user_agent", "referer",
+        "c_session", "bot_verified", "bot_category", "bot_name", "signal_automatedbrowser", "signal_nobrowser",
+        "signal_botdatacenter",
+    )
+)
+
 UPSERT_REQUEST_TABLE_SQL = f"""WITH {PARSED_LOG_CTE},
 firsts AS (
   SELECT *, row_number() OVER (PARTITION BY requestid
-                               ORDER BY ingested_at, waf, day, unixtime NULLS FIRST) AS rn
+    ORDER BY ingested_at, waf, day, unixtime NULLS LAST, {_REST_LAST}) AS rn
   FROM parsed WHERE requestid IS NOT NULL AND requestid <> ''
 )
 SELECT requestid, waf, event_time AS "timestamp", unixtime, day, action, terminating_rule,

@@ -20,10 +20,10 @@ def dedupe(raw: DataFrame) -> DataFrame:
 
     A single aggregation per request id: the minimum of the struct
     (ingested_at, waf, day, timestamp) is the first delivery, with a
-    repeatable choice among equal delivery times, and the copy count comes
-    with it; no window sort over the log.
+    repeatable choice among equal delivery times (a missing timestamp comes
+    last), and the copy count comes with it; no window sort over the log.
     """
-    first = F.struct("ingested_at", "waf", "day", "timestamp")
+    first = F.struct("ingested_at", "waf", "day", F.isnull("timestamp"), "timestamp")
     return (
         raw.where(has_request_id())
         .groupBy(_request_id().alias("requestid"))

@@ -3,7 +3,7 @@
 DEDUPE_FIREWALL_LOG_SQL = """
 WITH keyed AS (
   SELECT httprequest.requestid AS requestid, waf, day, "timestamp" AS unixtime, ingested_at,
-    row_number() OVER (PARTITION BY httprequest.requestid ORDER BY ingested_at, waf, day, "timestamp" NULLS FIRST) AS rn,
+    row_number() OVER (PARTITION BY httprequest.requestid ORDER BY ingested_at, waf, day, "timestamp" NULLS LAST) AS rn,
     count(*) OVER (PARTITION BY httprequest.requestid) AS copies,
     max(ingested_at) OVER (PARTITION BY httprequest.requestid) AS last_ingested_at
   FROM firewall_log
@@ -37,7 +37,7 @@ WITH marked AS (
 ),
 ranked AS (
   SELECT *, CASE WHEN quarantined THEN NULL ELSE row_number() OVER (
-      PARTITION BY rid, quarantined ORDER BY ingested_at, waf, day, "timestamp" NULLS FIRST)
+      PARTITION BY rid, quarantined ORDER BY ingested_at, waf, day, "timestamp" NULLS LAST)
     END AS rn
   FROM marked
 )

@@ -1,21 +1,25 @@
 """Landing delivered log records, and merging them into the request table.
 
-Both jobs are idempotent: they derive their output from the input alone and
-replace only the (waf, day) partitions they produce, so a rerun over the same
-input writes the same files and adds nothing.
+Both jobs add to what is stored.  They change only the firewalls and days they
+have rows for, running one twice over the same input adds nothing, and their
+tables can be read meanwhile (see ``sources.versions``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from wafscope.operators import normalize as N
 from wafscope.operators.quality import has_request_id
-from wafscope.schema import REQUEST_COLUMNS
+from wafscope.schema import RAW_LOG, REQUEST_COLUMNS, REQUEST_TABLE
+from wafscope.sources import versions as V
 
-def _request_id():
-    return F.col("httprequest.requestid")
+QUARANTINED_LOG = StructType([*RAW_LOG, StructField("reason", StringType())])
+
+# Which of several deliveries of a request id is the first.
+DELIVERY_ORDER = ("ingested_at", "waf", "day", "timestamp")
 
 
 def _quarantine_reason() -> Column:
@@ -25,150 +29,137 @@ def _quarantine_reason() -> Column:
     )
 
 
-def classify_deliveries(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``status``: accepted, duplicate or quarantined, and a reason.
+def _same(left: str, right: str) -> Column:
+    """The two deliveries have the same place in the delivery order."""
+    same = F.lit(True)
+    for name in DELIVERY_ORDER:
+        same = same & F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}"))
+    return same
+
 
-    A usable record is a duplicate when an earlier delivery (smaller
-    ``ingested_at``; among equal times all but one) of the same request id
-    was usable too.  Only usable rows are ranked, in a window partitioned by
-    request id where almost every key holds one or two rows; quarantined rows,
-    which may all lack an id, never meet in one window partition.
+def repeated_deliveries(usable: DataFrame, landed: DataFrame) -> DataFrame:
+    """Rows whose request id comes twice or has landed before, with their ``status``.
+
+    The first delivery is ``new``, or ``landed`` if it is the one stored; all
+    others are ``duplicate``.  Ids are looked up from the key columns alone,
+    so only these few rows are shuffled whole.
     """
-    marked = raw.withColumn("reason", _quarantine_reason())
-    order = Window.partitionBy(_request_id()).orderBy(
-        "ingested_at", "waf", "day", F.col("timestamp").asc_nulls_first()
-    )
-    usable = (
-        marked.where(F.col("reason").isNull())
-        .withColumn("_rank", F.row_number().over(order))
+    rid = F.col("httprequest.requestid")
+    stored = landed.select(rid.alias("_id"), F.struct(*DELIVERY_ORDER).alias("_stored"))
+    again = usable.select(rid.alias("_id")).groupBy("_id").count().where("count > 1").select("_id")
+    ids = again.unionByName(stored.select("_id")).distinct()
+    rows = usable.withColumn("_id", rid).join(ids, "_id", "left_semi").join(stored, "_id", "left")
+    order = Window.partitionBy("_id").orderBy(*[F.asc_nulls_last(name) for name in DELIVERY_ORDER])
+    first = F.col("_rank") == 1
+    return (
+        rows.withColumns({"_rank": F.row_number().over(order), "_this": F.struct(*DELIVERY_ORDER)})
         .withColumn(
             "status",
-            F.when(F.col("_rank") == 1, F.lit("accepted")).otherwise(F.lit("duplicate")),
+            F.when(first & F.col("_stored").isNull(), "new")
+            .when(first & _same("_this", "_stored"), "landed")
+            .otherwise("duplicate"),
         )
-        .drop("_rank")
-    )
-    quarantined = marked.where(F.col("reason").isNotNull()).withColumn(
-        "status", F.lit("quarantined")
-    )
-    return usable.unionByName(quarantined)
-
-
-def ingest_counts(classified: DataFrame) -> DataFrame:
-    """received = accepted + duplicates + quarantined, per (waf, day)."""
-    s = F.col("status")
-    return classified.groupBy("waf", "day").agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count_if(s == "accepted").alias("accepted"),
-        F.count_if(s == "duplicate").alias("duplicates"),
-        F.count_if(s == "quarantined").alias("quarantined"),
+        .drop("_id", "_rank", "_this", "_stored")
     )
 
 
 def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFrame:
-    """Write accepted records by (waf, day) and quarantined ones with their reason.
+    """Land the usable records once each, and set the others aside with the reason.
 
-    Classification is computed once and checkpointed, so both writes and the
-    counts read the same rows.  Returns the per-partition counts.
+    A record is a duplicate if its request id was delivered earlier in this
+    input or has landed from another one.  Returns per firewall and day of the
+    input: received = accepted + duplicates + quarantined.  A record that has
+    landed before counts as accepted again, but is not written again.
     """
-    classified = classify_deliveries(raw).checkpoint()
-    (
-        classified.where(F.col("status") == "accepted")
-        .drop("status", "reason")
-        .repartition("waf", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("waf", "day")
-        .parquet(accepted_root)
+    spark = raw.sparkSession
+    marked = raw.select(*RAW_LOG.names).withColumn("reason", _quarantine_reason())
+    usable = marked.where(F.col("reason").isNull()).drop("reason")
+    landed = V.current_parts(spark, accepted_root)
+    repeated = repeated_deliveries(usable, V.read_parts(spark, accepted_root, RAW_LOG, landed)).checkpoint()
+    rid = F.col("httprequest.requestid")
+    ids = repeated.select(rid.alias("_id")).distinct()
+    once = usable.join(ids, rid == F.col("_id"), "left_anti")
+    fresh = once.unionByName(repeated.where("status = 'new'").drop("status"))
+    added = V.write_version(fresh, accepted_root)
+    if added:
+        V.commit(spark, accepted_root, [*landed, *added])
+    set_aside(marked.where(F.col("reason").isNotNull()), quarantine_root)
+    duplicates = repeated.where("status = 'duplicate'").groupBy("waf", "day").agg(F.count(F.lit(1)).alias("_repeats"))
+    repeats = F.coalesce("_repeats", F.lit(0))
+    return (
+        marked.groupBy("waf", "day")
+        .agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("quarantined"))
+        .join(duplicates, ["waf", "day"], "left")
+        .select(
+            "waf", "day", "received", (F.col("received") - F.col("quarantined") - repeats).alias("accepted"),
+            repeats.alias("duplicates"), "quarantined",
+        )
     )
-    (
-        classified.where(F.col("status") == "quarantined")
-        .drop("status")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("waf", "day")
-        .parquet(quarantine_root)
+
+
+def set_aside(unusable: DataFrame, root: str) -> None:
+    """Add unusable records to the quarantine, but for those that it holds already."""
+    spark = unusable.sparkSession
+    held = V.current_parts(spark, root)
+    digest = F.sha2(F.to_json(F.struct(*RAW_LOG.names)), 256)
+    known = V.read_parts(spark, root, QUARANTINED_LOG, held).select(digest.alias("_digest"))
+    added = V.write_version(
+        unusable.withColumn("_digest", digest).join(known, "_digest", "left_anti").drop("_digest"), root
     )
-    return ingest_counts(classified)
+    if added:
+        V.commit(spark, root, [*held, *added])
 
 
 # Merge ----------------------------------------------------------------------
 
 MERGED_COLUMNS = ("requestid", "waf", *REQUEST_COLUMNS)
+STORED_REQUESTS = StructType(
+    [StructField("requestid", StringType()), StructField("waf", StringType()), *REQUEST_TABLE,
+     StructField("ingested_at", TimestampType())]
+)
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Normalised rows of the earliest delivery of every request id in ``raw``."""
-    rows = N.normalize(
-        raw.where(has_request_id()), extra=("requestid", "waf", "ingested_at")
-    )
-    order = Window.partitionBy("requestid").orderBy(
-        "ingested_at", "waf", "day", F.col("unixtime").asc_nulls_first()
-    )
-    return (
-        rows.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+def first_of_each_id(rows: DataFrame, *then: str) -> DataFrame:
+    """The earliest delivery of every request id.
+
+    Deliveries at the same time are told apart by firewall, day, event time and
+    then all other columns, so the choice never depends on the order of rows.
+    """
+    order = ["ingested_at", "waf", "day", "unixtime", *MERGED_COLUMNS, *then]
+    by_id = Window.partitionBy("requestid").orderBy(*[F.asc_nulls_last(c) for c in dict.fromkeys(order)])
+    return rows.withColumn("_rank", F.row_number().over(by_id)).where("_rank = 1").drop("_rank")
 
 
-def merge_batch(batch: DataFrame, table_root: str, exists: bool) -> tuple[DataFrame, list[tuple]]:
-    """Merge one delivered batch into the stored request table.
+def merge_batch(batch: DataFrame, table_root: str) -> list[tuple[str, str]]:
+    """Merge delivered records into the stored request table.
 
-    A request id is inserted when new, and replaced when the batch holds an
-    earlier delivery than the stored one; otherwise the stored row stays.
-    Only the (waf, day) partitions that gain or lose a row are rewritten,
-    with dynamic partition overwrite.  Returns the table and the changed
-    partitions.
+    A new request id is added; a known one is replaced if the batch holds an
+    earlier delivery.  Days that only gain rows get further files; only days
+    that lose a row are written anew.  Returns the firewalls and days that
+    changed, whose reports are out of date.
     """
     spark = batch.sparkSession
-    incoming = first_deliveries(batch).checkpoint()
-    if exists:
-        stored = spark.read.parquet(table_root)
-        keys = stored.select(
-            "requestid",
-            F.col("ingested_at").alias("_old_at"),
-            F.col("waf").alias("_old_waf"),
-            F.col("day").alias("_old_day"),
-            F.col("unixtime").alias("_old_ms"),
-        )
-        probe = incoming.join(keys, "requestid", "left")
-        newer = F.col("_old_at").isNull() | (
-            F.struct("ingested_at", "waf", "day", F.col("unixtime"))
-            < F.struct("_old_at", "_old_waf", "_old_day", "_old_ms")
-        )
-        winners = probe.where(newer).checkpoint()
-    else:
-        winners = incoming.withColumn("_old_waf", F.lit(None).cast("string")).withColumn(
-            "_old_day", F.lit(None).cast("string")
-        )
-    changed_new = winners.select("waf", "day")
-    changed_old = winners.where(F.col("_old_waf").isNotNull()).select(
-        F.col("_old_waf").alias("waf"), F.col("_old_day").alias("day")
-    )
-    # One row per changed (waf, day) partition: a handful per delivery batch.
-    changed = [
-        (r["waf"], r["day"])
-        for r in changed_new.union(changed_old).distinct().orderBy("waf", "day").collect()
-    ]
-    if not changed:
-        return (spark.read.parquet(table_root) if exists else incoming.limit(0)), []
-    new_rows = winners.select(*MERGED_COLUMNS, "ingested_at")
-    if exists:
-        touched = spark.createDataFrame(changed, "waf string, day string")
-        kept = (
-            spark.read.parquet(table_root)
-            .join(touched, ["waf", "day"], "left_semi")
-            .join(winners.select("requestid"), "requestid", "left_anti")
-            .select(*MERGED_COLUMNS, "ingested_at")
-        )
-        rewritten = kept.unionByName(new_rows).checkpoint()
-    else:
-        rewritten = new_rows
-    (
-        rewritten.repartition("waf", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("waf", "day")
-        .parquet(table_root)
+    rows = N.normalize(batch.where(has_request_id()), extra=("requestid", "waf", "ingested_at"))
+    incoming = first_of_each_id(rows.select(*STORED_REQUESTS.names))
+    parts = V.current_parts(spark, table_root)
+    stored = V.read_parts(spark, table_root, STORED_REQUESTS, parts)
+    known = stored.join(incoming.select("requestid"), "requestid", "left_semi").select(*STORED_REQUESTS.names)
+    # Of equal rows the stored one wins, so merging a batch again changes nothing.
+    both = known.withColumn("_new", F.lit(1)).unionByName(incoming.withColumn("_new", F.lit(2)))
+    winners = first_of_each_id(both, "_new").where("_new = 2").drop("_new").checkpoint()
+    if winners.isEmpty():
+        return []
+    replaced = stored.join(winners.select("requestid"), "requestid", "left_semi")
+    losing = {(r["waf"], r["day"]) for r in replaced.select("waf", "day").distinct().collect()}
+    anew = [part for part in parts if part[:2] in losing]
+    left = V.read_parts(spark, table_root, STORED_REQUESTS, anew).join(
+        winners.select("requestid"), "requestid", "left_anti"
     )
-    return spark.read.parquet(table_root), changed
+    added = V.write_version(winners.unionByName(left), table_root)
+    V.commit(spark, table_root, [*(part for part in parts if part[:2] not in losing), *added])
+    return sorted(losing | {part[:2] for part in added})
+
+
+def request_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The merged request table: one row per request id."""
+    return V.read_current(spark, table_root, STORED_REQUESTS).select(*MERGED_COLUMNS)

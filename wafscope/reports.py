@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wafscope import config as C
 from wafscope.config import Scope
-from wafscope import functions as FN
+from wafscope.functions import floor_div
 from wafscope import schema as SCH
 from wafscope import session as SE
 from wafscope.ml import sessions as MS
@@ -570,29 +570,25 @@ def ingest_firewall_log(
 def upsert_request_table(
     spark: SparkSession, data_dir: str, table_root: str | None = None
 ) -> DataFrame:
-    """Merge the log into the request table in daily delivery batches.
+    """Merge the log into the request table, one UTC delivery date after the other.
 
-    Each UTC delivery date is one batch, merged in order; the table ends with
-    one row per request id from its earliest delivery.
+    The table ends with one row per request id, from its earliest delivery.
     """
     raw = _raw(spark, data_dir)
     root = table_root or SE.work_dir(spark, "request_table", data_dir)
-    arrival = FN.utc_date(F.unix_millis(F.col("ingested_at")))
-    # One row per UTC delivery date: the batches to merge, not data.
-    dates = [r[0] for r in raw.select(arrival.alias("d")).distinct().orderBy("d").collect()]
-    exists = ST.stored_rows(spark, root) is not None or _has_parquet(spark, root)
-    for d in dates:
-        _, _changed = IN.merge_batch(raw.where(arrival == F.lit(d)), root, exists)
-        exists = True
-    table = spark.read.parquet(root)
-    return table.select(*[F.col(c) for c in IN.MERGED_COLUMNS])
-
-
-def _has_parquet(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    for start, end in _delivery_dates(raw):
+        # Whole seconds as timestamps, so the range reaches the scan.
+        arrived = (F.col("ingested_at") >= F.timestamp_seconds(F.lit(start))) & (
+            F.col("ingested_at") < F.timestamp_seconds(F.lit(end))
+        )
+        IN.merge_batch(raw.where(arrived), root)
+    return IN.request_table(spark, root)
+
+
+def _delivery_dates(raw: DataFrame) -> list[tuple[int, int]]:
+    """First second of each UTC date with deliveries, and of the date after it."""
+    date = floor_div(F.unix_seconds("ingested_at"), 86_400)
+    return [(r[0] * 86_400, (r[0] + 1) * 86_400) for r in raw.select(date.alias("d")).distinct().orderBy("d").collect()]
 
 
 # Streams -------------------------------------------------------------------

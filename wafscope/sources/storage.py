@@ -46,7 +46,8 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it wants it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -54,7 +55,7 @@ def _fs(spark: SparkSession, path: str):
 
 def stored_rows(spark: SparkSession, path: str) -> int | None:
     """Row count of a completely stored output, or None if it is not stored."""
-    fs, base = _fs(spark, path)
+    fs, base = hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     success = jvm.org.apache.hadoop.fs.Path(base, SUCCESS_MARKER)
     rows = jvm.org.apache.hadoop.fs.Path(base, ROWS_MARKER)
@@ -69,7 +70,7 @@ def stored_rows(spark: SparkSession, path: str) -> int | None:
 
 
 def _mark_rows(spark: SparkSession, path: str, n: int) -> None:
-    fs, base = _fs(spark, path)
+    fs, base = hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     out = fs.create(jvm.org.apache.hadoop.fs.Path(base, ROWS_MARKER), True)
     try:

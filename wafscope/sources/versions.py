@@ -1,0 +1,91 @@
+"""Parquet tables by firewall and day that can be read while they change.
+
+Every write goes to a folder of its own, ``<root>/data/version=<n>/waf=/day=``.
+A small file per commit, ``<root>/commits/<n>``, names the folders that make
+up the table from then on.  Readers take the newest commit, so they see the
+table before a write or after it, never in between, and a partition that lost
+all its rows is gone.  A write that stops half-way is never named and a rerun
+uses the next number.  One job at a time may write to a table; folders that
+no commit names any more can be removed once no reader uses them.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from wafscope.sources.storage import hadoop_path
+
+PARTITION = ("waf", "day")
+
+# Firewall, day and version of one folder.
+Part = tuple[str, str, int]
+
+
+def _numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    fs, path = hadoop_path(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix) and n[len(prefix) :].isdigit())
+
+
+def current_parts(spark: SparkSession, root: str) -> list[Part]:
+    """Folders of the newest commit: a few for each firewall and day."""
+    commits = _numbers(spark, f"{root}/commits")
+    if not commits:
+        return []
+    lines = spark.read.text(f"{root}/commits/{commits[-1]}").collect()
+    return [tuple(json.loads(line["value"])) for line in lines]
+
+
+def read_parts(spark: SparkSession, root: str, schema: StructType, parts: Iterable[Part]) -> DataFrame:
+    """Rows of the given folders; the others are pruned before any file is opened."""
+    wanted = ["\t".join(map(str, part)) for part in parts]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema, StructField("version", IntegerType())])).parquet(f"{root}/data")
+    return rows.where(F.concat_ws("\t", *PARTITION, F.col("version").cast("string")).isin(wanted)).drop("version")
+
+
+def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The table as of its newest commit; empty if nothing has been written."""
+    return read_parts(spark, root, schema, current_parts(spark, root))
+
+
+def write_version(rows: DataFrame, root: str) -> list[Part]:
+    """Write ``rows`` to new folders, not yet part of the table, and name them.
+
+    Rebalancing gives each firewall and day as many files as its size asks for.
+    """
+    spark = rows.sparkSession
+    version = max([0, *_numbers(spark, f"{root}/data", "version=")]) + 1
+    path = f"{root}/data/version={version}"
+    rows.hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).parquet(path)
+    schema = StructType([f for f in rows.schema if f.name in PARTITION])
+    found = spark.read.schema(schema).parquet(path).select(*PARTITION).distinct() if _has_folders(spark, path) else None
+    return sorted((r["waf"], r["day"], version) for r in found.collect()) if found is not None else []
+
+
+def _has_folders(spark: SparkSession, path: str) -> bool:
+    fs, folder = hadoop_path(spark, path)
+    return any(status.isDirectory() for status in fs.listStatus(folder))
+
+
+def commit(spark: SparkSession, root: str, parts: Iterable[Part]) -> None:
+    """Make ``parts`` the table, in one rename."""
+    number = max([0, *_numbers(spark, f"{root}/commits")]) + 1
+    fs, draft = hadoop_path(spark, f"{root}/commits/_{number}")
+    out = fs.create(draft, True)
+    try:
+        for part in sorted(parts):
+            out.write(bytearray((json.dumps(part, ensure_ascii=False) + "\n").encode()))
+    finally:
+        out.close()
+    target = hadoop_path(spark, f"{root}/commits/{number}")[1]
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another job has written to {root}")
