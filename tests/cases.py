@@ -69,6 +69,10 @@ SQL_CASES = {
     "current_result_files": (R.current_result_files, H.CURRENT_RESULT_FILES_SQL),
     "missing_results": (R.missing_results, H.MISSING_RESULTS_SQL),
     "bot_rate_trend_all_wafs": (R.bot_rate_trend_all_wafs, H.BOT_RATE_TREND_ALL_WAFS_SQL),
+    "bot_rate_alerts": (R.bot_rate_alerts, H.BOT_RATE_ALERTS_SQL),
+    "recurring_scraped_products": (R.recurring_scraped_products, H.RECURRING_SCRAPED_PRODUCTS_SQL),
+    "rate_limit_simulation": (R.rate_limit_simulation, RL.RATE_LIMIT_SIMULATION_SQL),
+    "deny_list_proposal": (R.deny_list_proposal, SC.DENY_LIST_PROPOSAL_SQL),
     "store_request_day": (R.store_request_day, N.STORE_REQUEST_DAY_SQL),
     "daily_rate_limit_report": (R.daily_rate_limit_report, D.DAILY_RATE_LIMIT_REPORT_SQL),
     "daily_scraper_report": (R.daily_scraper_report, D.DAILY_SCRAPER_REPORT_SQL),

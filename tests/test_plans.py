@@ -47,11 +47,6 @@ def test_scraper_sessions_are_broadcast_once_measured(spark, sf001):
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
 
 
-def test_landing_writes_one_folder_per_firewall_and_day(spark, sf001, scratch):
-    import os
-
-    R.ingest_firewall_log(spark, sf001, out_root=scratch)
-    wafs = sorted(d for d in os.listdir(f"{scratch}/accepted") if d.startswith("waf="))
-    assert wafs == ["waf=BC", "waf=ECP"]
-    days = [d for d in os.listdir(f"{scratch}/accepted/waf=BC") if d.startswith("day=")]
-    assert len(days) >= 7
+def test_heavy_agents_need_one_scan(spark, sf001):
+    assert plan(R.scraper_user_agents(spark, sf001, day="2026/05/05")).count("FileScan") == 1
+    assert plan(R.scraper_user_agents_all_days(spark, sf001)).count("FileScan") == 1

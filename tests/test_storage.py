@@ -85,3 +85,18 @@ def test_daily_jobs_store_every_result_and_resume(spark, scratch):
     assert stored.count() == len(rows)
     again = R.backfill_daily_reports(spark, data, results_root=results, requests_root=requests)
     assert {(r.result, r.num_rows) for r in again.collect()} == set(got.items())
+
+
+def test_default_folders_outlive_a_session(spark, scratch):
+    from wafscope.session import work_dir
+
+    write_log(spark, [row()], scratch)
+    names = lambda: (work_dir(spark, "stream", scratch, 400), work_dir(spark, "results", scratch, as_of_now=True))
+    before = names()
+    # A new session gets a new checkpoint folder inside the configured one.
+    spark.sparkContext.setCheckpointDir(spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0])
+    assert names() == before
+    assert work_dir(spark, "stream", scratch, 20) != before[0]
+    write_log(spark, [row(), row()], scratch)
+    stream, results = names()
+    assert stream == before[0] and results != before[1]

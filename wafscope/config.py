@@ -52,6 +52,16 @@ FAST_BOT_MIN_RATE = 50
 SCRAPER_MAX_USER_AGENTS = 9
 HEAVY_USER_AGENT_MIN_REQUESTS = 5000
 
+# Rates that the rate-limit simulation compares, in requests per five minutes.
+SIMULATED_RATES = (50, 100, 200, 400, 800)
+# Least share of scraper requests that puts a network on the proposed deny list.
+DENY_MIN_SCRAPED_SHARE = 0.9
+# A day's peak bot rate stands out above this multiple of the median of the
+# 28 days before it, of which so many must have results.
+ALERT_FACTOR = 3.0
+ALERT_MIN_DAYS = 7
+ALERT_BASELINE_DAYS = 28
+
 # Report limits.
 BLOCKED_LIMIT = 1000
 FASTEST_LIMIT = 1000

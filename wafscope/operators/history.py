@@ -157,3 +157,57 @@ def bot_rate_trend_from_files(
         "waf", "day", F.coalesce(F.col("_peak"), F.lit(0)).cast("long").alias("peak")
     )
     return scale_to_max(joined, group_by=("waf",))
+
+
+def bot_rate_alerts(
+    trend: DataFrame, rows: DataFrame, factor: float = C.ALERT_FACTOR, min_days: int = C.ALERT_MIN_DAYS
+) -> DataFrame:
+    """Days whose peak bot rate exceeds ``factor`` times the median of the 28 days before.
+
+    ``trend`` has one row per firewall and stored day, ``rows`` the stored
+    fastest-bot rows.  Days without a result are left out of the median, and a
+    day needs ``min_days`` earlier ones.  The bot is that of the day's fastest
+    row, the first of them on ties.
+    """
+    before = Window.partitionBy("waf").orderBy(F.unix_date(F.to_date("day"))).rangeBetween(-C.ALERT_BASELINE_DAYS, -1)
+    # At most one peak for each of the 28 days.
+    earlier = F.array_sort(F.collect_list("peak").over(before))
+    count = F.size("earlier")
+    middle = [F.get("earlier", F.floor((count - i) / 2).cast("int")) for i in (0, 1)]
+    days = (
+        trend.select("waf", "day", "peak", earlier.alias("earlier"))
+        .where((count >= F.lit(min_days)) & (count > 0))
+        .withColumn("baseline", (middle[0] + middle[1]) / F.lit(2.0))
+        .where(F.col("peak") > F.lit(factor) * F.col("baseline"))
+    )
+    bot = ["bot_name", "bot_category", "user_agent", "time_window"]
+    fastest = rows.groupBy("waf", "day").agg(
+        F.max_by(F.struct(*bot), F.struct("num_requests", -F.col("line_no"))).alias("bot")
+    )
+    return days.join(fastest, ["waf", "day"]).select("waf", "day", "peak", "baseline", "bot.*")
+
+
+def recurring_products(result_files: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """How often, since when and how many report days running each product was scraped.
+
+    Report days are those with a stored scraped-products result, empty ones
+    included.  They are numbered per firewall, so days running have successive
+    numbers whatever calendar days lie between.
+    """
+    number = F.row_number().over(Window.partitionBy("waf").orderBy("day"))
+    days = current_files_named(result_files, C.RESULT_SCRAPED_PRODUCTS, C.SCRAPER_REPORT).select(
+        "file_id", "waf", "day", number.alias("number")
+    )
+    key = ["waf", "product"]
+    found = (
+        product_rows.where(F.col("product").isNotNull()).join(days, "file_id").select(*key, "day", "number").distinct()
+    )
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*key).orderBy("number"))
+    runs = found.withColumn("run", run).groupBy(*key, "run").agg(
+        F.count(F.lit(1)).alias("days"), F.min(F.struct("number", "day")).alias("first"), F.max(F.struct("number", "day")).alias("last")
+    )
+    return runs.groupBy(*key).agg(
+        F.sum("days").alias("days_scraped"), F.min("first.day").alias("first_day"), F.max("last.day").alias("last_day"),
+        (F.max("last.number") - F.min("first.number") + 1).cast("bigint").alias("report_days"),
+        F.max("days").alias("longest_run"),
+    )

@@ -55,3 +55,43 @@ SELECT waf, day, peak,
   CASE WHEN max(peak) OVER (PARTITION BY waf) > 0
        THEN peak / max(peak) OVER (PARTITION BY waf) * 20.0 ELSE 0.0 END AS scaled
 FROM peaks ORDER BY waf, day"""
+
+BOT_RATE_ALERTS_SQL = f"""WITH {_TREND},
+earlier AS (
+  SELECT p.waf, p.day, p.peak, median(q.peak) AS baseline, count(q.peak) AS days
+  FROM peaks p JOIN peaks q ON p.waf = q.waf
+    AND CAST(q.day AS DATE) BETWEEN CAST(p.day AS DATE) - 28 AND CAST(p.day AS DATE) - 1
+  GROUP BY p.waf, p.day, p.peak
+),
+fastest AS (
+  SELECT f.waf, f.day, r.*, row_number() OVER (PARTITION BY f.waf, f.day ORDER BY r.num_requests DESC, r.line_no) AS place
+  FROM bot_files f JOIN bot_rate_rows r ON r.file_id = f.file_id
+)
+SELECT e.waf, e.day, e.peak, e.baseline, f.bot_name, f.bot_category, f.user_agent, f.time_window
+FROM earlier e JOIN fastest f ON e.waf = f.waf AND e.day = f.day AND f.place = 1
+WHERE e.days >= 7 AND e.peak > 3 * e.baseline"""
+
+RECURRING_SCRAPED_PRODUCTS_SQL = f"""WITH {_CURRENT},
+days AS (
+  SELECT waf, day, file_id FROM current_files WHERE report = 'scraper-report' AND name = 'scraped-products'
+),
+found AS (
+  SELECT DISTINCT d.waf, r.product, d.day FROM days d JOIN scraped_product_rows r ON d.file_id = r.file_id
+  WHERE r.product IS NOT NULL
+),
+bounds AS (
+  SELECT waf, product, count(*) AS days_scraped, min(day) AS first_day, max(day) AS last_day FROM found GROUP BY waf, product
+),
+flags AS (
+  SELECT b.waf, b.product, d.day, f.day IS NOT NULL AS present,
+    count(*) FILTER (WHERE f.day IS NULL) OVER (PARTITION BY b.waf, b.product ORDER BY d.day) AS breaks
+  FROM bounds b JOIN days d ON b.waf = d.waf AND d.day BETWEEN b.first_day AND b.last_day
+  LEFT JOIN found f ON f.waf = b.waf AND f.product = b.product AND f.day = d.day
+),
+runs AS (
+  SELECT waf, product, breaks, count(*) AS days, count(*) FILTER (WHERE present) AS hits FROM flags GROUP BY waf, product, breaks
+)
+SELECT b.waf, b.product, b.days_scraped, b.first_day, b.last_day, CAST(sum(r.days) AS BIGINT) AS report_days,
+  max(r.hits) AS longest_run
+FROM bounds b JOIN runs r ON b.waf = r.waf AND b.product = r.product
+GROUP BY b.waf, b.product, b.days_scraped, b.first_day, b.last_day"""

@@ -178,3 +178,48 @@ def bot_rate_peaks(
     return partitions.join(counted, ["waf", "day"], "left").select(
         "waf", "day", F.coalesce(F.col("peak"), F.lit(0)).cast("long").alias("peak")
     )
+
+
+SIMULATED_COUNTS = ("identities", "windows", "excess", "scraped", "rate_blocked")
+
+
+def simulate_rates(
+    tagged: DataFrame, firewalls: DataFrame, rates: Sequence[int], where: Column | str | None = None
+) -> DataFrame:
+    """What each of ``rates`` requests per five minutes would have caught.
+
+    ``tagged`` holds request rows with ``scraped``; ``firewalls`` names every
+    ``waf`` that gets rows, with zeros where nothing was fast.  Client IPs and
+    bot identities are counted in the same pass, and the rates are compared
+    with the finished window counts, so further rates cost no further scan.
+    """
+    rows = tagged.where(unlisted() & F.col("unixtime").isNotNull())
+    if where is not None:
+        rows = rows.where(F.expr(where) if isinstance(where, str) else where)
+    no_text = F.lit(None).cast("string")
+    who = F.array(
+        F.struct(F.lit("ip").alias("identity"), F.col("client_ip").alias("a"), F.col("country").alias("b"), no_text.alias("c")),
+        F.struct(F.lit("user_agent").alias("identity"), *[F.col(c).alias(n) for c, n in zip(USER_AGENT_IDENTITY, "abc")]),
+    )
+    blocked = F.coalesce(blocked_by([C.RATE_LIMIT_RULE]), F.lit(False))
+    windows = (
+        rows.select("waf", "time_window", "scraped", blocked.alias("blocked"), F.explode(who).alias("who"))
+        .groupBy("waf", "who", "time_window")
+        .agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if("scraped").alias("scraped"),
+            F.count_if("blocked").alias("rate_blocked"),
+        )
+        .where(F.col("requests") > F.lit(min(rates)))
+    )
+    rate = F.explode(F.array(*[F.lit(r).cast("bigint") for r in rates])).alias("rate")
+    caught = (
+        windows.select("*", rate).where("requests > rate")
+        .groupBy("waf", F.col("who.identity").alias("identity"), "rate")
+        .agg(
+            F.count_distinct("who").alias("identities"), F.count(F.lit(1)).alias("windows"),
+            F.sum(F.col("requests") - F.col("rate")).alias("excess"), F.sum("scraped").alias("scraped"),
+            F.sum("rate_blocked").alias("rate_blocked"),
+        )
+    )
+    grid = firewalls.select("waf").distinct().select("waf", F.explode(F.array(F.lit("ip"), F.lit("user_agent"))).alias("identity"))
+    return grid.select("*", rate).join(caught, ["waf", "identity", "rate"], "left").na.fill(0, list(SIMULATED_COUNTS))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the rate-limit reports."""
 
 from wafscope.operators.normalize_sql import BC_BUSIEST_DAY_CTE, PARSED_LOG_CTE
+from wafscope.operators.scrapers_sql import ALL_SCRAPERS_CTE
 
 _NL = "NULLS LAST"
 
@@ -105,3 +106,31 @@ counted AS (
 SELECT * FROM counted
 QUALIFY row_number() OVER (PARTITION BY waf, day ORDER BY num_requests DESC,
   bot_name {_NL}, bot_category {_NL}, user_agent {_NL}, terminating_rule {_NL}) <= 1000"""
+
+RATE_LIMIT_SIMULATION_SQL = f"""WITH {ALL_SCRAPERS_CTE},
+marked AS (
+  SELECT p.*, s.c_session IS NOT NULL AS in_scraper_session
+  FROM parsed p LEFT JOIN all_sessions s ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+  WHERE p.unixtime IS NOT NULL AND p.terminating_rule IN ('Default_Action', 'rate-limit')
+),
+identified AS (
+  SELECT waf, time_window, in_scraper_session, action, terminating_rule, 'ip' AS identity,
+         row(client_ip, country, NULL) AS who FROM marked
+  UNION ALL
+  SELECT waf, time_window, in_scraper_session, action, terminating_rule, 'user_agent',
+         row(bot_name, bot_category, user_agent) FROM marked
+),
+windows AS (
+  SELECT waf, identity, who, time_window, count(*) AS n, count(*) FILTER (WHERE in_scraper_session) AS scraped,
+    count(*) FILTER (WHERE terminating_rule = 'rate-limit' AND action = 'BLOCK') AS rate_blocked
+  FROM identified GROUP BY ALL
+),
+grid AS (
+  SELECT waf, identity, rate FROM (SELECT DISTINCT waf FROM firewall_log),
+    (SELECT unnest(['ip', 'user_agent']) AS identity), (SELECT unnest([50, 100, 200, 400, 800]) AS rate)
+)
+SELECT g.waf, g.identity, g.rate, count(DISTINCT w.who) AS identities, count(w.n) AS windows,
+  CAST(coalesce(sum(w.n - g.rate), 0) AS BIGINT) AS excess, CAST(coalesce(sum(w.scraped), 0) AS BIGINT) AS scraped,
+  CAST(coalesce(sum(w.rate_blocked), 0) AS BIGINT) AS rate_blocked
+FROM grid g LEFT JOIN windows w ON w.waf = g.waf AND w.identity = g.identity AND w.n > g.rate
+GROUP BY g.waf, g.identity, g.rate"""

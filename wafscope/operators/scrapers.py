@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafscope import config as C
 from wafscope.functions import count_distinct_keep_null, floor_div, hour_of_day
+from wafscope.functions.networks import client_network
 from wafscope.operators.topk import count_order, top_k
 
 
@@ -137,6 +138,59 @@ def scraped_urls(
     return top_k(counted, count_order(["uri_c"]), limit, partition_by)
 
 
+def _whole_hours() -> Column:
+    """Full hours from ``_first`` to ``_last`` (seconds), as a clock without days shows them."""
+    hours = F.call_function("div", F.col("_last") - F.col("_first"), F.lit(3600))
+    return F.pmod(hours, F.lit(24)).cast("long")
+
+
+def heavy_agent_profile(
+    requests: DataFrame,
+    min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
+    limit: int = C.SCRAPER_USER_AGENTS_LIMIT,
+    partition_by: Sequence[str] = (),
+    max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS,
+) -> DataFrame:
+    """``scraper_user_agents`` from one pass over the requests.
+
+    Requests are first summed by session and user agent.  From these sums
+    follow the scraper sessions, the heavy agents and their totals, so neither
+    set has to be found beforehand and joined.
+    """
+    seconds = floor_div(F.col("unixtime"), 1000)
+    sums = (
+        requests.groupBy(*partition_by, F.when(has_session(), F.col("c_session")).alias("session"), "user_agent")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(scraper_candidates()).alias("candidates"),
+            F.min(seconds).alias("_first"),
+            F.max(seconds).alias("_last"),
+        )
+    )
+    # Without a session there is nothing to count, and the rows stay spread out.
+    alone = F.when(F.col("session").isNull(), F.col("user_agent"))
+    agents = F.count_if(F.col("candidates") > 0).over(Window.partitionBy(*partition_by, "session", alone))
+    in_scraper = F.col("session").isNotNull() & (agents > F.lit(max_user_agents))
+    keys = [*partition_by, "user_agent"]
+    counted = (
+        sums.where(F.col("user_agent").isNotNull() | F.col("session").isNotNull())
+        .withColumn("scraped", F.when(in_scraper, F.col("requests")).otherwise(F.lit(0)))
+        .groupBy(*keys)
+        .agg(
+            F.sum("requests").alias("num_requests"),
+            F.sum("scraped").alias("num_scraped"),
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+        )
+        .where(F.col("user_agent").isNotNull() & (F.col("num_scraped") > F.lit(min_requests)))
+        .select(
+            *keys, "num_requests", "num_scraped", (F.col("num_requests") - F.col("num_scraped")).alias("diff"),
+            _whole_hours().alias("window_in_hours"),
+        )
+    )
+    return top_k(counted, count_order(["user_agent"]), limit, partition_by)
+
+
 def scraper_user_agents(
     requests: DataFrame,
     sessions: DataFrame,
@@ -166,11 +220,7 @@ def scraper_user_agents(
             "num_requests",
             "num_scraped",
             (F.col("num_requests") - F.col("num_scraped")).alias("diff"),
-            F.pmod(
-                F.call_function("div", F.col("_last") - F.col("_first"), F.lit(3600)), F.lit(24)
-            )
-            .cast("long")
-            .alias("window_in_hours"),
+            _whole_hours().alias("window_in_hours"),
         )
     )
     return top_k(counted, count_order(["user_agent"]), limit, partition_by)
@@ -335,3 +385,30 @@ def scraper_ip_footprint(tagged_all_days: DataFrame) -> DataFrame:
         )
         .where(F.col("scraper_requests") > 0)
     )
+
+
+def deny_list_proposal(tagged: DataFrame, rules: DataFrame, min_share: float = C.DENY_MIN_SCRAPED_SHARE) -> DataFrame:
+    """Client networks with at least ``min_share`` of their requests in scraper sessions.
+
+    ``allow_listed`` counts the requests that an allow rule let through: traffic
+    a ban would hit.  Requests are summed by address and rule first, so a busy
+    network is small before its addresses meet.
+    """
+    allowed = rules.where("list_kind = 'allow'").select("waf", F.col("rule_id").alias("terminating_rule")).distinct()
+    counted = (
+        tagged.where(F.col("client_ip").isNotNull())
+        .groupBy("waf", "client_ip", "terminating_rule")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if("scraped").alias("scraped"))
+        .join(allowed.withColumn("allowed", F.lit(True)), ["waf", "terminating_rule"], "left")
+    )
+    return (
+        counted.withColumn("network", client_network(F.col("client_ip")))
+        .where(F.col("network").isNotNull())
+        .groupBy("waf", "network")
+        .agg(
+            F.sum("requests").alias("num_requests"), F.sum("scraped").alias("num_scraped"),
+            F.count_distinct("client_ip").alias("client_ips"),
+            F.sum(F.when(F.col("allowed"), F.col("requests")).otherwise(0)).alias("allow_listed"),
+        )
+        .where((F.col("num_scraped") > 0) & (F.col("num_scraped") / F.col("num_requests") >= F.lit(min_share)))
+    )

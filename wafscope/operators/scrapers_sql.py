@@ -31,7 +31,7 @@ tagged AS (
   FROM day_rows
 )"""
 
-_ALL_SCRAPERS = f"""{PARSED_LOG_CTE},
+ALL_SCRAPERS_CTE = f"""{PARSED_LOG_CTE},
 all_sessions AS (
   SELECT waf, day, c_session, {_distinct_keep_null('user_agent')} AS user_agents
   FROM parsed WHERE {_CANDIDATE}
@@ -107,10 +107,10 @@ SELECT product, count(*) AS num_requests,
   (count(*) FILTER (WHERE scraped)) / count(*) AS share
 FROM tagged WHERE uri = '/artikeldetails' GROUP BY product"""
 
-SCRAPER_SESSIONS_ALL_DAYS_SQL = f"""WITH {_ALL_SCRAPERS}
+SCRAPER_SESSIONS_ALL_DAYS_SQL = f"""WITH {ALL_SCRAPERS_CTE}
 SELECT waf, day, c_session, user_agents FROM all_sessions"""
 
-SCRAPER_IP_FOOTPRINT_SQL = f"""WITH {_ALL_SCRAPERS},
+SCRAPER_IP_FOOTPRINT_SQL = f"""WITH {ALL_SCRAPERS_CTE},
 tagged AS (
   SELECT p.*, s.c_session IS NOT NULL AS scraped
   FROM parsed p LEFT JOIN all_sessions s
@@ -140,7 +140,7 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 100"""
 
-MULTI_DAY_SESSIONS_SQL = f"""WITH {_ALL_SCRAPERS},
+MULTI_DAY_SESSIONS_SQL = f"""WITH {ALL_SCRAPERS_CTE},
 per_day AS (
   SELECT waf, c_session, day, count(*) AS n FROM parsed
   WHERE c_session IS NOT NULL AND c_session <> ''
@@ -167,7 +167,7 @@ SELECT waf, day, c_session, max(n) AS peak,
 FROM marked GROUP BY waf, day, c_session"""
 
 # Campaigns by recursive reachability over the session-IP graph.
-_CAMPAIGNS_CTE = f"""{_ALL_SCRAPERS},
+_CAMPAIGNS_CTE = f"""{ALL_SCRAPERS_CTE},
 nodes AS (SELECT DISTINCT c_session FROM all_sessions),
 edges AS (
   SELECT DISTINCT p.c_session, p.client_ip FROM parsed p
@@ -198,7 +198,7 @@ SELECT c.campaign, any_value(c.campaign_sessions) AS sessions,
 FROM parsed p JOIN campaigns c ON p.c_session = c.c_session
 GROUP BY c.campaign"""
 
-SCRAPED_URLS_ALL_DAYS_SQL = f"""WITH {_ALL_SCRAPERS},
+SCRAPED_URLS_ALL_DAYS_SQL = f"""WITH {ALL_SCRAPERS_CTE},
 scraped AS (
   SELECT p.* FROM parsed p JOIN all_sessions s
     ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
@@ -217,7 +217,7 @@ SELECT * FROM counted
 QUALIFY row_number() OVER (PARTITION BY waf, day
                            ORDER BY num_requests DESC, uri_c NULLS LAST) <= 100"""
 
-_ALL_HEAVY = f"""{_ALL_SCRAPERS},
+_ALL_HEAVY = f"""{ALL_SCRAPERS_CTE},
 scraped AS (
   SELECT p.* FROM parsed p JOIN all_sessions s
     ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
@@ -254,3 +254,38 @@ products AS (
 )
 SELECT * FROM products
 QUALIFY row_number() OVER (PARTITION BY waf, day ORDER BY product NULLS LAST) <= 200000"""
+
+_HEX = "[0-9a-f]{1,4}(:[0-9a-f]{1,4})*"
+
+DENY_LIST_PROPOSAL_SQL = f"""WITH {ALL_SCRAPERS_CTE},
+addresses AS (
+  SELECT DISTINCT client_ip, lower(client_ip) AS address,
+    regexp_replace(lower(client_ip), '[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$', '0:0') AS v6
+  FROM parsed WHERE client_ip IS NOT NULL
+),
+grouped AS (
+  SELECT *, list_filter(string_split(string_split(v6, '::')[1], ':'), lambda g: g <> '') AS head,
+    list_filter(string_split(coalesce(string_split(v6, '::')[2], ''), ':'), lambda g: g <> '') AS tail
+  FROM addresses
+),
+networks AS (
+  SELECT client_ip, CASE
+    WHEN regexp_full_match(address, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])([.]|$)){{4}}') AND address NOT LIKE '%.'
+      THEN regexp_extract(address, '^(.*)[.][0-9]+$', 1) || '.0/24'
+    WHEN regexp_full_match(v6, '({_HEX})?(::({_HEX})?)?')
+         AND (CASE WHEN contains(v6, '::') THEN len(head) + len(tail) <= 7 ELSE len(head) = 8 END)
+      THEN array_to_string(list_transform(
+        (head || list_transform(range(8 - len(head) - len(tail)), lambda i: '0') || tail)[1:4],
+        lambda g: regexp_replace(g, '^0+(.)', '\\1')), ':') || '::/64'
+    END AS network
+  FROM grouped
+)
+SELECT p.waf, n.network, count(*) AS num_requests, count(s.c_session) AS num_scraped,
+  count(DISTINCT p.client_ip) AS client_ips,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM waf_rules r WHERE r.waf = p.waf AND r.rule_id = p.terminating_rule
+                                 AND r.list_kind = 'allow')) AS allow_listed
+FROM parsed p JOIN networks n ON p.client_ip = n.client_ip
+LEFT JOIN all_sessions s ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+WHERE n.network IS NOT NULL
+GROUP BY p.waf, n.network
+HAVING count(s.c_session) > 0 AND count(s.c_session) / count(*) >= 0.9"""

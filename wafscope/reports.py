@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope import config as C
@@ -264,9 +264,7 @@ def scraper_user_agents(
     min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
 ) -> DataFrame:
     """Heavy scraper user agents over all their traffic of the day."""
-    requests, sessions = _scraper_day(spark, data_dir, waf, day)
-    heavy = SC.heavy_user_agents(SC.scraper_requests(requests, sessions), min_requests)
-    return SC.scraper_user_agents(requests, sessions, heavy, limit)
+    return SC.heavy_agent_profile(_day(spark, data_dir, waf, day), min_requests, limit)
 
 
 def scraped_products(
@@ -441,12 +439,51 @@ def bot_rate_trend_all_wafs(spark: SparkSession, data_dir: str) -> DataFrame:
     return HI.bot_rate_trend(files, rows).select("waf", "day", "peak", "scaled").orderBy("waf", "day")
 
 
+def bot_rate_alerts(
+    spark: SparkSession, data_dir: str, factor: float = C.ALERT_FACTOR, min_days: int = C.ALERT_MIN_DAYS
+) -> DataFrame:
+    """Days on which a firewall's peak bot rate stood out, with the bot behind it."""
+    files, rows = _history_tables(spark, data_dir)
+    return HI.bot_rate_alerts(HI.bot_rate_trend(files, rows), HI.report_history_rows(files, rows), factor, min_days)
+
+
+def recurring_scraped_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that scrapers came back for, from the stored daily results."""
+    files, _ = _history_tables(spark, data_dir)
+    return HI.recurring_products(files, TB.read_table(spark, data_dir, TB.SCRAPED_PRODUCT_ROWS))
+
+
+# Planning rules ---------------------------------------------------------------
+
+
+def _all_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = _all(spark, data_dir)
+    return SC.tag_scraped(requests, SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS), ALL_PARTITIONS)
+
+
+def rate_limit_simulation(
+    spark: SparkSession, data_dir: str, rates: Sequence[int] = C.SIMULATED_RATES, where: Column | str | None = None
+) -> DataFrame:
+    """What other rate limits would have caught, to choose the limit.
+
+    ``where`` restricts the requests counted, as in the fastest-client reports.
+    """
+    return RL.simulate_rates(_all_tagged(spark, data_dir), _raw(spark, data_dir), rates, where)
+
+
+def deny_list_proposal(
+    spark: SparkSession, data_dir: str, min_share: float = C.DENY_MIN_SCRAPED_SHARE
+) -> DataFrame:
+    """Client networks that do almost nothing but scrape, with the other traffic a ban would hit."""
+    return SC.deny_list_proposal(_all_tagged(spark, data_dir), TB.read_table(spark, data_dir, TB.WAF_RULES), min_share)
+
+
 # Stored outputs --------------------------------------------------------------
 
 
 def _roots(spark: SparkSession, data_dir: str, results_root, requests_root):
-    results = results_root or SE.work_dir(spark, "results", data_dir)
-    requests = requests_root or SE.work_dir(spark, "requests", data_dir)
+    results = results_root or SE.work_dir(spark, "results", data_dir, as_of_now=True)
+    requests = requests_root or SE.work_dir(spark, "requests", data_dir, as_of_now=True)
     return results, requests
 
 
@@ -592,20 +629,26 @@ def _delivery_dates(raw: DataFrame) -> list[tuple[int, int]]:
 
 
 # Streams -------------------------------------------------------------------
+#
+# Output and progress lie under ``root``; by default in a folder that later
+# sessions find again, so a stopped stream resumes.
 
 
-def _stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    root = SE.work_dir(spark, job, data_dir)
-    return f"{root}/out", f"{root}/checkpoint"
+def _stream_paths(
+    spark: SparkSession, job: str, data_dir: str, root: str | None, *settings: object
+) -> tuple[str, str]:
+    """Output and progress of a stream; a stream with other settings has its own."""
+    folder = root or SE.work_dir(spark, job, data_dir, *settings)
+    return f"{folder}/out", f"{folder}/checkpoint"
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return SO.log_stream(spark, data_dir, file_glob=f"{TB.FIREWALL_LOG}.parquet")
 
 
-def _windows_to_end(spark, job, data_dir, stream, min_rate, columns) -> DataFrame:
+def _windows_to_end(spark, job, data_dir, stream, min_rate, columns, root) -> DataFrame:
     """Run a windowed-count stream over all input; emitted plus still-open windows."""
-    out, checkpoint = _stream_paths(spark, f"{job}_above_{min_rate}", data_dir)
+    out, checkpoint = _stream_paths(spark, job, data_dir, root, min_rate)
     SO.append_to_files(stream, out, checkpoint)
     emitted = spark.read.parquet(out).select(*columns)
     still_open = (
@@ -617,35 +660,35 @@ def _windows_to_end(spark, job, data_dir, stream, min_rate, columns) -> DataFram
 
 
 def stream_fastest_ips(
-    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE
+    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE, root: str | None = None
 ) -> DataFrame:
     """Streaming five-minute counts per client IP above the rate, after all input."""
     stream = SR.fastest_ips_stream(_log_stream(spark, data_dir), min_rate)
     cols = ["waf", "client_ip", "country", "time_window", "num_requests"]
-    return _windows_to_end(spark, "stream_fastest_ips", data_dir, stream, min_rate, cols)
+    return _windows_to_end(spark, "stream_fastest_ips", data_dir, stream, min_rate, cols, root)
 
 
 def stream_fastest_bot_user_agents(
-    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_BOT_MIN_RATE
+    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_BOT_MIN_RATE, root: str | None = None
 ) -> DataFrame:
     """Streaming five-minute counts per bot identity above the rate, after all input."""
     stream = SR.fastest_bots_stream(_log_stream(spark, data_dir), min_rate)
     cols = ["waf", "bot_name", "bot_category", "user_agent", "time_window", "num_requests"]
-    return _windows_to_end(spark, "stream_fastest_bots", data_dir, stream, min_rate, cols)
+    return _windows_to_end(spark, "stream_fastest_bots", data_dir, stream, min_rate, cols, root)
 
 
 def stream_sliding_ip_rate(
-    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE
+    spark: SparkSession, data_dir: str, min_rate: int = C.FAST_IP_MIN_RATE, root: str | None = None
 ) -> DataFrame:
     """Streaming sliding five-minute rate per client IP, after all input."""
     stream = SR.sliding_ip_rate_stream(_log_stream(spark, data_dir), min_rate)
     cols = ["waf", "client_ip", "window_start", "num_requests"]
-    return _windows_to_end(spark, "stream_sliding_ip_rate", data_dir, stream, min_rate, cols)
+    return _windows_to_end(spark, "stream_sliding_ip_rate", data_dir, stream, min_rate, cols, root)
 
 
-def stream_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_hits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running rule-hit counts, updated per micro-batch; the latest counts."""
-    out, checkpoint = _stream_paths(spark, "stream_rule_hits", data_dir)
+    out, checkpoint = _stream_paths(spark, "stream_rule_hits", data_dir, root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch idempotent.
@@ -666,10 +709,10 @@ def latest_rule_hits(spark: SparkSession, updates_root: str) -> DataFrame:
 
 
 def stream_scraper_sessions(
-    spark: SparkSession, data_dir: str, max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS
+    spark: SparkSession, data_dir: str, max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS, root: str | None = None
 ) -> DataFrame:
     """Streaming scraper sessions per firewall and day, after all input."""
-    out, checkpoint = _stream_paths(spark, "stream_scraper_sessions", data_dir)
+    out, checkpoint = _stream_paths(spark, "stream_scraper_sessions", data_dir, root, max_user_agents)
     stream = SS.scraper_sessions_stream(_log_stream(spark, data_dir), max_user_agents)
     SO.append_to_files(stream, out, checkpoint)
     cols = ["waf", "day", "c_session", "user_agents"]
@@ -690,9 +733,9 @@ def _counting_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     raise ValueError(f"no counting state under {checkpoint}")
 
 
-def stream_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming request table without re-deliveries, partitioned by waf and day."""
-    out, checkpoint = _stream_paths(spark, "stream_request_table", data_dir)
+    out, checkpoint = _stream_paths(spark, "stream_request_table", data_dir, root)
     stream = SQ.request_table_stream(_log_stream(spark, data_dir))
     SO.append_to_files(stream, out, checkpoint, partition_by=("waf", "day"))
     return spark.read.parquet(out).select(*SQ.STREAM_COLUMNS)
@@ -770,14 +813,6 @@ def scraper_campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.campaign_timeline(requests, CA.scraper_campaigns(requests, sessions))
 
 
-def _scraper_all_days(spark: SparkSession, data_dir: str, min_requests: int):
-    requests = _all(spark, data_dir)
-    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
-    scraped = SC.scraper_requests(requests, sessions, ALL_PARTITIONS)
-    heavy = SC.heavy_user_agents(scraped, min_requests, ALL_PARTITIONS)
-    return requests, sessions, scraped, heavy
-
-
 def scraper_user_agents_all_days(
     spark: SparkSession,
     data_dir: str,
@@ -785,8 +820,7 @@ def scraper_user_agents_all_days(
     min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
 ) -> DataFrame:
     """The heavy scraper user-agent report of every firewall and day partition."""
-    requests, sessions, _, heavy = _scraper_all_days(spark, data_dir, min_requests)
-    return SC.scraper_user_agents(requests, sessions, heavy, limit, ALL_PARTITIONS)
+    return SC.heavy_agent_profile(_all(spark, data_dir), min_requests, limit, ALL_PARTITIONS)
 
 
 def scraped_products_all_days(
@@ -796,5 +830,7 @@ def scraped_products_all_days(
     min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
 ) -> DataFrame:
     """The scraped-product report of every firewall and day partition."""
-    _, _, scraped, heavy = _scraper_all_days(spark, data_dir, min_requests)
+    requests = _all(spark, data_dir)
+    scraped = SC.scraper_requests(requests, SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS), ALL_PARTITIONS)
+    heavy = SC.heavy_user_agents(scraped, min_requests, ALL_PARTITIONS)
     return SC.scraped_products(scraped, heavy, limit, partition_by=ALL_PARTITIONS)

@@ -128,6 +128,14 @@ RESULT_FILES = T.StructType(
     ]
 )
 
+SCRAPED_PRODUCT_ROWS = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("product", T.StringType()),
+    ]
+)
+
 BOT_RATE_ROWS = T.StructType(
     [
         T.StructField("file_id", T.LongType()),

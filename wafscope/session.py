@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # SQL settings the reports rely on.  Times are computed with integer
@@ -61,13 +63,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def work_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A job's output folder under the shared checkpoint folder.
+def work_dir(spark: SparkSession, job: str, data_dir: str, *settings: object, as_of_now: bool = False) -> str:
+    """The default folder for what a job stores: the same one in every session.
 
-    ``key`` (normally the input folder) keeps outputs of different inputs
-    apart, so rerunning a job over the same input finds its earlier outputs.
+    It lies beside the sessions' own folders in the shared checkpoint folder,
+    and is named by the job, its input folder and its ``settings``.  With
+    ``as_of_now`` the names, sizes and times of the input tables count too, so
+    results of tables that have changed since are not found again.
     """
-    import hashlib
-
-    tag = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/wafscope/{job}/{tag}"
+    named = [data_dir.rstrip("/"), *map(str, settings)]
+    if as_of_now:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        named += sorted(
+            f"{f.getPath().getName()} {fs.getContentSummary(f.getPath()).getLength()} {f.getModificationTime()}"
+            for f in fs.listStatus(path)
+        )
+    tag = hashlib.sha1("\n".join(named).encode()).hexdigest()[:12]
+    # Spark gives each session a new folder inside the one that was configured.
+    shared = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{shared}/wafscope/{job}/{tag}"

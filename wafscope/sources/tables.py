@@ -20,12 +20,14 @@ FIREWALL_LOG = "firewall_log"
 WAF_RULES = "waf_rules"
 RESULT_FILES = "result_files"
 BOT_RATE_ROWS = "bot_rate_rows"
+SCRAPED_PRODUCT_ROWS = "scraped_product_rows"
 
 _SCHEMAS = {
     FIREWALL_LOG: S.RAW_LOG,
     WAF_RULES: S.WAF_RULES,
     RESULT_FILES: S.RESULT_FILES,
     BOT_RATE_ROWS: S.BOT_RATE_ROWS,
+    SCRAPED_PRODUCT_ROWS: S.SCRAPED_PRODUCT_ROWS,
 }
 
 
