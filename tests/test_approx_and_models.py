@@ -86,7 +86,7 @@ def test_approx_scraper_sessions_bounds(spark, sf001):
             assert (w, d, s) not in got
 
 
-def test_user_agent_classifier_accuracy_and_saved_model(spark, sf001, scratch):
+def test_user_agent_classifier_accuracy_and_saved_model(spark, sf001, scratch, monkeypatch):
     from wafscope.ml import user_agents as UA
 
     path = f"{scratch}/model"
@@ -102,6 +102,9 @@ def test_user_agent_classifier_accuracy_and_saved_model(spark, sf001, scratch):
         .first()[0]
     )
     assert acc >= 0.95
+    # Scoring again must not fit again.
+    monkeypatch.setattr(UA, "train", None)
+    assert R.user_agent_bot_classifier(spark, sf001, model_path=path).count() == scores.count()
     reloaded = UA.score(UA.load(path), scores.select("user_agent"))
     assert sorted(r.predicted for r in reloaded.collect()) == sorted(
         r.predicted for r in scores.collect()

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.rawlog import T0, frame, row
+from wafscope import reports as R
+from wafscope.config import Scope
 from wafscope.operators import normalize as N
-from wafscope.sources.tables import read_logs
+from wafscope.sources.tables import read_firewall_sources, read_logs, scoped
 
 
 def test_json_lines_and_parquet_agree(spark, scratch):
@@ -33,9 +35,6 @@ def test_catalog_table_source(spark, scratch):
 
 
 def test_per_firewall_sources_are_stamped_and_pruned(spark, scratch):
-    from wafscope.config import Scope
-    from wafscope.sources.tables import read_firewall_sources, scoped
-
     frame(spark, [row(waf="", ip="1.1.1.1"), row(waf="", ip="2.2.2.2")]).write.parquet(f"{scratch}/bc")
     frame(spark, [row(waf="", ip="3.3.3.3")]).write.parquet(f"{scratch}/ecp")
     logs = read_firewall_sources(spark, {"BC": f"{scratch}/bc", "ECP": f"{scratch}/ecp"})
@@ -64,3 +63,19 @@ def test_json_logs_in_the_firewalls_own_spelling(spark, scratch):
     spark.createDataFrame([('{"other": 1}',)], "value string").write.text(f"{scratch}/other")
     with pytest.raises(ValueError):
         read_logs(spark, f"{scratch}/other", "json")
+
+
+def test_reports_take_one_source_per_firewall(spark, scratch):
+    for waf, address in (("BC", "1.1.1.1"), ("ECP", "2.2.2.2")):
+        blocked = row(ip=address, action="BLOCK", rule="rate-limit", waf="unknown")
+        frame(spark, [blocked]).write.parquet(f"{scratch}/{waf}")
+    log = read_firewall_sources(spark, {waf: f"{scratch}/{waf}" for waf in ("BC", "ECP")})
+    found = R.blocked_ips(spark, log, waf="ECP").collect()
+    assert [r["client_ip"] for r in found] == ["2.2.2.2"]
+
+
+def test_fastest_bots_take_a_predicate(spark, scratch):
+    bots = [row(user_agent="curl/8", uri=uri, labels=["signal:non_browser_user_agent"]) for uri in "/a /a /a /b".split()]
+    log = frame(spark, bots)
+    found = R.fastest_bot_user_agents(spark, log, min_rate=1, where="uri = '/a'").collect()
+    assert [r["num_requests"] for r in found] == [3]

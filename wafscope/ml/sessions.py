@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from wafscope import config as C
 from wafscope.functions import count_distinct_keep_null
 from wafscope.operators.scrapers import has_session
+from wafscope.session import checkpoint_dir
 
-ROWS_PER_PARTITION = 500_000
 
 FEATURES = (
     "log_requests",
@@ -97,6 +97,9 @@ def score_sessions(requests: DataFrame, flagged: DataFrame) -> DataFrame:
         .withColumn("label", F.coalesce(F.col("_flag"), F.lit(0.0)))
         .drop("_flag")
     )
+    # Read by the class counts, every optimiser iteration and the scoring.
+    checkpoint_dir(requests.sparkSession)
+    data = data.checkpoint()
     positives = data.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("n")).first()
     pos, total = float(positives["p"] or 0.0), float(positives["n"] or 0.0)
     rule_flag = F.col("label") == F.lit(1.0)
@@ -107,10 +110,7 @@ def score_sessions(requests: DataFrame, flagged: DataFrame) -> DataFrame:
         )
     # Balance the classes: each class carries half of the total weight.
     weight = F.when(rule_flag, F.lit(total / (2 * pos))).otherwise(F.lit(total / (2 * (total - pos))))
-    # Every optimiser iteration is a Spark job over the features; pack them
-    # into partitions of about ROWS_PER_PARTITION sessions and cache them.
-    parts = max(1, -(-int(total) // ROWS_PER_PARTITION))
-    data = data.withColumn("weight", weight).coalesce(parts).persist()
+    data = data.withColumn("weight", weight)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),

@@ -16,12 +16,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafscope.sources.storage import hadoop_path
+
 # Hashed token space per token kind; agent texts are short, so collisions are rare.
 NUM_FEATURES = 1 << 14
-ROWS_PER_PARTITION = 200_000
 
 
 def labelled_agents(requests: DataFrame, days: Sequence[str]) -> DataFrame:
@@ -58,24 +59,30 @@ def agent_pipeline() -> Pipeline:
 def train(requests: DataFrame, days: Sequence[str]) -> PipelineModel:
     """Fit on the agent vocabulary of ``days``.
 
-    The aggregate is cached and cut into partitions of about
-    ``ROWS_PER_PARTITION`` agents: every optimiser iteration is one Spark job
-    over it, so a small vocabulary must not be spread over many tiny tasks.
+    The vocabulary is cached, since every optimiser iteration reads it.
     """
     agents = labelled_agents(requests, days).persist()
     try:
-        parts = max(1, -(-agents.count() // ROWS_PER_PARTITION))
-        packed = agents.coalesce(parts).persist()
-        try:
-            return agent_pipeline().fit(packed)
-        finally:
-            packed.unpersist()
+        return agent_pipeline().fit(agents)
     finally:
         agents.unpersist()
 
 
+def _saved_mark(spark: SparkSession, path: str):
+    return hadoop_path(spark, f"{path}/_SAVED")
+
+
 def save(model: PipelineModel, path: str) -> None:
+    """Save the model; the mark written last tells a finished one from a partial one."""
+    spark = SparkSession.active()
     model.write().overwrite().save(path)
+    fs, mark = _saved_mark(spark, path)
+    fs.create(mark, True).close()
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    fs, mark = _saved_mark(spark, path)
+    return fs.exists(mark)
 
 
 def load(path: str) -> PipelineModel:

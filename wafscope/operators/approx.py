@@ -73,15 +73,17 @@ def approx_heavy_ips(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
 def approx_scraper_sessions(
     requests: DataFrame,
     max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS,
-    rsd: float = DISTINCT_RSD,
+    lg_buckets: int = 12,
 ) -> DataFrame:
     """Scraper sessions per firewall and day from HyperLogLog agent counts.
 
-    A missing user agent is one more value: the sketch counts non-NULL agents
-    and a flag adds one when any candidate row had none.
+    The sketch starts small and grows to ``2 ** lg_buckets`` buckets only where
+    a session needs them; most hold one or two agents.  A missing user agent
+    is one more value: a flag adds one when any candidate row had none.
     """
     ua = F.col("user_agent")
-    est = F.approx_count_distinct(ua, rsd) + F.max(F.when(ua.isNull(), 1).otherwise(0))
+    agents = F.hll_sketch_estimate(F.hll_sketch_agg(ua, lg_buckets))
+    est = F.coalesce(agents, F.lit(0)) + F.max(F.when(ua.isNull(), 1).otherwise(0))
     return (
         requests.where(scraper_candidates())
         .groupBy("waf", "day", "c_session")

@@ -126,10 +126,11 @@ def fastest_bot_user_agents(
     limit: int = C.FASTEST_LIMIT,
     ignore: Sequence[str] = C.IGNORED_BOT_USER_AGENTS,
     partition_by: Sequence[str] = (),
+    where: Column | str | None = None,
 ) -> DataFrame:
     """Fastest self-declared non-browser agents per five minutes, unlisted traffic."""
     rows = requests.where(unlisted_bots(ignore=ignore))
-    return fastest_identities(rows, USER_AGENT_IDENTITY, min_rate, None, limit, partition_by)
+    return fastest_identities(rows, USER_AGENT_IDENTITY, min_rate, where, limit, partition_by)
 
 
 def rate_limit_coverage(requests: DataFrame, min_rate: int = C.FAST_IP_MIN_RATE) -> DataFrame:

@@ -5,6 +5,10 @@ Each function takes a ``SparkSession`` and the folder holding the tables
 ``bot_rate_rows``), and returns a lazy DataFrame.  Single-day reports take a
 firewall ``waf`` and a day partition ``day`` (``yyyy/MM/dd``); when ``day`` is
 omitted, the firewall's busiest day partition is used.
+
+Reports on the log alone also take the raw log itself in place of the folder,
+for example as ``sources.tables.read_firewall_sources`` reads it from one path
+or catalog table per firewall.
 """
 
 from __future__ import annotations
@@ -42,8 +46,8 @@ from wafscope.streaming import source as SO
 ALL_PARTITIONS = ("waf", "day")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return firewall_log(spark, data_dir)
+def _raw(spark: SparkSession, data_dir: str | DataFrame) -> DataFrame:
+    return data_dir if isinstance(data_dir, DataFrame) else firewall_log(spark, data_dir)
 
 
 def resolve_scope(raw: DataFrame, waf: str, day: str | None) -> Scope:
@@ -141,9 +145,10 @@ def fastest_bot_user_agents(
     min_rate: int = C.FAST_BOT_MIN_RATE,
     limit: int = C.FASTEST_LIMIT,
     ignore: Sequence[str] = C.IGNORED_BOT_USER_AGENTS,
+    where: Column | str | None = None,
 ) -> DataFrame:
     """Fastest self-declared non-browser agents per five minutes."""
-    return RL.fastest_bot_user_agents(_day(spark, data_dir, waf, day), min_rate, limit, ignore)
+    return RL.fastest_bot_user_agents(_day(spark, data_dir, waf, day), min_rate, limit, ignore, where=where)
 
 
 def blocked_ips_all_days(
@@ -172,9 +177,10 @@ def fastest_bot_user_agents_all_days(
     min_rate: int = C.FAST_BOT_MIN_RATE,
     limit: int = C.FASTEST_LIMIT,
     ignore: Sequence[str] = C.IGNORED_BOT_USER_AGENTS,
+    where: Column | str | None = None,
 ) -> DataFrame:
     """The fastest-bot report of every firewall and day partition."""
-    return RL.fastest_bot_user_agents(_all(spark, data_dir), min_rate, limit, ignore, ALL_PARTITIONS)
+    return RL.fastest_bot_user_agents(_all(spark, data_dir), min_rate, limit, ignore, ALL_PARTITIONS, where=where)
 
 
 def bot_rate_trend_from_logs(
@@ -751,15 +757,18 @@ def user_agent_bot_classifier(
     data_dir: str,
     train_days: Sequence[str] = TRAINING_DAYS,
     model_path: str | None = None,
+    retrain: bool = False,
 ) -> DataFrame:
     """Non-browser probability of every agent seen after the training days.
 
-    The model is fitted on ``train_days`` and saved to ``model_path`` (by
-    default under the shared checkpoint folder); scoring loads it back.
+    The model is fitted on ``train_days`` once and saved to ``model_path`` (by
+    default in the shared folder); later calls only load it.  ``retrain`` fits
+    it anew.
     """
     requests = _all(spark, data_dir)
-    path = model_path or SE.work_dir(spark, "models", data_dir) + "/user_agent_bot"
-    UA.save(UA.train(requests, train_days), path)
+    path = model_path or SE.work_dir(spark, "user_agent_model", data_dir, *train_days)
+    if retrain or not UA.is_saved(spark, path):
+        UA.save(UA.train(requests, train_days), path)
     model = UA.load(path)
     # Evaluation rows: later partitions, with the same exclusions as training
     # (no NULL user agent, no NULL label).
