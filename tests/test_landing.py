@@ -1,7 +1,7 @@
 """Landing and merging add to what is stored, whatever the order of deliveries."""
 
 from tests.rawlog import T0, frame, row
-from wafscope.plans.ingest import QUARANTINED_LOG, ingest, merge_batch, request_table
+from wafscope.plans.ingest import BROKEN_RECORD, QUARANTINED_LOG, import_json_logs, ingest, merge_batch, request_table
 from wafscope.schema import RAW_LOG
 from wafscope.sources.versions import current_parts, read_current, read_parts
 
@@ -59,3 +59,21 @@ def test_large_days_are_written_to_several_files(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(read_current(spark, f"{scratch}/accepted", RAW_LOG).inputFiles()) > 1
+
+
+def test_json_import_sets_broken_lines_aside(spark, scratch):
+    # Made-up records: fields in another order, an unknown field, and one line that was cut off.
+    whole = (
+        '{"httpRequest": {"requestId": "r1", "uri": "/\\u00fc\\n\\"", "clientIp": "10.0.0.1", "new": 1}, "more": [1], '
+        '"terminatingRuleId": "rate-limit", "timestamp": 1704103200000}'
+    )
+    cut = whole[:60]
+    lines = spark.createDataFrame([("2024/01/01", whole), ("2024/01/01", cut)], "day string, value string")
+    lines.write.partitionBy("day").text(f"{scratch}/bc")
+    for _ in range(2):
+        found = import_json_logs(spark, {"BC": f"{scratch}/bc"}, f"{scratch}/broken").collect()
+        assert [(r["requestid"], r["waf"], r["day"], r["uri"], r["terminating_rule"]) for r in found] == [
+            ("r1", "BC", "2024/01/01", '/ü\n"', "rate-limit")
+        ]
+    aside = read_current(spark, f"{scratch}/broken", BROKEN_RECORD).collect()
+    assert [(r["text"], r["source"]) for r in aside] == [(cut, f"{scratch}/bc")]

@@ -7,15 +7,19 @@ tables can be read meanwhile (see ``sources.versions``).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from wafscope.operators import normalize as N
 from wafscope.operators.quality import has_request_id
 from wafscope.schema import RAW_LOG, REQUEST_COLUMNS, REQUEST_TABLE
 from wafscope.session import checkpoint_dir
 from wafscope.sources import versions as V
+from wafscope.sources.tables import read_json_records, read_logs
 
 QUARANTINED_LOG = StructType([*RAW_LOG, StructField("reason", StringType())])
 
@@ -85,7 +89,7 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
     added = V.write_version(fresh, accepted_root)
     if added:
         V.commit(spark, accepted_root, [*landed, *added])
-    set_aside(marked.where(F.col("reason").isNotNull()), quarantine_root)
+    set_aside(marked.where(F.col("reason").isNotNull()), quarantine_root, QUARANTINED_LOG)
     duplicates = repeated.where("status = 'duplicate'").groupBy("waf", "day").agg(F.count(F.lit(1)).alias("_repeats"))
     repeats = F.coalesce("_repeats", F.lit(0))
     return (
@@ -99,19 +103,47 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
     )
 
 
-def set_aside(unusable: DataFrame, root: str) -> None:
+def set_aside(unusable: DataFrame, root: str, schema: StructType) -> None:
     """Add unusable records to the quarantine, but for those that it holds already."""
     spark = unusable.sparkSession
     held = V.current_parts(spark, root)
-    digest = F.sha2(F.to_json(F.struct(*RAW_LOG.names)), 256)
-    known = V.read_parts(spark, root, QUARANTINED_LOG, held).select(digest.alias("_digest"))
+    digest = F.sha2(F.to_json(F.struct(*schema.names)), 256)
+    known = V.read_parts(spark, root, schema, held).select(digest.alias("_digest"))
     added = V.write_version(
-        unusable.withColumn("_digest", digest).join(known, "_digest", "left_anti").drop("_digest"), root
+        unusable.select(*schema.names).withColumn("_digest", digest).join(known, "_digest", "left_anti").drop("_digest"), root
     )
     if added:
         V.commit(spark, root, [*held, *added])
 
 
+# A line that is no whole record, and its event time if that could be read.
+BROKEN_RECORD = StructType(
+    [*(StructField(name, StringType()) for name in ("waf", "day", "source", "text")), StructField("timestamp", LongType())]
+)
+
+
+def import_json_logs(spark: SparkSession, sources: Mapping[str, str], broken_root: str) -> DataFrame:
+    """Request rows of logs delivered as JSON, from one source per firewall.
+
+    A source is a folder of JSON lines, with the delivery day in its ``day=``
+    subfolders, or the name of a catalog table.  Every whole record gives one
+    row, repeated deliveries included.  Lines that are no whole record go to
+    ``broken_root`` with their text and source.
+    """
+    rows, broken = [], []
+    for waf, source in sources.items():
+        if "/" not in source:
+            rows.append(read_logs(spark, source, "table").withColumn("waf", F.lit(waf)).select(*RAW_LOG.names))
+            continue
+        records = read_json_records(spark, source).withColumn("waf", F.lit(waf))
+        rows.append(records.where(F.col("broken").isNull()).select(*RAW_LOG.names))
+        cut_off = records.where(F.col("broken").isNotNull())
+        broken.append(cut_off.select("waf", "day", F.lit(source).alias("source"), F.col("broken").alias("text"), "timestamp"))
+    if broken:
+        set_aside(reduce(DataFrame.unionAll, broken), broken_root, BROKEN_RECORD)
+    return N.normalize(reduce(DataFrame.unionAll, rows), extra=("requestid", "waf"))
+
+
 # Merge ----------------------------------------------------------------------
 
 MERGED_COLUMNS = ("requestid", "waf", *REQUEST_COLUMNS)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from wafscope import schema as S
 from wafscope.config import Scope
@@ -47,25 +47,39 @@ JSON_KEYS = [
 ]
 
 
-def _as_written(kind: DataType) -> DataType:
+def as_written(kind: DataType) -> DataType:
     """The type with its field names in the firewall's own spelling."""
     names = {key.lower(): key for key in JSON_KEYS}
     if isinstance(kind, ArrayType):
-        return ArrayType(_as_written(kind.elementType), kind.containsNull)
+        return ArrayType(as_written(kind.elementType), kind.containsNull)
     if isinstance(kind, StructType):
-        return StructType([StructField(names.get(f.name, f.name), _as_written(f.dataType), f.nullable) for f in kind])
+        return StructType([StructField(names.get(f.name, f.name), as_written(f.dataType), f.nullable) for f in kind])
     return kind
 
 
-def _read_json_logs(spark: SparkSession, source: str) -> DataFrame:
-    """JSON lines in either spelling; a source whose first record has neither is refused."""
-    first = spark.read.text(source).where(F.trim("value") != "").select("value").first()
-    if first is None or '"httprequest"' in first["value"]:
-        return spark.read.schema(S.RAW_LOG).json(source)
-    if '"httpRequest"' not in first["value"]:
+def read_json_records(spark: SparkSession, source: str) -> DataFrame:
+    """Log records of a folder of JSON lines, and what is ``broken`` as it stands there.
+
+    Keys may be in the firewall's spelling or in lower case; ``broken`` holds
+    the text of a line that is no whole record, and is NULL for all others.  A
+    source without any record in either spelling is refused.
+    """
+    lines = spark.read.text(source).where(F.trim("value") != "")
+    if not lines.where(F.col("value").contains('"httpRequest"')).isEmpty():
+        kind = as_written(S.RAW_LOG)
+    elif not lines.where(F.col("value").contains('"httprequest"')).isEmpty():
+        kind = S.RAW_LOG
+    else:
         raise ValueError(f"no firewall log records in {source}")
-    rows = spark.read.schema(_as_written(S.RAW_LOG)).json(source)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.RAW_LOG])
+    record = F.from_json("value", StructType([*kind, StructField("broken", StringType())]), {"columnNameOfCorruptRecord": "broken"})
+    # Firewall and day can also be given by the folders that a record lies in.
+    placed = [name for name in ("waf", "day") if name in lines.columns]
+    rows = lines.select(record.alias("record"), *placed).select(
+        "record.*", *[F.col(name).cast("string").alias(f"_{name}") for name in placed]
+    )
+    fields = {f.name: F.col(f.name).cast(f.dataType) for f in S.RAW_LOG}
+    fields |= {name: F.coalesce(f"_{name}", name) for name in placed}
+    return rows.select(*[value.alias(name) for name, value in fields.items()], "broken")
 
 
 def read_logs(
@@ -84,7 +98,7 @@ def read_logs(
     if fmt == "table":
         return spark.table(source)
     if fmt == "json":
-        return _read_json_logs(spark, source)
+        return read_json_records(spark, source).drop("broken")
     return spark.read.schema(S.RAW_LOG).format(fmt).load(source)
 
 
