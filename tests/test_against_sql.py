@@ -7,10 +7,6 @@ import pytest
 from tests.cases import SQL_CASES
 from tests.compare import compare
 
-# In the dirty copy, repeated request ids can tie on every ordering column and
-# still differ elsewhere, so which delivery the stream keeps is not determined.
-AMBIGUOUS_ON_DIRTY = {"stream_request_table"}
-
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_report_matches_sql(spark, sf001, name):
@@ -20,8 +16,6 @@ def test_report_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_report_matches_sql_on_dirty_tables(spark, data_root, name):
-    if name in AMBIGUOUS_ON_DIRTY:
-        pytest.skip("result not determined on this copy")
     odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.exists(os.path.join(odd, "firewall_log.parquet")):
         odd = os.path.join(data_root, "odd")

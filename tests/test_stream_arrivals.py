@@ -2,12 +2,15 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rawlog import T0, frame, row
 from tests.test_streaming_and_merge import run_in_steps
 from wafscope.functions.uris import search_term
+from wafscope.streaming.rates import fastest_bots_stream, fastest_ips_stream, sliding_ip_rate_stream
 from wafscope.streaming.requests import request_table_stream
+from wafscope.streaming.source import open_groups
 
 
 def test_ties_and_older_arrivals_are_kept(spark, scratch):
@@ -24,3 +27,27 @@ def test_long_query_strings_without_a_search(spark):
     started = time.monotonic()
     assert rows.where(search_term(F.col("args")).isNotNull()).count() == 0
     assert time.monotonic() - started < 15
+
+
+@pytest.mark.parametrize(
+    "build", [fastest_ips_stream, fastest_bots_stream, sliding_ip_rate_stream], ids=["ips", "bots", "sliding"]
+)
+def test_a_clock_ahead_makes_no_other_row_late(spark, scratch, build):
+    ahead = T0 + 86_400_000
+
+    def seen(event, arrival):
+        return row(ts=event, ingested_ms=arrival, labels=["signal:non_browser_user_agent"])
+
+    arrivals = [
+        [seen(T0, T0 + 1000), seen(ahead, T0 + 1000)],
+        [seen(T0 + 1000, T0 + 60_000)],
+        [seen(T0 + 2000, T0 + 120_000)],
+        [seen(ahead + 1000, ahead + 2000)],
+    ]
+    out, progress = run_in_steps(spark, [frame(spark, part) for part in arrivals], scratch, lambda s: build(s, 1))
+    start = "window_start" if build is sliding_ip_rate_stream else "time_window"
+    columns = [F.unix_millis(start).alias("start"), "num_requests"]
+    closed = spark.read.parquet(out).select(*columns)
+    still_open = open_groups(spark, progress).where("num_requests > 1").select(*columns)
+    counts = {r["start"]: r["num_requests"] for r in closed.unionAll(still_open).collect()}
+    assert (counts[T0], counts[ahead]) == (3, 2)

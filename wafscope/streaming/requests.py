@@ -40,15 +40,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REPEAT_WINDOW_MS = 3_600_000
 KEPT_MS = 2 * REPEAT_WINDOW_MS
 STREAM_COLUMNS = ("requestid", "waf", "ingested_at", *REQUEST_COLUMNS)
+ARRIVAL = ["requestid", "_at_ms"]
+# Order of deliveries that arrived at the same time, NULL last.
+TIE_ORDER = ["waf", "day", "unixtime", *(c for c in REQUEST_COLUMNS if c not in ("day", "unixtime"))]
+
+
+def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by request id and arrival; only ties are compared in full."""
+    rows = rows.sort_values(ARRIVAL, kind="stable", ignore_index=True)
+    tied = rows.duplicated(ARRIVAL, keep=False).to_numpy()
+    if not tied.any():
+        return rows
+    order = np.arange(len(rows))
+    order[tied] = rows[tied].sort_values([*ARRIVAL, *TIE_ORDER], kind="stable", na_position="last").index
+    return rows.iloc[order].reset_index(drop=True)
 
 
 def _first_deliveries(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(
-        ["requestid", "_at_ms", "waf", "day", "unixtime"], kind="stable", na_position="first"
-    )
+    rows = _in_order(pd.concat(list(batches), ignore_index=True))
     prev = rows.groupby("requestid", sort=False)["_at_ms"].shift(1)
     if state.exists:
         ids, last = state.get

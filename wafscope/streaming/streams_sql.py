@@ -59,7 +59,9 @@ _REQUEST_COLUMNS = """requestid, waf, ingested_at, event_time AS "timestamp", un
 STREAM_REQUEST_TABLE_SQL = f"""WITH {PARSED_LOG_CTE},
 ordered AS (
   SELECT *, lag(ingested_at) OVER (PARTITION BY requestid
-    ORDER BY ingested_at, waf, day, unixtime NULLS FIRST) AS prev
+    ORDER BY ingested_at, waf, day, unixtime, event_time, action, terminating_rule, client_ip, country, method,
+      uri, uri_c, params, user_agent, referer, c_session, bot_verified, bot_category, bot_name,
+      signal_automatedbrowser, signal_nobrowser, signal_botdatacenter) AS prev
   FROM parsed WHERE requestid IS NOT NULL AND requestid <> ''
 )
 SELECT {_REQUEST_COLUMNS} FROM ordered
