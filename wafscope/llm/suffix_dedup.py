@@ -9,15 +9,18 @@ held at once; it is built one bucket of suffixes at a time:
    the smallest hash among those in its first ``min_bytes`` bytes.  Suffixes
    with an equal prefix have equal anchors, so buckets are independent.
    Neighbouring suffixes mostly share an anchor and travel as one segment.
-2. Buckets with one segment hold no repeat.  Equal segments of a bucket
-   collapse to one with a count, which settles exact copies.
-3. The buckets that are left are sorted in blocks of bounded size.  A sample
+2. About four successive segments form a block.  A block that occurs twice
+   goes as a whole, and only one copy of it is looked at further.  This settles
+   most of a long repeated passage, however many texts share it.
+3. Buckets with one segment hold no repeat.  Equal segments of a bucket
+   collapse to one with a count.
+4. The buckets that are left are sorted in blocks of bounded size.  A sample
    of one position in 16, counted from the anchor, is ranked first, by prefix
    doubling.  Suffixes that can be equal lie equally far from their anchor, so
    this sample is a difference cover for every pair that is ever compared:
    after at most 15 bytes the ranks at the next sampled position settle the
    rest, however long the tie.
-4. A bucket with more distinct segments than a block should hold is split
+5. A bucket with more distinct segments than a block should hold is split
    further, by the digest of each suffix's own prefix.
 """
 
@@ -39,8 +42,12 @@ COVER_PERIOD = 16
 SORT_BLOCK_BYTES = 2 << 20
 MOST_SEGMENTS = 20_000
 SLICE_ROWS = 500
+BLOCK_SEGMENTS = 4
 KEY = ["text_key", "n_bytes"]
-SEGMENT = "text_key bigint, n_bytes bigint, start bigint, suffixes int, lead int, anchor bigint, digest bigint"
+BLOCK = (
+    "text_key bigint, n_bytes bigint, start bigint, suffixes int, block binary, "
+    "parts array<struct<start:bigint,suffixes:int,lead:int,anchor:bigint,digest:bigint>>"
+)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,7 +63,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_segments(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> Iterator[tuple]:
-    """Segments of the rows of ``data``: row, start, suffixes, lead, anchor, digest.
+    """Segments of the rows of ``data``: row, start, suffixes, lead, anchor, digest, and where blocks open.
 
     Long rows are cut into overlapping pieces, so memory is bounded; a cut can
     split a segment, which costs work later but loses no suffix.
@@ -95,29 +102,47 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> Iter
         digests = np.fromiter(
             (digest(text[s:e]) for s, e in zip(opens.tolist(), (ends + min_bytes - 1).tolist())), np.uint64, len(opens)
         )
+        # Blocks open at anchors chosen by content, so that equal passages have equal blocks.
+        # A run of one anchor, as periodic text has, stays together.
+        chosen = hashes[at]
+        blocks = chosen % np.uint64(BLOCK_SEGMENTS) == 0
+        blocks[1:] &= chosen[1:] != chosen[:-1]
+        blocks[0] = True
+        blocks[1:] |= row[1:] != row[:-1]
         yield (
             rows[row], opens + begin - offsets[rows[row]], ends - opens, at - opens,
-            hashes[at].view(np.int64), digests.view(np.int64),
+            hashes[at].view(np.int64), digests.view(np.int64), np.flatnonzero(blocks),
         )
 
 
-def segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """All segments of ``texts`` (``text_key``, ``n_bytes``, ``text``)."""
+def blocks_of(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Blocks of successive segments of ``texts`` (``text_key``, ``n_bytes``, ``text``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
             data, offsets = column_bytes(batch["text"])
-            for row, start, suffixes, lead, anchor, digest in find_segments(data, offsets, min_bytes):
-                yield pa.RecordBatch.from_arrays(
+            for row, start, suffixes, lead, anchor, digest, opens in find_segments(data, offsets, min_bytes):
+                bounds = np.append(opens, len(row))
+                parts = pa.StructArray.from_arrays(
                     [
-                        batch["text_key"].take(pa.array(row)), batch["n_bytes"].take(pa.array(row)), pa.array(start),
-                        pa.array(suffixes.astype(np.int32)), pa.array(lead.astype(np.int32)),
+                        pa.array(start), pa.array(suffixes.astype(np.int32)), pa.array(lead.astype(np.int32)),
                         pa.array(anchor), pa.array(digest),
                     ],
-                    names=[field.split()[0] for field in SEGMENT.split(", ")],
+                    ["start", "suffixes", "lead", "anchor", "digest"],
+                )
+                of_block = pa.array(row[opens])
+                # Equal segments one after the other make equal text.
+                names = [xxhash.xxh3_128_digest(digest[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["text_key"].take(of_block), batch["n_bytes"].take(of_block), pa.array(start[opens]),
+                        pa.array(np.add.reduceat(suffixes, opens).astype(np.int32)), pa.array(names, pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts),
+                    ],
+                    ["text_key", "n_bytes", "start", "suffixes", "block", "parts"],
                 )
 
-    return texts.mapInArrow(cut, SEGMENT)
+    return texts.mapInArrow(cut, BLOCK)
 
 
 def cover_ranks(text: np.ndarray, depth: int) -> np.ndarray:
@@ -248,11 +273,27 @@ def split_buckets(buckets: DataFrame, min_bytes: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, min_bytes: int, most_segments: int) -> DataFrame:
     """``spans`` of repeated bytes for each text that has some, by text key."""
-    # Copies of a text have the same segments, which count as one row from here on.
-    found = segments(texts, min_bytes)
-    found = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("texts"))
-    shared = found.groupBy("anchor").agg(F.sum("texts").alias("total")).where("total > 1").select("anchor")
-    found = found.join(shared, "anchor", "left_semi").checkpoint()
+    # Copies of a text have the same blocks, which count as one row from here on.
+    blocks = blocks_of(texts, min_bytes)
+    blocks = blocks.groupBy(*blocks.columns).agg(F.count(F.lit(1)).alias("texts")).checkpoint()
+    place = F.struct(*KEY, "start")
+    # Counts are stored before they are joined, so that Spark can split the rows of a frequent key.
+    again = (
+        blocks.groupBy("block").agg(F.sum("texts").alias("copies"), F.min(place).alias("first_place"))
+        .where("copies > 1").checkpoint()
+    )
+    blocks = blocks.join(again, "block", "left")
+    # Of a repeated block, all of which goes, one copy stays to be compared with the other blocks.
+    segments = (
+        blocks.where(F.col("copies").isNull() | (F.col("first_place") == place))
+        .select(*KEY, F.coalesce("copies", F.lit(1)).alias("texts"), F.explode("parts").alias("part"))
+        .select(*KEY, "texts", "part.*")
+    )
+    shared = (
+        segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("places"), F.min("texts").alias("fewest"))
+        .where("places > 1 AND fewest = 1").select("anchor").checkpoint()
+    )
+    found = segments.join(shared, "anchor", "left_semi").checkpoint()
     classes = found.groupBy("anchor", "digest").agg(
         F.sum("texts").alias("copies"), *[F.first(c).alias(c) for c in (*KEY, "start", "suffixes", "lead")]
     )
@@ -280,10 +321,10 @@ def repeated_spans(texts: DataFrame, min_bytes: int, most_segments: int) -> Data
         partly.join(whole, ["anchor", "digest"], "full")
         .select("anchor", "digest", F.when(F.col("whole").isNull(), F.col("offsets")).alias("offsets"))
     )
-    return (
-        found.join(repeats, ["anchor", "digest"])
-        .groupBy(*KEY).agg(F.collect_list(F.struct("start", "suffixes", "offsets")).alias("repeats"))
-    )
+    span = [*KEY, F.struct("start", "suffixes", "offsets").alias("span")]
+    single = found.where("texts = 1").join(repeats, ["anchor", "digest"]).select(*span)
+    in_blocks = blocks.where("copies > 1").withColumn("offsets", F.lit(None).cast("array<int>")).select(*span)
+    return single.unionAll(in_blocks).groupBy(*KEY).agg(F.collect_list("span").alias("repeats"))
 
 
 def remove_repeated_passages(
