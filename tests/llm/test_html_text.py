@@ -47,3 +47,22 @@ def test_alignment_finds_optional_and_repeated_groups():
     assert find_main(wrapper) == ("page", "main")
     assert [(x["kind"], x["often"]) for x in wrapper["inner"][0]["inner"]] == [("h1", ""), ("ul", "?"), ("p", "+")]
     assert main_text("<div>other layout</div>", {"main": "page/main", "template": []}) == "other layout"
+
+
+def test_drops_only_the_fixed_part_of_an_article(spark):
+    draw = random.Random(8)
+    prose = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(12))
+    rows, expected = [], {}
+    for i in range(12):
+        title, first, second, steps = (prose() for _ in range(4))
+        rows.append((i, f"http://fixed.example.com/{i}", f"<article><h1>{title}</h1><p>{first}</p><p>{second}</p><h2>Steps</h2><h3>First</h3><ol>{steps}</ol>"
+                        "<h2>About us</h2><p>Write to us.</p></article>"))
+        expected[i] = "\n".join([title, first, second, "Steps", "First", steps])
+    # Many copies of one page, alone in having a last paragraph, among other pages.
+    for i in range(20, 40):
+        title, first = ("Copied", "The same text.") if i < 30 else (prose(), prose())
+        last = "<h2>More</h2><p>Only here.</p>" if i < 30 else ""
+        rows.append((i, f"http://copies.example.com/{i}", f"<div class=ad>{prose()}</div><article><h1>{title}</h1><p>{first}</p>{last}</article><div>{prose()}</div>"))
+        expected[i] = f"{title}\n{first}" + ("\nMore\nOnly here." if last else "")
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["id"]: r["text"] for r in found.collect()} == expected

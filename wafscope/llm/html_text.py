@@ -19,8 +19,10 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import groupby
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ BOILERPLATE_WORDS = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "respond", "search",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TEMPLATE_PAGES = 5
 TASK_HOSTS = 2_000
 FIXED_CHARS = 1_000
@@ -108,24 +111,51 @@ def parse(page: str) -> Node:
     return root
 
 
-def to_wrapper(node: Node) -> dict:
-    """One page as a wrapper: kind, quantifier, pages, characters, fixed text, children."""
-    blocks = [part for part in node.parts if isinstance(part, str)]
-    fixed = "\n".join(blocks)
+def own_text(node: Node) -> str:
+    """The blocks of text of an element, without those of inner elements."""
+    return "\n".join(part for part in node.parts if isinstance(part, str))
+
+
+def text_digest(root: Node) -> int:
+    """A number for the article of a page, or all its text if none is marked; copies share it."""
+    found, todo = [root], [root]
+    while todo:
+        todo = [child for node in todo for child in node.children() if not child.skip]
+        marked = [node for node in todo if node.tag in ("article", "main")]
+        if marked and found[0] is root:
+            found, todo = marked[:1], marked[:1]
+        else:
+            found += todo
+    return xxhash.xxh3_64_intdigest("\n".join(map(own_text, found)).encode("utf-8", "surrogatepass"))
+
+
+def to_wrapper(node: Node, page: int | None = None) -> dict:
+    """One page as a wrapper: kind, quantifier, pages, characters, fixed text, children.
+
+    ``pages`` lists digests of different pages that have the element, up to ``TEMPLATE_PAGES``.
+    """
+    page = text_digest(node) if page is None else page
+    fixed = own_text(node)
     return {
-        "kind": node.kind, "often": "", "pages": 1, "chars": len(fixed), "fixed": fixed if len(fixed) < FIXED_CHARS else None,
-        "skip": node.skip, "inner": [] if node.skip else repeat_neighbours([to_wrapper(child) for child in node.children()]),
+        "kind": node.kind, "often": "", "pages": [page], "chars": len(fixed), "fixed": fixed if len(fixed) < FIXED_CHARS else None,
+        "skip": node.skip, "inner": [] if node.skip else repeat_neighbours([to_wrapper(child, page) for child in node.children()]),
     }
 
 
+def different_pages(first: list[int], second: list[int]) -> list[int]:
+    """Pages of either list, no more than it takes to know a template."""
+    if len(first) >= TEMPLATE_PAGES or first == second:
+        return first
+    return [*first, *(page for page in second if page not in first)][:TEMPLATE_PAGES]
+
+
 def repeat_neighbours(inner: list[dict]) -> list[dict]:
     """Turn neighbours of one kind into a repeated group."""
     result: list[dict] = []
     for item in inner:
         if result and result[-1]["kind"] == item["kind"]:
             fixed = None if result[-1]["fixed"] is None or item["fixed"] is None else f"{result[-1]['fixed']}\n{item['fixed']}"
-            pages = max(result[-1]["pages"], item["pages"])
-            result[-1] = align(result[-1], item) | {"often": "+", "pages": pages, "fixed": fixed if len(fixed or "") < FIXED_CHARS else None}
+            result[-1] = align(result[-1], item) | {"often": "+", "fixed": fixed if len(fixed or "") < FIXED_CHARS else None}
         else:
             result.append(item)
     return result
@@ -146,14 +176,14 @@ def align(first: dict, second: dict) -> dict:
         inner = repeat_neighbours(inner)
     return first | {
         "often": max(first["often"], second["often"], key=["", "?", "+", "*"].index),
-        "pages": first["pages"] + second["pages"], "chars": first["chars"] + second["chars"],
+        "pages": different_pages(first["pages"], second["pages"]), "chars": first["chars"] + second["chars"],
         "fixed": first["fixed"] if first["fixed"] == second["fixed"] else None, "inner": inner,
     }
 
 
 def volume(item: dict) -> int:
     """Characters that are neither boilerplate nor the same on all pages."""
-    own = 0 if item["fixed"] is not None and item["pages"] > 1 else item["chars"]
+    own = 0 if item["fixed"] is not None and len(item["pages"]) > 1 else item["chars"]
     return 0 if item["skip"] else own + sum(volume(x) for x in item["inner"])
 
 
@@ -177,40 +207,72 @@ def find_main(item: dict, path: tuple[str, ...] = ()) -> tuple[str, ...] | None:
     return here
 
 
+def template_parts(item: dict) -> dict | None:
+    """The template parts inside an element of the wrapper, by their places among its inner elements.
+
+    A part is template if many different pages have it with the same text.  A
+    heading goes only with what it heads: above text that differs it stays.
+    """
+    places: dict[str, dict] = {}
+    loose_text = item["chars"] > 0 and item["fixed"] is None
+    below = 0  # what the next heading up would head: 7 for text, else the level of a heading that stays
+    for place, part in reversed(list(enumerate(item["inner"]))):
+        if part["skip"]:
+            continue
+        tag = part["kind"].split(".")[0]
+        level = int(tag[1]) if tag in HEADINGS else 7
+        fixed = not part["inner"] and len(part["pages"]) >= TEMPLATE_PAGES and (part["fixed"] or "").strip()
+        if fixed and not (level < 7 and (loose_text or below > level)):
+            places[str(place)] = {"fixed": part["fixed"]}
+            continue
+        if inner := template_parts(part):
+            places[str(place)] = inner
+        if level < 7 or volume(part):
+            below = level
+    return {"kinds": [part["kind"] for part in item["inner"]], "places": places} if places else None
+
+
 def reading_rules(wrapper: dict) -> dict:
-    """Where a host's pages hold their main text, and which parts there are template."""
-    main, template = find_main(wrapper), []
-    todo = [(wrapper, (wrapper["kind"],))]
-    while todo:
-        node, path = todo.pop()
-        if path[: len(main)] == main and len(path) > len(main) and node["pages"] >= TEMPLATE_PAGES:
-            if (node["fixed"] or "").strip() and not node["inner"]:
-                template.append("/".join(path))
-        todo += [(x, (*path, x["kind"])) for x in node["inner"] if not x["skip"]]
-    # Where the text never differs, the pages are copies and nothing is template.
-    return {"main": "/".join(main), "template": template if volume(wrapper) else []}
+    """Where a host's pages hold their main text, and which parts are template."""
+    return {"main": "/".join(find_main(wrapper)), "template": template_parts(wrapper)}
+
+
+def known_places(node: Node, template: dict | None) -> dict[int, dict]:
+    """What ``template`` says of the inner elements of a page's element, by their ``id()``."""
+    if not template or "kinds" not in template:
+        return {}
+    runs = [list(run) for _, run in groupby(node.children(), key=lambda child: child.kind)]
+    kinds = [run[0].kind for run in runs]
+    found = {}
+    for a, b, size in SequenceMatcher(None, kinds, template["kinds"], autojunk=False).get_matching_blocks():
+        for k in range(size):
+            place = template["places"].get(str(b + k))
+            if place and ("fixed" not in place or place["fixed"] == "\n".join(map(own_text, runs[a + k]))):
+                found |= {id(child): place for child in runs[a + k]}
+    return found
 
 
 def main_text(page: str, rules: dict | None) -> str:
     """Blocks of the main text of a page, one a line."""
     root = parse(page)
 
-    def read(node: Node, path: str, inside: bool, main: str, template: set[str], blocks: list[str]) -> None:
+    def read(node: Node, path: str, inside: bool, main: str, template: dict | None, blocks: list[str]) -> None:
         inside = inside or path == main
+        places = known_places(node, template)
         for part in node.parts:
             if isinstance(part, str):
                 if inside:
                     blocks.append(part)
             elif not part.skip and (inside or part.tag != "header"):
-                here = f"{path}/{part.kind}"
-                if here not in template:
-                    read(part, here, inside, main, template, blocks)
+                place = places.get(id(part))
+                if not place or "fixed" not in place:
+                    read(part, f"{path}/{part.kind}", inside, main, place, blocks)
 
     blocks: list[str] = []
     if rules:
-        read(root, root.kind, False, rules["main"], set(rules["template"]), blocks)
+        read(root, root.kind, False, rules["main"], rules["template"], blocks)
     if not blocks:  # the page has none of what its host's wrapper calls main
-        read(root, root.kind, False, "/".join(find_main(to_wrapper(root))), set(), blocks)
+        read(root, root.kind, False, "/".join(find_main(to_wrapper(root))), None, blocks)
     return "\n".join(blocks)
 
 
