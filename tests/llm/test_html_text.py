@@ -66,3 +66,15 @@ def test_drops_only_the_fixed_part_of_an_article(spark):
         expected[i] = f"{title}\n{first}" + ("\nMore\nOnly here." if last else "")
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["id"]: r["text"] for r in found.collect()} == expected
+
+
+def test_names_that_only_mention_boilerplate_keep_the_text():
+    kept = [
+        "<body class='no-sidebar'><article>text</article>", "<article class='post comments-open'>text</article>",
+        "<div style='overflow:hidden'>text</div>", "<div aria-hidden='false' data-id='ad'>text</div>",
+        "<html><head><title>t</title><body class=search><main id=search>text</main>", "<form><div class=widget><article>text</article></div></form>",
+    ]
+    dropped = ["<div hidden>no</div>", "<div class='left share-box'>no</div>", "<div id=siteFooter>no</div>", "<aside><article>no</article></aside>"]
+    assert [main_text(page, None) for page in kept] == ["text"] * len(kept)
+    assert [main_text(f"<body>{part}<article>text</article>", None) for part in dropped] == ["text"] * len(dropped)
+    assert [main_text(f"<article>text{part}</article>", None) for part in dropped] == ["text"] * len(dropped)

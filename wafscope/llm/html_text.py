@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -47,11 +47,24 @@ BOILERPLATE_WORDS = {
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Words that a name may have besides: "share-box" is boilerplate, "no-sidebar" and "comments-open" are not.
+NEUTRAL_WORDS = {
+    "area", "bar", "block", "box", "button", "buttons", "container", "icons", "inner", "item", "items", "link", "links",
+    "list", "main", "outer", "panel", "posts", "section", "site", "top", "bottom", "wrap", "wrapper",
+}
+MAIN_TAGS = {"article", "main"}
+NEVER_SKIPPED = MAIN_TAGS | {"html", "body"}
 TEMPLATE_PAGES = 5
 TASK_HOSTS = 2_000
 FIXED_CHARS = 1_000
 
 
+def names_boilerplate(name: str) -> bool:
+    """Whether a class, id or role as a whole, not just a word in it, stands for boilerplate."""
+    words = {word.lower() for word in WORD.findall(name)}
+    return not BOILERPLATE_WORDS.isdisjoint(words) and words <= BOILERPLATE_WORDS | NEUTRAL_WORDS
+
+
 class Node:
     """An element: its kind, its blocks of text and inner elements in order."""
 
@@ -62,7 +75,10 @@ class Node:
         names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
         words = sorted({word.lower() for word in WORD.findall(names)})
         self.tag, self.kind = tag, ".".join([tag, *words])
-        self.skip = tag in BOILERPLATE_TAGS or "hidden" in found or not BOILERPLATE_WORDS.isdisjoint(words)
+        self.skip = tag not in NEVER_SKIPPED and (
+            tag in BOILERPLATE_TAGS or "hidden" in found
+            or not BOILERPLATE_WORDS.isdisjoint(words) and any(map(names_boilerplate, names.split()))
+        )
         self.parts: list[Node | str] = []
 
     def children(self) -> list[Node]:
@@ -70,9 +86,13 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The block elements of a page; inline markup is dissolved into text."""
+    """The block elements of a page; inline markup is dissolved into text.
+
+    What holds the page's body, or its only articles, is no boilerplate.
+    """
     root = Node("page")
     open_nodes, text, at = [root], [], 0
+    around_main: list[list[Node]] = []
 
     def end_block() -> None:
         if text:
@@ -101,6 +121,11 @@ def parse(page: str) -> Node:
             open_nodes.pop()
         node = Node(tag, attributes)
         open_nodes[-1].parts.append(node)
+        if tag in MAIN_TAGS:
+            around_main.append([above for above in open_nodes if above.skip])
+        elif tag in ("html", "body"):
+            for above in open_nodes:
+                above.skip = False
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -108,6 +133,9 @@ def parse(page: str) -> Node:
             open_nodes.append(node)
     text.append(page[at:])
     end_block()
+    if all(around_main):
+        for above in (node for nodes in around_main for node in nodes):
+            above.skip = False
     return root
 
 
@@ -121,7 +149,7 @@ def text_digest(root: Node) -> int:
     found, todo = [root], [root]
     while todo:
         todo = [child for node in todo for child in node.children() if not child.skip]
-        marked = [node for node in todo if node.tag in ("article", "main")]
+        marked = [node for node in todo if node.tag in MAIN_TAGS]
         if marked and found[0] is root:
             found, todo = marked[:1], marked[:1]
         else:
@@ -177,7 +205,7 @@ def align(first: dict, second: dict) -> dict:
     return first | {
         "often": max(first["often"], second["often"], key=["", "?", "+", "*"].index),
         "pages": different_pages(first["pages"], second["pages"]), "chars": first["chars"] + second["chars"],
-        "fixed": first["fixed"] if first["fixed"] == second["fixed"] else None, "inner": inner,
+        "fixed": first["fixed"] if first["fixed"] == second["fixed"] else None, "skip": first["skip"] and second["skip"], "inner": inner,
     }
 
 
