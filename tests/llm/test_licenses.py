@@ -1,5 +1,9 @@
 """Licence notices and whole licence texts in changed spelling."""
 
+import textwrap
+from pathlib import Path
+
+from wafscope.llm import licenses
 from wafscope.llm.license_texts import MIT
 from wafscope.llm.licenses import scan_licenses
 
@@ -23,3 +27,25 @@ def test_own_list_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "USE IT, as you like!"), (2, ""), (3, None)], "doc_id long, text string")
     assert [tuple(r) for r in scan_licenses(docs, known=known).collect()] == [(1, "own", True, 1)]
     assert scan_licenses(docs.limit(0), known=known).count() == 0
+
+
+def test_notices_in_other_words_and_owners_without_year(spark):
+    rows = [
+        (1, "Released under the MIT License."), (2, "This software is distributed under the terms of the GNU GPL v3"),
+        (3, "Copyright Some One\n\n" + MIT), (4, "\u00a9 2021 Some One\n" + MIT), (5, "(c) Some One\n" + MIT),
+        (6, "released under the moon"),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["id"], r["license"]) for r in found) == [(1, "MIT"), (2, "GPL-3.0-only"), (3, "MIT"), (4, "MIT"), (5, "MIT")]
+
+
+def test_long_texts_however_their_lines_are_broken(spark):
+    files = sorted(Path(licenses.__file__).parent.joinpath("license_files").glob("*.txt"))
+    rows = []
+    for file in files:
+        parts = file.read_text("utf-8").split("\n\n")
+        for width in (50, 71, 10_000):
+            broken = [part if "opyright (" in part else textwrap.fill(part, width) for part in parts]
+            rows.append((f"{file.stem} {width}", "Copyright The Authors\n\n" + "\n\n".join(broken)))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).where("whole_text").collect()
+    assert {r["id"]: r["license"] for r in found} == {name: name.split()[0] for name, _ in rows}

@@ -28,22 +28,39 @@ EQUIVALENT = [
     ("favour", "favor"),
     ("organisation", "organization"),
     ("per cent", "percent"),
+    ("released under", "licensed under"),
+    ("distributed under", "licensed under"),
+    ("available under", "licensed under"),
+    ("under the terms of", "under"),
+    ("under the ", "under "),
+    ("under a ", "under "),
 ]
+# A line that names an owner, with or without a year.  Licence texts go on after
+# the word in the ways listed, wherever their lines are broken, and have items (c).
+NAMES_OWNER = (
+    r"(?i)^[\s\p{Punct}]*(?:\u00a9|\(c\) ?(?:\d{4}|(?-i:\p{Lu})\S*(?: \S+){0,4}(?<=[^.;\s]|inc\.|ltd\.)\s*$)|copyright\s*(?:\u00a9|\(c\))|copyright[:\s]\s*"
+    r"(?!(?:also|and|are|disclaimer|doctrines?|for|holders?|if|in|interest|is|laws?|licen[cs]es?|line|notices?|of|on|or|owners?|ownership"
+    r"|permission|statement|those|to|treaty|the\s+(?:software|library|program))\b)\S)"
+)
+
+
+def canonical_words(line: Column) -> Column:
+    """The words of a line; empty for a copyright line."""
+    words = F.trim(F.regexp_replace(F.lower(line), BETWEEN_WORDS, " "))
+    return F.when(line.rlike(NAMES_OWNER) | (words == "all rights reserved"), "").otherwise(words)
 
 
 def unified_spelling(words: Column) -> Column:
-    """Canonical words with one spelling; empty for a copyright line."""
-    same = reduce(lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, words)
-    names_owner = (words.startswith("copyright ") | words.startswith("c copyright ")) & words.rlike(r"\d{4}")
-    return F.when(names_owner | (words == "all rights reserved"), "").otherwise(same)
+    """Words with one spelling; for whole texts after joining, as a phrase can go on in the next line."""
+    return reduce(lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT, words)
 
 
 def with_digests(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``digests``: of the whole text, first, and of each line that is not blank."""
-    words = F.transform(F.split("text", "\n"), lambda line: F.trim(F.regexp_replace(F.lower(line), BETWEEN_WORDS, " ")))
-    lines = F.filter(F.transform(words, unified_spelling), lambda line: line != "")
+    lines = F.filter(F.transform(F.split("text", "\n"), canonical_words), lambda line: line != "")
     units = F.concat(F.array(F.array_join("lines", " ")), F.col("lines"))
-    return rows.withColumn("lines", lines).withColumn("digests", F.transform(units, lambda unit: F.sha2(unit, 256))).drop("text", "lines")
+    digests = F.transform(units, lambda unit: F.sha2(unified_spelling(unit), 256))
+    return rows.withColumn("lines", lines).withColumn("digests", digests).drop("text", "lines")
 
 
 def known_licenses(docs: DataFrame) -> DataFrame:
