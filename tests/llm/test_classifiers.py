@@ -3,7 +3,7 @@
 import random
 
 
-from wafscope.llm import language, quality
+from wafscope.llm import language, quality, queries
 from wafscope.llm.sampling import bounded_sample
 
 ALPHABETS = {"aa": "abcdeé", "bb": "fghijß", "cc": "klmnoñ"}
@@ -56,3 +56,9 @@ def test_sample_is_bounded(spark):
     rows = spark.range(20_000)
     assert 800 < bounded_sample(rows, 1_000, "id").count() < 1_200
     assert bounded_sample(rows, 20_000, "id").count() == 20_000
+
+
+def test_rare_languages_stay_in_the_sample(spark):
+    rows = spark.range(50_000).selectExpr("id AS doc_id", "CASE WHEN id % 5000 = 7 THEN 'rare' ELSE 'common' END AS lang")
+    found = {r["lang"]: r["count"] for r in queries.language_sample(rows, 1_000).groupBy("lang").count().collect()}
+    assert found["rare"] == 10 and 400 < found["common"] < 600

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.llm import decontaminate, edit_fingerprint, html_text, language, licenses, packing, quality, simhash, suffix_dedup
-from wafscope.llm.sampling import bounded_sample
+from wafscope.llm.sampling import bounded_sample, sample_of_each
 
 QUALITY_ROWS = 20_000
 LANGUAGE_ROWS = 12_000
+LEAST_LANGUAGE_ROWS = 200
 GOOD_SCORE = 0.3
 
 
@@ -41,12 +42,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_sample(known: DataFrame, most_rows: int = LANGUAGE_ROWS) -> DataFrame:
+    """About ``most_rows`` labelled documents, dealt evenly to the languages, so that rare ones are learned at any size."""
+    languages = known.select("lang").distinct().count()
+    return sample_of_each(known, "lang", max(most_rows // max(languages, 1), LEAST_LANGUAGE_ROWS), "doc_id")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document; a quarter of them is held out of training."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = id_share(4) == 2
     known = docs.where(~held_out & F.col("lang").isNotNull())
-    model = language.train(known, bounded_sample(known, LANGUAGE_ROWS, "doc_id"))
+    model = language.train(known, language_sample(known))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score")
     )
