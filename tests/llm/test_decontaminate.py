@@ -32,7 +32,7 @@ def test_finds_what_exact_containment_finds(spark, monkeypatch):
     ).collect()
     expected = {
         (d, i): len(a & b) / len(b) for d, text in docs for i, item in items
-        if (a := shingles(text)) is not None and (b := shingles(item)) and len(a & b) >= 0.8 * len(b)
+        if (b := shingles(item)) and (a := shingles(text, min(5, len(min(b).split())))) is not None and len(a & b) >= 0.8 * len(b)
     }
     assert {(r["id"], r["item_id"]): round(r["containment"], 9) for r in found} == {k: round(v, 9) for k, v in expected.items()}
     assert len(expected) > 60
@@ -42,3 +42,10 @@ def test_empty_tables(spark):
     some, none = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), "long, text string"
     assert contained_items(some, spark.createDataFrame([], "item_id " + none)).count() == 0
     assert contained_items(spark.createDataFrame([], "doc_id " + none), some.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Name the capital"), (2, "今天天气很好，我们去公园。"), (3, "สวัสดีครับ"), (4, "天气")]
+    docs = [(1, "Please name the capital of it, and more."), (2, "他说今天天气很好，我们去公园。然后走了"), (3, "และ สวัสดีครับ ทุกคน"), (4, "name a capital")]
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (2, 4), (3, 3)]

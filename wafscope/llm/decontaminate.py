@@ -27,14 +27,24 @@ BLOCK_ITEMS = 20_000
 FILTER_BITS = 20
 
 
-def text_shingles(column: pa.Array, size: int, tables: tuple[np.ndarray, np.ndarray]) -> Iterator[np.ndarray]:
-    """Hashes of the word shingles of each row, in order, repeats included."""
+def text_shingles(
+    column: pa.Array, sizes: list[int], tables: tuple[np.ndarray, np.ndarray]
+) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
+    """Number of words of each row, and for each size the hashes of its word shingles, in order, repeats included."""
     lower, kinds = tables
     for _, points, offsets in code_points(column):
-        inside, starts, words = find_words(points, offsets, kinds)
-        hashes, bounds = shingle_hashes(word_hashes(points, inside, starts, lower), words, size)
-        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            yield hashes[first:last]
+        inside, starts, words = find_words(points, offsets, kinds, split_unspaced=True)
+        hashes = word_hashes(points, inside, starts, lower)
+        made = {size: shingle_hashes(hashes, words, size) for size in sizes}
+        for row, count in enumerate(np.diff(words).tolist()):
+            yield count, {size: found[bounds[row] : bounds[row + 1]] for size, (found, bounds) in made.items()}
+
+
+def item_shingles(column: pa.Array, most_words: int, tables: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Shingle size and different shingles of each item; an item with few words is one shingle of its own length."""
+    for count, made in text_shingles(column, list(range(1, most_words + 1)), tables):
+        size = min(max(count, 1), most_words)
+        yield size, np.unique(made[size])
 
 
 def minhash_values(shingles: np.ndarray, count: int) -> np.ndarray:
@@ -93,10 +103,10 @@ def contained_items(
     """``id``, ``item_id`` and ``containment`` of every item that a document contains.
 
     A row for each document row and item whose share of contained shingles is
-    at least ``threshold``.  Case and punctuation don't count.  A text with
-    fewer than ``shingle_words`` words is one shingle, so such an item is found
-    in documents that consist of the same words only.  NULL, empty and wordless
-    texts match nothing.  Repeated rows give repeated results.  The items are
+    at least ``threshold``.  Case and punctuation don't count, and in scripts
+    without spaces each character is a word.  An item with fewer than
+    ``shingle_words`` words is found wherever a document has the same words in
+    a row.  NULL, empty and wordless texts match nothing.  Repeated rows give repeated results.  The items are
     searched in blocks of a fixed size, each small enough for every task.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -108,19 +118,23 @@ def contained_items(
     def search_block(block: DataFrame) -> DataFrame:
         rows = block.toArrow()
         tables = letter_tables()
-        shingles = [
-            np.unique(s) for chunk in rows["text"].chunks for s in text_shingles(chunk, shingle_words, tables)
-        ]
+        shingles = [found for chunk in rows["text"].chunks for found in item_shingles(chunk, shingle_words, tables)]
+        none = np.zeros(0, np.uint64)
+        indexes = {
+            size: ItemIndex([own if own_size == size else none for own_size, own in shingles], threshold)
+            for size in sorted({size for size, own in shingles if len(own)})
+        }
         item_ids = rows["item_id"].combine_chunks()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(shingles, threshold))
+        index = docs.sparkSession.sparkContext.broadcast(indexes)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             letters, known = letter_tables(), index.value
             for batch in batches:
                 found = [
                     (row, item, share)
-                    for row, hashes in enumerate(text_shingles(batch["text"], shingle_words, letters))
-                    for item, share in known.search(hashes)
+                    for row, (_, made) in enumerate(text_shingles(batch["text"], list(known), letters))
+                    for size, hashes in made.items()
+                    for item, share in known[size].search(hashes)
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -9,6 +9,11 @@ import pyarrow as pa
 
 MIX = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 1 << 19
+# First code points of Thai and Lao, Burmese, Khmer, Japanese syllables, and Chinese characters, each followed by the first one after.
+UNSPACED = np.array([
+    0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x3100, 0x31F0, 0x3200, 0x3400, 0x4DC0, 0x4E00, 0xA000,
+    0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x1B000, 0x1B170, 0x20000, 0x40000,
+])
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +74,25 @@ def code_points(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
             yield first, points, begins[offsets[first : last + 1] - offsets[first]]
 
 
-def find_words(points: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which characters belong to runs of letters and digits, where the runs start, and the row offsets among them."""
+def in_unspaced_script(points: np.ndarray) -> np.ndarray:
+    """Which code points belong to scripts that put no spaces between words."""
+    return np.searchsorted(UNSPACED, points, side="right") % 2 == 1
+
+
+def find_words(
+    points: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, split_unspaced: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which characters belong to runs of letters and digits, where the runs start, and the row offsets among them.
+
+    With ``split_unspaced``, each character of a script without spaces is a run of its own.
+    """
     inside = (kinds[np.minimum(points, 0xFFFF)] > 0) | (points > 0xFFFF)
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
+    if split_unspaced:
+        alone = in_unspaced_script(points)
+        opens |= inside & alone
+        opens[1:] |= inside[1:] & alone[:-1]
     first = offsets[:-1][offsets[:-1] < len(points)]
     opens[first] = inside[first]
     starts = np.flatnonzero(opens)
