@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from wafscope.llm import decontaminate, packing, quality, queries, simhash, suffix_dedup
 from wafscope.session import checkpoint_dir
 
+PASSAGE_BYTES = 240  # passages of over 50 ordinary words have at least so many
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted to their labelled part, accepts."""
@@ -38,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """All documents, without the passages that occur more than once."""
     others = [name for name in docs.columns if name not in ("text", "n_chars")]
     rows = docs.select(F.struct(*others).alias("row"), "text")
-    cut = suffix_dedup.remove_repeated_passages(rows, "row").select(
+    cut = suffix_dedup.remove_repeated_passages(rows, "row", min_bytes=PASSAGE_BYTES).select(
         "id.*", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("text")
     )
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)

@@ -1,6 +1,7 @@
 """The corpus pipeline on the smallest tables and on odd rows."""
 
 import os
+import random
 
 import corpus_pipeline
 
@@ -25,3 +26,14 @@ def test_rows_without_id_are_told_apart(spark, data_root):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, "a b c d"), (0, "q r s t u"), (1, ""), (4, "a b c d")]
     for _, stage in corpus_pipeline.STAGES[2:4]:
         assert stage(spark, docs, os.path.join(data_root, "sf0.001")).count() == len(rows)
+
+
+def test_cuts_repeated_passages_of_51_words(spark, data_root):
+    draw = random.Random(3)
+    prose = lambda words: " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(3, 6))) for _ in range(words))
+    passage, own = prose(51), [prose(80) for _ in range(4)]
+    assert len(passage) < 300
+    texts = [f"{own[0]} 1\n{passage}\n1 {own[1]}", f"{own[2]} 2\n{passage}\n2 {own[3]}"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, data_root).collect()}
+    assert kept == {0: f"{own[0]} 11 {own[1]}", 1: f"{own[2]} 22 {own[3]}"}
