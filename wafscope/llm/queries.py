@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafscope.llm import decontaminate, edit_fingerprint, html_text, language, licenses, packing, quality, simhash, suffix_dedup
+from wafscope.llm import decontaminate, edit_fingerprint, filter_audit, html_text, language, licenses, packing, quality, simhash
+from wafscope.llm import suffix_dedup, token_alignment, toxicity
 from wafscope.llm.sampling import bounded_sample, sample_of_each
 
 QUALITY_ROWS = 20_000
 LANGUAGE_ROWS = 12_000
 LEAST_LANGUAGE_ROWS = 200
 GOOD_SCORE = 0.3
+TOXICITY_ROWS = 3_000  # of each label
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +116,34 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_main_text(table(spark, folder, "pages")).select(
         F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("bigint").alias("n_chars")
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document; a third of them is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_share(3) == 1
+    labels = table(spark, folder, "labels").where(~held_out & F.col("toxic").isin(0, 1))
+    known = labels.select("doc_id", F.col("toxic").alias("label"))
+    # The sample has a bounded number of rows of two numbers, so it fits every task.
+    sample = F.broadcast(sample_of_each(known, "label", TOXICITY_ROWS, "doc_id"))
+    model = toxicity.train(docs.join(sample, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.CUT_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from the documents of every language, in every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary match in each document.
+
+    Both files lie in ``tokenizers`` on this machine, by default the folder that TOKENIZER_DIR names.
+    """
+    place = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    vocabulary, model = (place / "byte_bpe_50k.json").read_bytes(), (place / "piece_bpe_32k.model").read_bytes()
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), vocabulary, model)
+    return found.withColumnRenamed("id", "doc_id")
