@@ -1,6 +1,7 @@
 """Reports paired with the SQL that states what they return."""
 
 from wafscope import reports as R
+from wafscope.operators import clients_sql as CL
 from wafscope.operators import history_sql as H
 from wafscope.operators import normalize_sql as N
 from wafscope.operators import quality_sql as Q
@@ -79,6 +80,10 @@ SQL_CASES = {
     "backfill_daily_reports": (R.backfill_daily_reports, D.BACKFILL_DAILY_REPORTS_SQL),
     "scraper_campaigns": (R.scraper_campaigns, SC.SCRAPER_CAMPAIGNS_SQL),
     "scraper_campaign_timeline": (R.scraper_campaign_timeline, SC.SCRAPER_CAMPAIGN_TIMELINE_SQL),
+    "scraper_paths": (R.scraper_paths, SC.SCRAPER_PATHS_SQL),
+    "visits": (R.visits, CL.VISITS_SQL),
+    "return_after_block": (R.return_after_block, CL.RETURN_AFTER_BLOCK_SQL),
+    "traffic_rollup": (R.traffic_rollup, T.TRAFFIC_ROLLUP_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
     "upsert_request_table": (R.upsert_request_table, N.UPSERT_REQUEST_TABLE_SQL),
     "stream_rule_hits": (R.stream_rule_hits, ST.STREAM_RULE_HITS_SQL),

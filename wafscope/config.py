@@ -38,6 +38,7 @@ KNOWN_BOT_RULES = (
 IGNORED_BOT_USER_AGENTS = ("ios-de-1.0.0",)
 
 BLOCK_ACTION = "BLOCK"
+ALLOW_ACTION = "ALLOW"
 
 # Site paths.
 COLLAPSED_URI_PREFIX = "/ersatzteile-verschleissteile/"
@@ -62,6 +63,11 @@ ALERT_FACTOR = 3.0
 ALERT_MIN_DAYS = 7
 ALERT_BASELINE_DAYS = 28
 
+# A client without a session cookie ends its visit by more than so much silence.
+VISIT_GAP_MS = 30 * 60 * 1000
+# How long after a block a client's requests count as its return.
+RETURN_HORIZON_MS = 60 * 60 * 1000
+
 # Report limits.
 BLOCKED_LIMIT = 1000
 FASTEST_LIMIT = 1000

@@ -8,7 +8,7 @@ per-group list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafscope import config as C
@@ -70,6 +70,11 @@ def approx_heavy_ips(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+def _never_empty(text: Column) -> Column:
+    """Text that stays different for different values; sketches leave out empty text."""
+    return F.concat(F.lit("."), text)
+
+
 def approx_scraper_sessions(
     requests: DataFrame,
     max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS,
@@ -82,7 +87,7 @@ def approx_scraper_sessions(
     is one more value: a flag adds one when any candidate row had none.
     """
     ua = F.col("user_agent")
-    agents = F.hll_sketch_estimate(F.hll_sketch_agg(ua, lg_buckets))
+    agents = F.hll_sketch_estimate(F.hll_sketch_agg(_never_empty(ua), lg_buckets))
     est = F.coalesce(agents, F.lit(0)) + F.max(F.when(ua.isNull(), 1).otherwise(0))
     return (
         requests.where(scraper_candidates())
@@ -90,3 +95,24 @@ def approx_scraper_sessions(
         .agg(est.cast("double").alias("user_agents_est"))
         .where(F.col("user_agents_est") > F.lit(max_user_agents))
     )
+
+
+def daily_client_sketches(raw: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the client IPs for each firewall and day partition.
+
+    With ``2 ** 14`` buckets the standard error is 0.8%, and a sketch takes 16 KB.
+    """
+    return raw.groupBy("waf", "day").agg(F.hll_sketch_agg(_never_empty(F.col("httprequest.clientip")), lg_buckets).alias("clients"))
+
+
+def distinct_clients_between(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct client IPs of every range of a firewall's days, from their sketches.
+
+    For each first day, one pass over the later ones merges their sketches step
+    by step, so a range costs one merge however long it is.
+    """
+    first = sketches.select("waf", F.col("day").alias("from_day"))
+    days = first.join(sketches, "waf").where("from_day <= day")
+    onwards = Window.partitionBy("waf", "from_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.hll_sketch_estimate(F.hll_union_agg("clients").over(onwards))
+    return days.select("waf", "from_day", F.col("day").alias("to_day"), merged.cast("double").alias("client_ips_est"))

@@ -115,25 +115,27 @@ def heavy_user_agents(
     )
 
 
-def first_and_last_hour() -> list[Column]:
-    """UTC hour of the earliest request, and of the latest plus one."""
-    return [
-        hour_of_day(F.min("unixtime")).alias("first_hour"),
-        (hour_of_day(F.max("unixtime")) + F.lit(1)).alias("last_hour"),
-    ]
-
-
 def scraped_urls(
     scraped: DataFrame, limit: int = C.SCRAPED_URLS_LIMIT, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Canonical URLs the scraper sessions requested most, top ``limit`` per group."""
-    counted = scraped.groupBy(*partition_by, "uri_c").agg(
-        F.count(F.lit(1)).alias("num_requests"),
+    """Canonical URLs the scraper sessions requested most, top ``limit`` per group.
+
+    Requests that agree in all that is counted are summed first, since every
+    distinct count copies the rows that it gets.
+    """
+    keys = dict.fromkeys([*partition_by, "day", "uri_c", "user_agent", "uri", "c_session"])
+    summed = scraped.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("requests"), F.min("unixtime").alias("first"), F.max("unixtime").alias("last")
+    )
+    counted = summed.groupBy(*partition_by, "uri_c").agg(
+        F.sum("requests").alias("num_requests"),
         F.array_sort(F.collect_set("day")).alias("days"),
         count_distinct_keep_null(F.col("user_agent")).alias("user_agents"),
         count_distinct_keep_null(F.col("uri")).alias("full_uris"),
         count_distinct_keep_null(F.col("c_session")).alias("sessions"),
-        *first_and_last_hour(),
+        # UTC hour of the earliest request, and of the latest plus one.
+        hour_of_day(F.min("first")).alias("first_hour"),
+        (hour_of_day(F.max("last")) + F.lit(1)).alias("last_hour"),
     )
     return top_k(counted, count_order(["uri_c"]), limit, partition_by)
 
@@ -247,6 +249,38 @@ def scraped_products(
     return top_k(products, [F.asc_nulls_last("product")], limit, partition_by)
 
 
+def heavy_agent_products(
+    requests: DataFrame,
+    min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
+    limit: int = C.SCRAPED_PRODUCTS_LIMIT,
+    partition_by: Sequence[str] = (),
+    max_user_agents: int = C.SCRAPER_MAX_USER_AGENTS,
+    product_uri: str = C.PRODUCT_URI,
+) -> DataFrame:
+    """``scraped_products`` from one pass over the requests.
+
+    Requests are first summed by session, user agent and product.  From these
+    sums follow the scraper sessions and the heavy agents.
+    """
+    page = F.when(F.col("uri") == F.lit(product_uri), F.struct("product"))  # NULL for other pages
+    sums = (
+        requests.where(has_session())
+        .groupBy(*partition_by, "c_session", "user_agent", page.alias("page"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(scraper_candidates()).alias("candidates"))
+    )
+    of_agent = Window.partitionBy(*partition_by, "c_session", "user_agent").orderBy(F.desc("candidates"))
+    first = (F.row_number().over(of_agent) == 1) & (F.col("candidates") > 0)
+    products = (
+        sums.withColumn("new_agent", first)
+        .withColumn("agents", F.count_if("new_agent").over(Window.partitionBy(*partition_by, "c_session")))
+        .where((F.col("agents") > F.lit(max_user_agents)) & F.col("user_agent").isNotNull())
+        .withColumn("total", F.sum("requests").over(Window.partitionBy(*partition_by, "user_agent")))
+        .where((F.col("total") > F.lit(min_requests)) & F.col("page").isNotNull())
+        .select(*partition_by, "page.product").distinct()
+    )
+    return top_k(products, [F.asc_nulls_last("product")], limit, partition_by)
+
+
 def scraper_session_profile(scraped: DataFrame) -> DataFrame:
     """Requests, IPs, agents, URLs, days, blocks and time span of each scraper session."""
     return scraped.groupBy("c_session").agg(

@@ -289,3 +289,20 @@ LEFT JOIN all_sessions s ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.
 WHERE n.network IS NOT NULL
 GROUP BY p.waf, n.network
 HAVING count(s.c_session) > 0 AND count(s.c_session) / count(*) >= 0.9"""
+
+SCRAPER_PATHS_SQL = f"""WITH {ALL_SCRAPERS_CTE},
+walked AS (
+  SELECT p.waf, p.c_session, p.unixtime, p.uri, lag(p.uri) OVER (
+    PARTITION BY p.waf, p.c_session ORDER BY p.unixtime, p.uri) AS page_before
+  FROM parsed p SEMI JOIN all_sessions s ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+  WHERE p.unixtime IS NOT NULL AND p.uri IS NOT NULL
+),
+steps AS (
+  SELECT waf, c_session, uri, lead(uri) OVER walk AS second, lead(uri, 2) OVER walk AS third
+  FROM walked WHERE page_before IS DISTINCT FROM uri
+  WINDOW walk AS (PARTITION BY waf, c_session ORDER BY unixtime, uri)
+)
+SELECT waf, uri || ' > ' || second || ' > ' || third AS path, count(DISTINCT c_session) AS sessions,
+  count(*) AS occurrences
+FROM steps WHERE third IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT c_session) >= 2"""

@@ -153,3 +153,49 @@ def referer_hosts(tagged: DataFrame) -> DataFrame:
             F.count_distinct(F.when(scraped, F.col("c_session"))).alias("scraper_sessions"),
         )
     )
+
+
+def traffic_rollup(requests: DataFrame) -> DataFrame:
+    """Requests, blocks and distinct IPs for every combination of firewall, day, country and rule.
+
+    ``grouped_by`` names the columns that a row is about; the others are NULL.
+    Requests are summed by address first, so the 16 combinations multiply the
+    sums and not the log.
+    """
+    names = ["waf", "day", "country", "rule_id"]
+    by_ip = requests.groupBy("waf", "day", "country", F.col("terminating_rule").alias("rule_id"), "client_ip").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(_blocked()).alias("blocks")
+    )
+    rows = by_ip.cube(*names).agg(
+        *[F.grouping(name).alias(f"all_{name}") for name in names],
+        F.sum("requests").alias("num_requests"), F.sum("blocks").alias("blocked"), F.count_distinct("client_ip").alias("client_ips"),
+    )
+    grouped_by = F.concat_ws(",", *[F.when(F.col(f"all_{name}") == 0, F.lit(name)) for name in names])
+    return rows.select(grouped_by.alias("grouped_by"), *names, "num_requests", "blocked", "client_ips")
+
+
+def rule_in_force(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """Requests and blocks of each catalogue entry while it was in force.
+
+    The entry in force is the latest one of the firewall and rule that is not
+    later than the request; of several at one time, the one with the smallest
+    ``rule_action``.  Requests that no entry covers have NULL in its columns,
+    and those without a time or rule are left out.
+
+    The history of a rule is short, so it is joined as one row and searched
+    there.
+    """
+    keys = ["waf", "terminating_rule"]
+    histories = (
+        rules.groupBy("waf", F.col("rule_id").alias("terminating_rule"), "changed_at").agg(F.min("rule_action").alias("rule_action"))
+        .groupBy(*keys).agg(F.collect_list(F.struct("changed_at", "rule_action")).alias("history"))
+    )
+    then = F.timestamp_millis("unixtime")
+    in_force = F.array_max(F.filter("history", lambda entry: entry["changed_at"] <= then))
+    return (
+        requests.where(F.col("unixtime").isNotNull() & F.col("terminating_rule").isNotNull())
+        .join(histories, keys, "left")
+        .groupBy("waf", F.col("terminating_rule").alias("rule_id"), in_force.alias("entry"))
+        .agg(F.count(F.lit(1)).alias("num_requests"), F.count_if(_blocked()).alias("blocked"))
+        .select("waf", "rule_id", "entry.changed_at", "entry.rule_action", "num_requests", "blocked")
+    )

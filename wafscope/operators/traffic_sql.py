@@ -87,3 +87,16 @@ SELECT waf, day, referer_host, count(*) AS num_requests,
   count(*) FILTER (WHERE scraped) AS scraped_requests,
   count(DISTINCT CASE WHEN scraped THEN c_session END) AS scraper_sessions
 FROM tagged GROUP BY waf, day, referer_host"""
+
+TRAFFIC_ROLLUP_SQL = """SELECT
+  array_to_string(list_filter([
+    CASE WHEN grouping(waf) = 0 THEN 'waf' END, CASE WHEN grouping(day) = 0 THEN 'day' END,
+    CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(rule_id) = 0 THEN 'rule_id' END
+  ], lambda name: name IS NOT NULL), ',') AS grouped_by,
+  waf, day, country, rule_id, count(*) AS num_requests,
+  count(*) FILTER (WHERE action = 'BLOCK') AS blocked, count(DISTINCT client_ip) AS client_ips
+FROM (
+  SELECT waf, day, httprequest.country AS country, terminatingruleid AS rule_id, action, httprequest.clientip AS client_ip
+  FROM firewall_log
+)
+GROUP BY CUBE (waf, day, country, rule_id)"""

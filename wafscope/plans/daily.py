@@ -148,6 +148,13 @@ def _product():
     return search_term(F.col("params"))
 
 
+def _both_reports(raw: DataFrame, results_root: str, requests_root: str, scope: Scope, force: bool) -> list[tuple[str, int]]:
+    """Each result of both daily jobs and its row count."""
+    rate = daily_rate_limit_report(raw, results_root, scope, force).collect()
+    scraper = daily_scraper_report(raw, results_root, requests_root, scope, force).collect()
+    return [(r["result"], r["num_rows"]) for r in rate + scraper]
+
+
 def backfill_daily_reports(
     raw: DataFrame,
     results_root: str,
@@ -169,12 +176,51 @@ def backfill_daily_reports(
     ]
 
     def run(scope: Scope) -> list[tuple]:
-        # Each job returns one row per stored result (four and three rows).
-        rate = daily_rate_limit_report(raw, results_root, scope, force).collect()
-        scraper = daily_scraper_report(raw, results_root, requests_root, scope, force).collect()
-        return [(scope.waf, scope.iso_day, r["result"], r["num_rows"]) for r in rate + scraper]
+        found = _both_reports(raw, results_root, requests_root, scope, force)
+        return [(scope.waf, scope.iso_day, result, rows) for result, rows in found]
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
         done = list(pool.map(run, partitions))
     rows = [r for part in done for r in part]
     return spark.createDataFrame(rows, "waf string, day string, result string, num_rows bigint")
+
+
+def refresh_stale_reports(
+    raw: DataFrame, results_root: str, requests_root: str, parallel_days: int = 4
+) -> DataFrame:
+    """Recompute the stored results of every day that got more log records since.
+
+    A stored request day has one row for each log record it was made of, so a
+    count of the log tells which days are stale.  Their results are marked as
+    outdated before the request day is stored anew: a restart after a stop
+    finds either the day still stale or the missing results.  Nothing is
+    written for other days.
+
+    Returns one row per (waf, day, result): its ``status`` (``new``, ``kept``
+    or ``refreshed``) and its row count before and after.
+    """
+    spark = raw.sparkSession
+    # One row per (waf, day) partition of the log.
+    partitions = [(Scope(r["waf"], r["day"]), r["count"]) for r in raw.groupBy("waf", "day").count().orderBy("waf", "day").collect()]
+
+    def refresh(partition: tuple[Scope, int]) -> list[tuple]:
+        scope, records = partition
+        paths = {name: ST.result_path(results_root, scope, report, name) for report, name in C.EXPECTED_RESULTS}
+        before = {name: ST.last_stored_rows(spark, path) for name, path in paths.items()}
+        day_path = ST.request_day_path(requests_root, scope)
+        known = ST.stored_rows(spark, day_path)
+        if known != records:
+            for path in paths.values():
+                ST.mark_outdated(spark, path)
+            store_request_day(raw, requests_root, scope, force=True)
+        elif all(ST.stored_rows(spark, path) is not None for path in paths.values()):
+            return [(scope.waf, scope.iso_day, name, "kept", rows, rows) for name, rows in before.items()]
+        status = "new" if known is None and not any(rows is not None for rows in before.values()) else "refreshed"
+        found = _both_reports(raw, results_root, requests_root, scope, force=False)
+        return [(scope.waf, scope.iso_day, name, status, before[name], rows) for name, rows in found]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
+        rows = [row for part in pool.map(refresh, partitions) for row in part]
+    return spark.createDataFrame(
+        rows, "waf string, day string, result string, status string, rows_before bigint, num_rows bigint"
+    )

@@ -27,8 +27,12 @@ from wafscope.ml import sessions as MS
 from wafscope.ml import user_agents as UA
 from wafscope.operators import approx as AP
 from wafscope.operators import campaigns as CA
+from wafscope.operators import clients as CL
 from wafscope.operators import history as HI
+from wafscope.operators import infrastructure as IF
+from wafscope.operators import networks as NW
 from wafscope.operators import normalize as N
+from wafscope.operators import paths as PA
 from wafscope.operators import quality as QU
 from wafscope.operators import rate_limit as RL
 from wafscope.operators import scrapers as SC
@@ -282,10 +286,7 @@ def scraped_products(
     min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
 ) -> DataFrame:
     """Distinct products heavy scraper agents fetched inside scraper sessions."""
-    requests, sessions = _scraper_day(spark, data_dir, waf, day)
-    scraped = SC.scraper_requests(requests, sessions)
-    heavy = SC.heavy_user_agents(scraped, min_requests)
-    return SC.scraped_products(scraped, heavy, limit)
+    return SC.heavy_agent_products(_day(spark, data_dir, waf, day), min_requests, limit)
 
 
 def tag_scraped_requests(
@@ -766,7 +767,7 @@ def user_agent_bot_classifier(
     it anew.
     """
     requests = _all(spark, data_dir)
-    path = model_path or SE.work_dir(spark, "user_agent_model", data_dir, *train_days)
+    path = model_path or SE.work_dir(spark, "user_agent_model", data_dir, *train_days, as_of_now=True)
     if retrain or not UA.is_saved(spark, path):
         UA.save(UA.train(requests, train_days), path)
     model = UA.load(path)
@@ -839,7 +840,70 @@ def scraped_products_all_days(
     min_requests: int = C.HEAVY_USER_AGENT_MIN_REQUESTS,
 ) -> DataFrame:
     """The scraped-product report of every firewall and day partition."""
+    return SC.heavy_agent_products(_all(spark, data_dir), min_requests, limit, ALL_PARTITIONS)
+
+
+def refresh_stale_reports(
+    spark: SparkSession, data_dir: str, results_root: str | None = None, requests_root: str | None = None
+) -> DataFrame:
+    """Bring the stored daily results up to date after late deliveries.
+
+    By default the results lie in folders named after the tables as they are
+    now, where nothing is ever stale; name the roots of earlier results.
+    """
+    results, requests = _roots(spark, data_dir, results_root, requests_root)
+    return DA.refresh_stale_reports(_raw(spark, data_dir), results, requests)
+
+
+def rule_in_force(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Requests that each version of a firewall rule decided while it was in force.
+
+    ``rules`` is a catalogue with the earlier versions of its entries; by default
+    the catalogue in the data folder.
+    """
+    return TR.rule_in_force(_all(spark, data_dir), rules or TB.read_table(spark, data_dir, TB.WAF_RULES))
+
+
+def visits(spark: SparkSession, data_dir: str, gap_ms: int = C.VISIT_GAP_MS) -> DataFrame:
+    """Visits of clients that send no session cookie, ended by half an hour of silence."""
+    return CL.visits(_all(spark, data_dir), gap_ms)
+
+
+def return_after_block(
+    spark: SparkSession, data_dir: str, rules: Sequence[str] = (C.RATE_LIMIT_RULE,), horizon_ms: int = C.RETURN_HORIZON_MS
+) -> DataFrame:
+    """How soon and how often clients get through again after the rate limit blocked them."""
+    return CL.returns_after_block(_all(spark, data_dir), rules, horizon_ms)
+
+
+def network_matches(spark: SparkSession, data_dir: str, networks: DataFrame) -> DataFrame:
+    """Requests by the most specific of the listed ``networks`` that holds the client."""
+    return NW.network_matches(_all(spark, data_dir), networks)
+
+
+def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests by firewall, day, country and rule with the subtotals of every combination."""
+    return TR.traffic_rollup(_all(spark, data_dir))
+
+
+def distinct_clients_between(spark: SparkSession, data_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Estimated distinct client IPs over every range of days, from one stored summary a day.
+
+    The log is read only if there are no summaries yet.
+    """
+    path = summaries_path or SE.work_dir(spark, "client_sketches", data_dir, as_of_now=True)
+    ST.store_table(AP.daily_client_sketches(_raw(spark, data_dir)), path)
+    return AP.distinct_clients_between(spark.read.parquet(path))
+
+
+def shared_infrastructure(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Client IPs of scraper sessions, ranked by how central they are among them."""
     requests = _all(spark, data_dir)
-    scraped = SC.scraper_requests(requests, SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS), ALL_PARTITIONS)
-    heavy = SC.heavy_user_agents(scraped, min_requests, ALL_PARTITIONS)
-    return SC.scraped_products(scraped, heavy, limit, partition_by=ALL_PARTITIONS)
+    return IF.central_ips(requests, SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS), damping)
+
+
+def scraper_paths(spark: SparkSession, data_dir: str, length: int = 3, min_sessions: int = 2) -> DataFrame:
+    """Page sequences that several scraper sessions walk in the same order."""
+    requests = _all(spark, data_dir)
+    sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
+    return PA.shared_paths(SC.scraper_requests(requests, sessions, ALL_PARTITIONS), length, min_sessions)

@@ -15,6 +15,7 @@ from wafscope.config import Scope
 
 ROWS_MARKER = "_ROWS"
 SUCCESS_MARKER = "_SUCCESS"
+OUTDATED = " outdated"
 
 # CSV layout of stored results: header line, RFC 4180 quoting with doubled
 # quotes, NULL as an empty unquoted field, the empty string as "", white space
@@ -53,23 +54,41 @@ def hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def stored_rows(spark: SparkSession, path: str) -> int | None:
-    """Row count of a completely stored output, or None if it is not stored."""
+def _marker(spark: SparkSession, path: str) -> str:
+    """Text of an output's row marker, empty if it has none."""
     fs, base = hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
-    success = jvm.org.apache.hadoop.fs.Path(base, SUCCESS_MARKER)
     rows = jvm.org.apache.hadoop.fs.Path(base, ROWS_MARKER)
-    if not (fs.exists(success) and fs.exists(rows)):
-        return None
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(base, SUCCESS_MARKER)) or not fs.exists(rows):
+        return ""
     stream = fs.open(rows)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return int(reader.readLine().strip())
+        return (reader.readLine() or "").strip()
     finally:
         stream.close()
 
 
-def _mark_rows(spark: SparkSession, path: str, n: int) -> None:
+def stored_rows(spark: SparkSession, path: str) -> int | None:
+    """Row count of a completely stored output, or None if it is not stored or outdated."""
+    text = _marker(spark, path)
+    return int(text) if text.isdigit() else None
+
+
+def last_stored_rows(spark: SparkSession, path: str) -> int | None:
+    """Row count of a completely stored output, outdated or not, or None if there is none."""
+    text = _marker(spark, path).removesuffix(OUTDATED)
+    return int(text) if text else None
+
+
+def mark_outdated(spark: SparkSession, path: str) -> None:
+    """Let a stored output count as not stored, so that the next write replaces it."""
+    rows = stored_rows(spark, path)
+    if rows is not None:
+        _mark_rows(spark, path, f"{rows}{OUTDATED}")
+
+
+def _mark_rows(spark: SparkSession, path: str, n: int | str) -> None:
     fs, base = hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     out = fs.create(jvm.org.apache.hadoop.fs.Path(base, ROWS_MARKER), True)
@@ -143,19 +162,19 @@ def request_day_path(root: str, scope: Scope) -> str:
     return f"{root.rstrip('/')}/waf={scope.waf}/date={scope.iso_day}"
 
 
-def store_request_day(df: DataFrame, root: str, scope: Scope, force: bool = False) -> int:
-    """Store one normalised request day as Snappy Parquet; return its row count."""
-
-    spark = df.sparkSession
+def store_table(df: DataFrame, path: str, force: bool = False) -> int:
+    """Store a table as Snappy Parquet unless it is stored already; return its row count."""
 
     def write(frame: DataFrame, path: str) -> None:
         frame.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
-    def count_written(path: str) -> int:
-        # A row count of Parquet files reads only their footers.
-        return spark.read.parquet(path).count()
+    # A row count of Parquet files reads only their footers.
+    return _write_once(df, path, force, write, lambda path: df.sparkSession.read.parquet(path).count())
+
 
-    return _write_once(df, request_day_path(root, scope), force, write, count_written)
+def store_request_day(df: DataFrame, root: str, scope: Scope, force: bool = False) -> int:
+    """Store one normalised request day; return its row count."""
+    return store_table(df, request_day_path(root, scope), force)
 
 
 def read_request_day(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
