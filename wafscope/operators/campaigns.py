@@ -19,18 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wafscope.operators.scrapers import has_session
 from wafscope.session import checkpoint_dir
 
 
 def session_ip_edges(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct (c_session, client_ip) of every row carrying a listed session."""
     nodes = sessions.select("c_session").distinct()
-    return (
-        requests.where(F.col("client_ip").isNotNull())
-        .join(nodes, "c_session", "left_semi")
-        .select("c_session", "client_ip")
-        .distinct()
-    )
+    # The pairs are few beside the requests of a busy session.
+    pairs = requests.where(has_session() & F.col("client_ip").isNotNull()).select("c_session", "client_ip").distinct()
+    return pairs.join(nodes, "c_session", "left_semi")
 
 
 def connected_sessions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
