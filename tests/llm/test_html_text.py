@@ -1,6 +1,7 @@
 """Main text of pages made up for the test, in several templates."""
 
 import random
+import time
 
 from wafscope.llm.html_text import align, extract_main_text, find_main, main_text, parse, to_wrapper
 
@@ -49,7 +50,7 @@ def test_alignment_finds_optional_and_repeated_groups():
     assert main_text("<div>other layout</div>", {"main": "page/main", "template": []}) == "other layout"
 
 
-def test_drops_only_the_fixed_part_of_an_article(spark):
+def test_articles_stay_whole(spark):
     draw = random.Random(8)
     prose = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(12))
     rows, expected = [], {}
@@ -57,7 +58,7 @@ def test_drops_only_the_fixed_part_of_an_article(spark):
         title, first, second, steps = (prose() for _ in range(4))
         rows.append((i, f"http://fixed.example.com/{i}", f"<article><h1>{title}</h1><p>{first}</p><p>{second}</p><h2>Steps</h2><h3>First</h3><ol>{steps}</ol>"
                         "<h2>About us</h2><p>Write to us.</p></article>"))
-        expected[i] = "\n".join([title, first, second, "Steps", "First", steps])
+        expected[i] = "\n".join([title, first, second, "Steps", "First", steps, "About us", "Write to us."])
     # Many copies of one page, alone in having a last paragraph, among other pages.
     for i in range(20, 40):
         title, first = ("Copied", "The same text.") if i < 30 else (prose(), prose())
@@ -78,3 +79,30 @@ def test_names_that_only_mention_boilerplate_keep_the_text():
     assert [main_text(page, None) for page in kept] == ["text"] * len(kept)
     assert [main_text(f"<body>{part}<article>text</article>", None) for part in dropped] == ["text"] * len(dropped)
     assert [main_text(f"<article>text{part}</article>", None) for part in dropped] == ["text"] * len(dropped)
+
+
+def test_shared_notices_go_whatever_their_length_and_the_number_of_pages(spark):
+    draw = random.Random(9)
+    prose = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    rows, expected = [], {}
+    for pages in (2, 4, 40):
+        for length in (900, 1100):
+            notice = "n" * length
+            for i in range(pages):
+                key, text = len(rows), prose()
+                rows.append((key, f"http://h{pages}-{length}.example.com/{i}", f"<div><p>{text}</p><section>{notice}</section></div>"))
+                expected[key] = text
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["id"]: r["text"] for r in found.collect()} == expected
+
+
+def test_broken_markup_is_read_in_linear_time():
+    started = time.monotonic()
+    assert main_text("<div>" * 100_000 + "deep" + "</div>" * 100_000 + "<p>after", None) == "deep\nafter"
+    assert main_text("<nav>" * 100_000 + "menu" + "</nav>" * 100_000 + "<p>after", None) == "after"
+    assert main_text("<a " * 300_000, None) == " ".join(["<a"] * 300_000)
+    assert main_text("<! " * 300_000 + "</script " * 100_000, None).startswith("<! <!")
+    assert main_text("<script>" + "</script " * 300_000, None) == ""
+    assert main_text("<p>1 < 2 and <b title='>'>3</b> <i title=\"open>4</i>", None) == "1 < 2 and 3 4"
+    assert main_text("<script>if (a<b) x</script>text<!-- open", None) == "text"
+    assert time.monotonic() - started < 20

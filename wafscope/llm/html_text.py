@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -26,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+OPENING = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][\w:-]*)")
+ATTRIBUTES = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
@@ -54,9 +56,9 @@ NEUTRAL_WORDS = {
 }
 MAIN_TAGS = {"article", "main"}
 NEVER_SKIPPED = MAIN_TAGS | {"html", "body"}
-TEMPLATE_PAGES = 5
+TEMPLATE_PAGES = 2
 TASK_HOSTS = 2_000
-FIXED_CHARS = 1_000
+MOST_DEPTH = 150  # elements nested deeper are dissolved into the one around them
 
 
 def names_boilerplate(name: str) -> bool:
@@ -85,13 +87,39 @@ class Node:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
+def next_tag(page: str, at: int, last: int) -> tuple[int, int, str, str, str] | None:
+    """Start, end, slash, name and attributes of the next tag; comments and declarations have no name.
+
+    ``last`` is the place of the page's last ``>``.  A tag without one is text,
+    and a tag with an open quote ends at the next one.
+    """
+    while match := OPENING.search(page, at):
+        at = match.end()
+        if match[0] == "<!--":
+            stop = page.find("-->", at)
+            return match.start(), stop + 3 if stop >= 0 else len(page), "", "", ""
+        if at <= last:
+            whole = ATTRIBUTES.match(page, at) if match[2] else None
+            stop = whole.end() if whole else page.index(">", at) + 1
+            return match.start(), stop, match[1] or "", (match[2] or "").lower(), page[at : stop - 1]
+    return None
+
+
+def after_element(page: str, tag: str, at: int) -> int:
+    """Where the content after a closing tag begins."""
+    closing = re.compile(f"</{tag}\\b", re.I).search(page, at)
+    stop = page.find(">", closing.end()) if closing else -1
+    return stop + 1 if stop >= 0 else len(page)
+
+
 def parse(page: str) -> Node:
     """The block elements of a page; inline markup is dissolved into text.
 
     What holds the page's body, or its only articles, is no boilerplate.
     """
     root = Node("page")
-    open_nodes, text, at = [root], [], 0
+    open_nodes, text = [root], []
+    dissolved: Counter[str] = Counter()
     around_main: list[list[Node]] = []
 
     def end_block() -> None:
@@ -101,17 +129,20 @@ def parse(page: str) -> Node:
             if block:
                 open_nodes[-1].parts.append(block)
 
-    while match := TOKEN.search(page, at):
-        text.append(page[at : match.start()])
-        at = match.end()
-        closing, tag, attributes = match.groups()
-        tag = (tag or "").lower()
+    at, last = 0, page.rfind(">")
+    while found := next_tag(page, at, last):
+        start, stop, closing, tag, attributes = found
+        text.append(page[at:start])
+        at = stop
         if not tag or tag in INLINE:
             if tag == "br":
                 text.append(" ")
             continue
         end_block()
         if closing:
+            if dissolved[tag]:
+                dissolved[tag] -= 1
+                continue
             for depth in range(len(open_nodes) - 1, 0, -1):
                 if open_nodes[depth].tag == tag:
                     del open_nodes[depth:]
@@ -127,10 +158,12 @@ def parse(page: str) -> Node:
             for above in open_nodes:
                 above.skip = False
         if tag in RAW:
-            end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = after_element(page, tag, at)
         elif tag not in VOID and not attributes.endswith("/"):
-            open_nodes.append(node)
+            if len(open_nodes) < MOST_DEPTH or node.skip and not open_nodes[-1].skip:
+                open_nodes.append(node)
+            else:
+                dissolved[tag] += 1
     text.append(page[at:])
     end_block()
     if all(around_main):
@@ -165,7 +198,7 @@ def to_wrapper(node: Node, page: int | None = None) -> dict:
     page = text_digest(node) if page is None else page
     fixed = own_text(node)
     return {
-        "kind": node.kind, "often": "", "pages": [page], "chars": len(fixed), "fixed": fixed if len(fixed) < FIXED_CHARS else None,
+        "kind": node.kind, "often": "", "pages": [page], "chars": len(fixed), "fixed": fixed,
         "skip": node.skip, "inner": [] if node.skip else repeat_neighbours([to_wrapper(child, page) for child in node.children()]),
     }
 
@@ -183,7 +216,7 @@ def repeat_neighbours(inner: list[dict]) -> list[dict]:
     for item in inner:
         if result and result[-1]["kind"] == item["kind"]:
             fixed = None if result[-1]["fixed"] is None or item["fixed"] is None else f"{result[-1]['fixed']}\n{item['fixed']}"
-            result[-1] = align(result[-1], item) | {"often": "+", "fixed": fixed if len(fixed or "") < FIXED_CHARS else None}
+            result[-1] = align(result[-1], item) | {"often": "+", "fixed": fixed}
         else:
             result.append(item)
     return result
@@ -235,6 +268,10 @@ def find_main(item: dict, path: tuple[str, ...] = ()) -> tuple[str, ...] | None:
     return here
 
 
+def digest(text: str) -> str:
+    return xxhash.xxh3_128_hexdigest(text.encode("utf-8", "surrogatepass"))
+
+
 def template_parts(item: dict) -> dict | None:
     """The template parts inside an element of the wrapper, by their places among its inner elements.
 
@@ -251,7 +288,7 @@ def template_parts(item: dict) -> dict | None:
         level = int(tag[1]) if tag in HEADINGS else 7
         fixed = not part["inner"] and len(part["pages"]) >= TEMPLATE_PAGES and (part["fixed"] or "").strip()
         if fixed and not (level < 7 and (loose_text or below > level)):
-            places[str(place)] = {"fixed": part["fixed"]}
+            places[str(place)] = {"fixed": digest(part["fixed"])}
             continue
         if inner := template_parts(part):
             places[str(place)] = inner
@@ -261,8 +298,13 @@ def template_parts(item: dict) -> dict | None:
 
 
 def reading_rules(wrapper: dict) -> dict:
-    """Where a host's pages hold their main text, and which parts are template."""
-    return {"main": "/".join(find_main(wrapper)), "template": template_parts(wrapper)}
+    """Where a host's pages hold their main text, and which parts are template.
+
+    What a marked article holds belongs to it, even if other articles say the same.
+    """
+    main = find_main(wrapper)
+    marked = main[-1].split(".")[0] == "article"
+    return {"main": "/".join(main), "template": None if marked else template_parts(wrapper)}
 
 
 def known_places(node: Node, template: dict | None) -> dict[int, dict]:
@@ -275,7 +317,7 @@ def known_places(node: Node, template: dict | None) -> dict[int, dict]:
     for a, b, size in SequenceMatcher(None, kinds, template["kinds"], autojunk=False).get_matching_blocks():
         for k in range(size):
             place = template["places"].get(str(b + k))
-            if place and ("fixed" not in place or place["fixed"] == "\n".join(map(own_text, runs[a + k]))):
+            if place and ("fixed" not in place or place["fixed"] == digest("\n".join(map(own_text, runs[a + k])))):
                 found |= {id(child): place for child in runs[a + k]}
     return found
 
