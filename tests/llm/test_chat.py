@@ -45,3 +45,25 @@ def test_schema_faults_and_empty_table(spark):
     assert schema_faults({"q": "x", "n": None}, SCHEMA) == [] and schema_faults([], SCHEMA) == ["$: not of type object"]
     assert schema_faults({"n": True}, SCHEMA) == ["$.q: missing", "$.n: not of type integer or null"]
     assert format_chats(spark.createDataFrame([], "conv_id string, turn int, role string, text string"), {}).count() == 0
+
+
+def strict(text):
+    """Read JSON as the standard has it, without NaN and infinities."""
+    def refuse(name):
+        raise AssertionError(name)
+
+    return json.loads(text, parse_constant=refuse)
+
+
+def test_odd_json_is_kept_as_valid_json(spark):
+    half = '{"tool_call_id": "a\\ud83d", "content": "cut \\ud83d"}'
+    odd = [
+        '{"tool_call_id": "n", "content": NaN}', '{"tool_call_id": "n", "content": 1e999}',
+        '{"tool_call_id": "d", "content": ' + "[" * 3000 + "]" * 3000 + "}", '{"tool_call_id": "d", "content": ' + "[" * 500 + "]" * 500 + "}",
+    ]
+    rows = [("k", i, "tool", text) for i, text in enumerate([half, *odd])]
+    rows.append(("k", 9, "assistant", json.dumps({"tool_calls": [{"id": "e", "name": "find", "arguments": "[" * 9000}, {"id": "f", "name": "find", "arguments": "-Infinity"}]})))
+    found = format_chats(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"), {"find": SCHEMA}).collect()
+    contents = {r["turn"]: strict(r["json"]).get("content") for r in found if r["kind"] != "call"}
+    assert contents == {0: "cut \ufffd", **{i: text for i, text in enumerate(odd, 1)}}
+    assert all(r["faults"] == ["$: not of type object", "no result"] for r in found if r["kind"] == "call")

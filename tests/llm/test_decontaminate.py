@@ -30,9 +30,10 @@ def test_finds_what_exact_containment_finds(spark, monkeypatch):
         spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int"),
         spark.createDataFrame(items, "item_id long, text string"),
     ).collect()
+    whole = lambda text: min(shingles(text, 1000), default="")
     expected = {
         (d, i): len(a & b) / len(b) for d, text in docs for i, item in items
-        if (b := shingles(item)) and (a := shingles(text, min(5, len(min(b).split())))) is not None and len(a & b) >= 0.8 * len(b)
+        if (b := shingles(item)) and len((a := shingles(text)) & b) >= 0.8 * len(b) and (len(min(b).split()) == 5 or whole(text) == whole(item))
     }
     assert {(r["id"], r["item_id"]): round(r["containment"], 9) for r in found} == {k: round(v, 9) for k, v in expected.items()}
     assert len(expected) > 60
@@ -45,7 +46,7 @@ def test_empty_tables(spark):
 
 
 def test_short_items_and_scripts_without_spaces(spark):
-    items = [(1, "Name the capital"), (2, "今天天气很好，我们去公园。"), (3, "สวัสดีครับ"), (4, "天气")]
-    docs = [(1, "Please name the capital of it, and more."), (2, "他说今天天气很好，我们去公园。然后走了"), (3, "และ สวัสดีครับ ทุกคน"), (4, "name a capital")]
+    items = [(1, "Name the capital"), (5, "The"), (2, "今天天气很好，我们去公园。"), (3, "สวัสดีครับ"), (4, "天气")]
+    docs = [(1, "Please name the capital of it, and more."), (5, "The first line.\n- name the capital!\nThe last"), (6, "the"), (2, "他说今天天气很好，我们去公园。然后走了"), (3, "และ สวัสดีครับ ทุกคน"), (4, "name a capital")]
     found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (2, 4), (3, 3)]
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(2, 2), (2, 4), (3, 3), (5, 1), (6, 5)]

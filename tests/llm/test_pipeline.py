@@ -3,6 +3,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -28,6 +30,14 @@ def test_rows_without_id_are_told_apart(spark, data_root):
         assert stage(spark, docs, os.path.join(data_root, "sf0.001")).count() == len(rows)
 
 
+def test_columns_named_like_those_of_the_stages_stay(spark, data_root):
+    folder, names = os.path.join(data_root, "sf0.001"), ["chosen", "count", "leaked", "quality_score", "row", "key", "id", "kept"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({name: F.col("doc_id") for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+        assert docs.where(" AND ".join(f"{column} = doc_id" for column in names)).count() == docs.count() > 0, name
+
+
 def test_cuts_repeated_passages_of_51_words(spark, data_root):
     draw = random.Random(3)
     prose = lambda words: " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(3, 6))) for _ in range(words))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wafscope.session import checkpoint_dir
 
+MOST_NESTING = 100
 JSON_TYPES = {"string": str, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
@@ -31,7 +32,7 @@ def has_type(value: object, kind: str) -> bool:
 
 
 def canonical_json(value: object) -> str:
-    """One text for equal values."""
+    """One text for equal values; half of a split character becomes a replacement mark."""
 
     def plain(item: object) -> object:
         if isinstance(item, float) and item.is_integer():
@@ -40,7 +41,27 @@ def canonical_json(value: object) -> str:
             return {key: plain(inner) for key, inner in item.items()}
         return [plain(inner) for inner in item] if isinstance(item, list) else item
 
-    return json.dumps(plain(value), ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    text = json.dumps(plain(value), ensure_ascii=False, sort_keys=True, separators=(",", ":"), allow_nan=False)
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def nesting(value: object) -> int:
+    """How deep lists and objects lie in each other."""
+    depth, level = 0, [value]
+    while level := [inner for item in level if isinstance(item, (dict, list)) for inner in (item.values() if isinstance(item, dict) else item)]:
+        depth += 1
+    return depth
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text.  NaN, infinities and very deep nesting are a ``ValueError`` like broken JSON."""
+    try:
+        value = json.loads(text)
+    except RecursionError:
+        value = None
+    if value is None and text.strip() != "null" or nesting(value) > MOST_NESTING:
+        raise ValueError("nested too deeply")
+    return json.loads(canonical_json(value))
 
 
 def schema_faults(value: object, schema: dict, path: str = "$") -> list[str]:
@@ -80,7 +101,7 @@ def read_messages(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             for row in batch.to_pylist():
                 base = {"conv_id": row["conv_id"], "turn": row["turn"], "role": row["role"], "part": 0}
                 try:
-                    body = json.loads(row["text"]) if (row["text"] or "").lstrip().startswith("{") else None
+                    body = read_json(row["text"]) if (row["text"] or "").lstrip().startswith("{") else None
                 except ValueError:
                     body = None
                 calls = body.get("tool_calls") if isinstance(body, dict) else None
@@ -92,7 +113,7 @@ def read_messages(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                         arguments, name = call.get("arguments"), call.get("name")
                         if isinstance(arguments, str):
                             try:
-                                arguments = json.loads(arguments)
+                                arguments = read_json(arguments)
                             except ValueError:
                                 pass
                         known = schemas.get(name) if isinstance(name, str) else None

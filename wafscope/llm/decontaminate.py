@@ -13,6 +13,7 @@ are looked up among all shingles of the document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wafscope.llm.textbytes import code_points, find_words, letter_tables, mix, shingle_hashes, word_hashes
+from wafscope.llm.textbytes import code_points, find_words, in_unspaced_script, letter_tables, mix, shingle_hashes, word_hashes
 
 MINHASHES = 16
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 20
 
 
+def plain_words(text: str) -> list[str]:
+    """The words of a text in lower case."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def text_shingles(
     column: pa.Array, sizes: list[int], tables: tuple[np.ndarray, np.ndarray]
 ) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
@@ -56,9 +62,14 @@ def minhash_values(shingles: np.ndarray, count: int) -> np.ndarray:
 class ItemIndex:
     """MinHash values of a block of items, partitioned by shingle count."""
 
-    def __init__(self, items: list[np.ndarray], threshold: float) -> None:
+    def __init__(self, items: list[np.ndarray], threshold: float, partitions: list[tuple] | None = None) -> None:
         self.items, self.threshold = items, threshold
-        self.partitions: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
+        self.partitions: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = partitions or []
+        if partitions is None:
+            self.partition()
+
+    def partition(self) -> None:
+        items = self.items
         sizes = np.array([len(item).bit_length() for item in items])
         for size in sorted(set(sizes.tolist()) - {0}):
             members = np.flatnonzero(sizes == size)
@@ -105,9 +116,11 @@ def contained_items(
     A row for each document row and item whose share of contained shingles is
     at least ``threshold``.  Case and punctuation don't count, and in scripts
     without spaces each character is a word.  An item with fewer than
-    ``shingle_words`` words is found wherever a document has the same words in
-    a row.  NULL, empty and wordless texts match nothing.  Repeated rows give repeated results.  The items are
-    searched in blocks of a fixed size, each small enough for every task.
+    ``shingle_words`` words is found where it is a whole line or the whole text,
+    and in scripts without spaces wherever a document has the same characters in
+    a row.  NULL, empty and wordless texts match nothing.  Repeated rows give
+    repeated results.  The items are searched in blocks of a fixed size, each
+    small enough for every task.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     listed = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
@@ -125,16 +138,22 @@ def contained_items(
             for size in sorted({size for size, own in shingles if len(own)})
         }
         item_ids = rows["item_id"].combine_chunks()
-        index = docs.sparkSession.sparkContext.broadcast(indexes)
+        # Items of few words in scripts with spaces, which are everyday words inside other texts.
+        everyday = {
+            place: plain_words(text) for place, ((size, own), text) in enumerate(zip(shingles, rows["text"].to_pylist()))
+            if len(own) and size < shingle_words and not in_unspaced_script(np.array([ord(c) for c in text])).any()
+        }
+        index = docs.sparkSession.sparkContext.broadcast({size: vars(found) for size, found in indexes.items()})
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            letters, known = letter_tables(), index.value
+            letters, known = letter_tables(), {size: ItemIndex(**found) for size, found in index.value.items()}
             for batch in batches:
                 found = [
                     (row, item, share)
                     for row, (_, made) in enumerate(text_shingles(batch["text"], list(known), letters))
                     for size, hashes in made.items()
                     for item, share in known[size].search(hashes)
+                    if item not in everyday or everyday[item] in map(plain_words, [batch["text"][row].as_py(), *batch["text"][row].as_py().splitlines()])
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [

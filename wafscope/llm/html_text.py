@@ -27,6 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wafscope.session import checkpoint_dir
+
 OPENING = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][\w:-]*)")
 ATTRIBUTES = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
@@ -58,6 +60,7 @@ MAIN_TAGS = {"article", "main"}
 NEVER_SKIPPED = MAIN_TAGS | {"html", "body"}
 TEMPLATE_PAGES = 2
 TASK_HOSTS = 2_000
+BROADCAST_CHARS = 16_000_000
 MOST_DEPTH = 150  # elements nested deeper are dissolved into the one around them
 
 
@@ -390,11 +393,15 @@ def extract_main_text(
     one.  Pages whose URL is NULL or names no host share a wrapper.  Repeated
     rows and equal or NULL ids are all kept.
     """
+    checkpoint_dir(pages.sparkSession)
     source = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"),
     ).withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit("")))
-    rules = infer_wrappers(source)
+    rules = infer_wrappers(source).checkpoint()
+    size = rules.agg(F.sum(F.length("rules"))).first()[0] or 0
+    if size <= BROADCAST_CHARS:  # else Spark splits the pages of a busy host among tasks
+        rules = F.broadcast(rules)
 
     @F.arrow_udf("string")
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -178,11 +178,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     A text that is NULL or has no letter, and any text if the model knows no
     language, gets ``und`` with score 0.  A column of that name is replaced.
     """
-    spread = docs.sparkSession.sparkContext.broadcast(model)
+    spread = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain values, which any worker can read
 
     @F.arrow_udf("name string, score double")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables, fitted = letter_tables(), spread.value
+        tables, fitted = letter_tables(), LanguageModel(**spread.value)
         for column in texts:
             names, scores = [], []
             for grams, counts in letter_grams(column, tables):

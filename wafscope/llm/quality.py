@@ -152,11 +152,11 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataF
     column of that name in ``docs`` is replaced.
     """
     docs = docs.drop("quality_score")
-    spread = docs.sparkSession.sparkContext.broadcast(model)
+    spread = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain values, which any worker can read
 
     @F.arrow_udf("double")
     def rate(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables, fitted = letter_tables(), spread.value
+        tables, fitted = letter_tables(), QualityModel(**spread.value)
         for column in texts:
             margins = np.array([
                 (fitted.weights[row] @ fitted.ratios[row]) / max(np.linalg.norm(fitted.ratios[row]), 1e-9)
