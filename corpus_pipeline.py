@@ -6,7 +6,7 @@ with the same columns; the last returns their batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafscope.llm import decontaminate, packing, quality, queries, simhash, suffix_dedup
@@ -15,10 +15,16 @@ from wafscope.session import checkpoint_dir
 PASSAGE_BYTES = 240  # passages of over 50 ordinary words have at least so many
 
 
+def whole_row() -> Column:
+    """A document in one column, apart from the stages' own columns whatever its names."""
+    return F.struct("*").alias("row")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted to their labelled part, accepts."""
     model = queries.quality_model(docs, queries.table(spark, folder, "labels"))
-    return quality.score(docs, model).where(F.col("quality_score") >= queries.GOOD_SCORE).drop("quality_score")
+    rows = docs.select(whole_row(), "text")
+    return quality.score(rows, model).where(F.col("quality_score") >= queries.GOOD_SCORE).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,11 +35,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     groups = simhash.near_duplicate_groups(docs)
     chosen = groups.where("id = component OR id IS NULL").groupBy(F.col("id").alias("chosen")).count().checkpoint()
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")))
+    kept = docs.select(whole_row(), "doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")))
     if not chosen.where("count > 1").isEmpty():
         again = F.col("count") > 1
         kept = kept.where(~again).unionAll(kept.where(again).dropDuplicates(["doc_id", "text"]))
-    return kept.select(docs.columns)
+    return kept.select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         docs.select(key.alias("key"), "text"), queries.table(spark, folder, "benchmark"), id_col="key"
     )
     leaked = found.select(F.col("id").alias("leaked")).distinct()
-    return docs.join(leaked, key.eqNullSafe(F.col("leaked")), "left_anti")
+    return docs.select(whole_row(), key.alias("key")).join(leaked, F.col("key").eqNullSafe(F.col("leaked")), "left_anti").select("row.*")
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
