@@ -3,7 +3,7 @@
 from tests.rawlog import T0, frame, row
 from wafscope.plans.ingest import BROKEN_RECORD, QUARANTINED_LOG, import_json_logs, ingest, merge_batch, request_table
 from wafscope.schema import RAW_LOG
-from wafscope.sources.versions import current_parts, read_current, read_parts
+from wafscope.sources.storage import read_rows
 
 
 def ids(df):
@@ -24,8 +24,8 @@ def test_second_landing_keeps_the_first(spark, scratch):
     assert counts(ingest(second, *roots)) == {"2024/01/01": (1, 1, 0, 0), "2024/01/02": (1, 0, 1, 0)}
     for again in (first, second):
         ingest(again, *roots)
-    assert ids(read_current(spark, roots[0], RAW_LOG)) == ["a", "b", "c"]
-    held = read_current(spark, roots[1], QUARANTINED_LOG).collect()
+    assert ids(read_rows(spark, roots[0], RAW_LOG)) == ["a", "b", "c"]
+    held = read_rows(spark, roots[1], QUARANTINED_LOG).collect()
     assert [r["reason"] for r in held] == ["null_timestamp"]
 
 
@@ -33,13 +33,13 @@ def test_merging_late_then_early_moves_the_row(spark, scratch):
     late = frame(spark, [row(requestid="a", day="2024/01/02", ingested_ms=T0 + 90_000)])
     early = frame(spark, [row(requestid="a", ingested_ms=T0 + 10), row(requestid="b", ingested_ms=T0 + 10)])
     assert merge_batch(late, scratch) == [("BC", "2024/01/02")]
-    before = current_parts(spark, scratch)
+    before = request_table(spark, scratch)
     assert merge_batch(early, scratch) == [("BC", "2024/01/01"), ("BC", "2024/01/02")]
     assert merge_batch(late, scratch) == []
     found = sorted((r["requestid"], r["day"]) for r in request_table(spark, scratch).collect())
     assert found == [("a", "2024/01/01"), ("b", "2024/01/01")]
     # A reader that began before the merge still finds its rows.
-    assert read_parts(spark, scratch, request_table(spark, scratch).schema, before).count() == 1
+    assert [r["day"] for r in before.collect()] == ["2024/01/02"]
 
 
 def test_equal_delivery_times_have_one_outcome(spark, scratch):
@@ -58,7 +58,7 @@ def test_large_days_are_written_to_several_files(spark, scratch):
         ingest(rows, f"{scratch}/accepted", f"{scratch}/quarantined")
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len(read_current(spark, f"{scratch}/accepted", RAW_LOG).inputFiles()) > 1
+    assert len(read_rows(spark, f"{scratch}/accepted", RAW_LOG).inputFiles()) > 1
 
 
 def test_json_import_sets_broken_lines_aside(spark, scratch):
@@ -75,5 +75,5 @@ def test_json_import_sets_broken_lines_aside(spark, scratch):
         assert [(r["requestid"], r["waf"], r["day"], r["uri"], r["terminating_rule"]) for r in found] == [
             ("r1", "BC", "2024/01/01", '/ü\n"', "rate-limit")
         ]
-    aside = read_current(spark, f"{scratch}/broken", BROKEN_RECORD).collect()
+    aside = read_rows(spark, f"{scratch}/broken", BROKEN_RECORD).collect()
     assert [(r["text"], r["source"]) for r in aside] == [(cut, f"{scratch}/bc")]

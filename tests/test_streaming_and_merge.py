@@ -9,7 +9,7 @@ from wafscope import reports as R
 from wafscope.functions import utc_date
 from wafscope.plans.ingest import merge_batch, request_table
 from wafscope.schema import RAW_LOG
-from wafscope.sources.versions import read_current
+from wafscope.sources.storage import read_rows
 from wafscope.sources.tables import firewall_log
 from wafscope.streaming.rates import fastest_ips_stream
 from wafscope.streaming.requests import STREAM_COLUMNS, request_table_stream
@@ -104,9 +104,9 @@ def test_merge_is_independent_of_batching(spark, sf001, scratch):
 
 def test_ingest_rerun_adds_nothing(spark, sf001, scratch):
     first = R.ingest_firewall_log(spark, sf001, out_root=scratch)
-    landed = read_current(spark, f"{scratch}/accepted", RAW_LOG).count()
+    landed = read_rows(spark, f"{scratch}/accepted", RAW_LOG).count()
     second = R.ingest_firewall_log(spark, sf001, out_root=scratch)
-    assert read_current(spark, f"{scratch}/accepted", RAW_LOG).count() == landed
+    assert read_rows(spark, f"{scratch}/accepted", RAW_LOG).count() == landed
     assert same_rows(first, second)
     totals = first.agg(*[F.sum(c) for c in ["received", "accepted", "duplicates", "quarantined"]]).first()
     assert totals[0] == totals[1] + totals[2] + totals[3]

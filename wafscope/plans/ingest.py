@@ -1,8 +1,7 @@
 """Landing delivered log records, and merging them into the request table.
 
-Both jobs add to what is stored.  They change only the firewalls and days they
-have rows for, running one twice over the same input adds nothing, and their
-tables can be read meanwhile (see ``sources.versions``).
+Both jobs only add files to what is stored, so their tables can be read
+meanwhile, and running one twice over the same input adds nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from wafscope.operators import normalize as N
 from wafscope.operators.quality import has_request_id
 from wafscope.schema import RAW_LOG, REQUEST_COLUMNS, REQUEST_TABLE
 from wafscope.session import checkpoint_dir
-from wafscope.sources import versions as V
+from wafscope.sources import storage as ST
 from wafscope.sources.tables import read_json_records, read_logs
 
 QUARANTINED_LOG = StructType([*RAW_LOG, StructField("reason", StringType())])
@@ -80,15 +79,12 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
     checkpoint_dir(spark)
     marked = raw.select(*RAW_LOG.names).withColumn("reason", _quarantine_reason())
     usable = marked.where(F.col("reason").isNull()).drop("reason")
-    landed = V.current_parts(spark, accepted_root)
-    repeated = repeated_deliveries(usable, V.read_parts(spark, accepted_root, RAW_LOG, landed)).checkpoint()
+    repeated = repeated_deliveries(usable, ST.read_rows(spark, accepted_root, RAW_LOG)).checkpoint()
     rid = F.col("httprequest.requestid")
     ids = repeated.select(rid.alias("_id")).distinct()
     once = usable.join(ids, rid == F.col("_id"), "left_anti")
     fresh = once.unionByName(repeated.where("status = 'new'").drop("status"))
-    added = V.write_version(fresh, accepted_root)
-    if added:
-        V.commit(spark, accepted_root, [*landed, *added])
+    ST.append_rows(fresh, accepted_root)
     set_aside(marked.where(F.col("reason").isNotNull()), quarantine_root, QUARANTINED_LOG)
     duplicates = repeated.where("status = 'duplicate'").groupBy("waf", "day").agg(F.count(F.lit(1)).alias("_repeats"))
     repeats = F.coalesce("_repeats", F.lit(0))
@@ -105,15 +101,10 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
 
 def set_aside(unusable: DataFrame, root: str, schema: StructType) -> None:
     """Add unusable records to the quarantine, but for those that it holds already."""
-    spark = unusable.sparkSession
-    held = V.current_parts(spark, root)
     digest = F.sha2(F.to_json(F.struct(*schema.names)), 256)
-    known = V.read_parts(spark, root, schema, held).select(digest.alias("_digest"))
-    added = V.write_version(
-        unusable.select(*schema.names).withColumn("_digest", digest).join(known, "_digest", "left_anti").drop("_digest"), root
-    )
-    if added:
-        V.commit(spark, root, [*held, *added])
+    known = ST.read_rows(unusable.sparkSession, root, schema).select(digest.alias("_digest"))
+    new = unusable.select(*schema.names).withColumn("_digest", digest).join(known, "_digest", "left_anti")
+    ST.append_rows(new.drop("_digest"), root)
 
 
 # A line that is no whole record, and its event time if that could be read.
@@ -151,6 +142,8 @@ STORED_REQUESTS = StructType(
     [StructField("requestid", StringType()), StructField("waf", StringType()), *REQUEST_TABLE,
      StructField("ingested_at", TimestampType())]
 )
+# How many earlier rows of its request id a stored row has replaced.
+REPLACED = "replaced"
 
 
 def first_of_each_id(rows: DataFrame, *then: str) -> DataFrame:
@@ -164,37 +157,40 @@ def first_of_each_id(rows: DataFrame, *then: str) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(by_id)).where("_rank = 1").drop("_rank")
 
 
+def stored_requests(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored row of each request id that no later one has replaced.
+
+    Few requests are ever replaced, so the ids to leave out are few.
+    """
+    rows = ST.read_rows(spark, table_root, StructType([*STORED_REQUESTS, StructField(REPLACED, LongType())]))
+    gone = rows.where(F.col(REPLACED) > 0).select("requestid", F.explode(F.sequence(F.lit(0), F.col(REPLACED) - 1)).alias(REPLACED))
+    return rows.join(gone, ["requestid", REPLACED], "left_anti")
+
+
 def merge_batch(batch: DataFrame, table_root: str) -> list[tuple[str, str]]:
     """Merge delivered records into the stored request table.
 
     A new request id is added; a known one is replaced if the batch holds an
-    earlier delivery.  Days that only gain rows get further files; only days
-    that lose a row are written anew.  Returns the firewalls and days that
-    changed, whose reports are out of date.
+    earlier delivery.  The new row says which row it replaces, so a merge only
+    adds files, and a reader sees all of it or nothing.  Returns the firewalls
+    and days that changed, whose reports are out of date.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
     rows = N.normalize(batch.where(has_request_id()), extra=("requestid", "waf", "ingested_at"))
     incoming = first_of_each_id(rows.select(*STORED_REQUESTS.names))
-    parts = V.current_parts(spark, table_root)
-    stored = V.read_parts(spark, table_root, STORED_REQUESTS, parts)
-    known = stored.join(incoming.select("requestid"), "requestid", "left_semi").select(*STORED_REQUESTS.names)
+    known = stored_requests(spark, table_root).join(incoming.select("requestid"), "requestid", "left_semi")
     # Of equal rows the stored one wins, so merging a batch again changes nothing.
-    both = known.withColumn("_new", F.lit(1)).unionByName(incoming.withColumn("_new", F.lit(2)))
-    winners = first_of_each_id(both, "_new").where("_new = 2").drop("_new").checkpoint()
-    if winners.isEmpty():
-        return []
-    replaced = stored.join(winners.select("requestid"), "requestid", "left_semi")
-    losing = {(r["waf"], r["day"]) for r in replaced.select("waf", "day").distinct().collect()}
-    anew = [part for part in parts if part[:2] in losing]
-    left = V.read_parts(spark, table_root, STORED_REQUESTS, anew).join(
-        winners.select("requestid"), "requestid", "left_anti"
-    )
-    added = V.write_version(winners.unionByName(left), table_root)
-    V.commit(spark, table_root, [*(part for part in parts if part[:2] not in losing), *added])
-    return sorted(losing | {part[:2] for part in added})
+    both = known.drop(REPLACED).withColumn("_new", F.lit(1)).unionByName(incoming.withColumn("_new", F.lit(2)))
+    winners = first_of_each_id(both, "_new").where("_new = 2").drop("_new")
+    losers = known.select("requestid", (F.col(REPLACED) + 1).alias(REPLACED), F.struct("waf", "day").alias("_from"))
+    placed = winners.join(losers, "requestid", "left").withColumn(REPLACED, F.coalesce(REPLACED, F.lit(0).cast("bigint"))).checkpoint()
+    changed = placed.select(F.explode(F.array("_from", F.struct("waf", "day"))).alias("part")).where("part IS NOT NULL").distinct().collect()
+    if changed:
+        ST.append_rows(placed.drop("_from"), table_root)
+    return sorted(tuple(r["part"]) for r in changed)
 
 
 def request_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The merged request table: one row per request id."""
-    return V.read_current(spark, table_root, STORED_REQUESTS).select(*MERGED_COLUMNS)
+    return stored_requests(spark, table_root).select(*MERGED_COLUMNS)

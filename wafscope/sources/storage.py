@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wafscope.config import Scope
 
@@ -230,3 +231,20 @@ def list_result_files(spark: SparkSession, root: str, report: str, name: str) ->
         F.regexp_extract("path", _PATH_PARTS, 3).alias("day"),
         "path",
     )
+
+
+# Tables that grow: Parquet folders by firewall and day to which jobs only add
+# files, so they can be read while they grow.
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to a table by ``waf`` and ``day``, with as many files as each day's size asks for."""
+    rows.hint("rebalance", "waf", "day").write.mode("append").partitionBy("waf", "day").parquet(path)
+
+
+def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that ``append_rows`` writes; empty if nothing has been added yet."""
+    fs, folder = hadoop_path(spark, path)
+    if not fs.exists(folder) or not any(status.isDirectory() for status in fs.listStatus(folder)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
