@@ -77,7 +77,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
+    """What is left of each document without the 400-byte strings that occur twice, as digest and as ``text``.
+
+    Where a cut falls inside a character, ``text`` has a replacement mark.
+    """
     found = suffix_dedup.remove_repeated_passages(table(spark, folder, "documents"))
     return found.select(
         F.col("id").alias("doc_id"),
@@ -85,6 +88,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
