@@ -83,6 +83,7 @@ SQL_CASES = {
     "scraper_paths": (R.scraper_paths, SC.SCRAPER_PATHS_SQL),
     "visits": (R.visits, CL.VISITS_SQL),
     "return_after_block": (R.return_after_block, CL.RETURN_AFTER_BLOCK_SQL),
+    "header_fingerprints": (R.header_fingerprints, T.HEADER_FINGERPRINTS_SQL),
     "traffic_rollup": (R.traffic_rollup, T.TRAFFIC_ROLLUP_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
     "upsert_request_table": (R.upsert_request_table, N.UPSERT_REQUEST_TABLE_SQL),

@@ -6,7 +6,7 @@ on the per-row path.
 """
 
 from wafscope.functions.cookies import session_cookie
-from wafscope.functions.headers import header_value
+from wafscope.functions.headers import header_order, header_value
 from wafscope.functions.labels import has_label, label_suffix
 from wafscope.functions.times import (
     epoch_seconds,
@@ -28,6 +28,7 @@ __all__ = [
     "event_time",
     "floor_div",
     "has_label",
+    "header_order",
     "header_value",
     "hour_of_day",
     "label_suffix",

@@ -23,3 +23,13 @@ def header_value(headers: Column, name: str) -> Column:
     wanted = name.lower()
     matches = F.filter(headers, lambda h: ascii_lower(h["name"]) == F.lit(wanted))
     return F.try_element_at(matches, F.lit(1))["value"]
+
+
+def header_order(headers: Column, leave_out: tuple[str, ...] = ("cookie", "referer")) -> Column:
+    """Header names in their order, in lower case and joined by commas.
+
+    Names in ``leave_out`` come and go within one client, so they don't count.
+    NULL for a NULL list, empty if no name is left.
+    """
+    names = F.transform(headers, lambda h: ascii_lower(h["name"]))
+    return F.array_join(F.filter(names, lambda name: name.isNotNull() & ~name.isin(*leave_out)), ",")

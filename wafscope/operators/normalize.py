@@ -15,6 +15,7 @@ from wafscope.functions import (
     canonical_uri,
     event_time,
     has_label,
+    header_order,
     header_value,
     label_suffix,
     search_term,
@@ -60,6 +61,7 @@ def derived_columns() -> dict[str, Column]:
         "product": search_term(F.col("params")),
         "user_agent": header_value(headers, "user-agent"),
         "referer": header_value(headers, "referer"),
+        "header_order": header_order(headers),
         "c_session": session_cookie(F.col("cookie")),
         "bot_verified": has_label(labels, _P + C.LABEL_BOT_VERIFIED),
         "bot_category": label_suffix(labels, _P + C.LABEL_BOT_CATEGORY),

@@ -48,6 +48,7 @@ raw_fields AS (
     nullif(regexp_extract(httprequest.args, '(?s).*search=([^&]+)', 1), '') AS product,
     {_first_header('user-agent')} AS user_agent,
     {_first_header('referer')} AS referer,
+    httprequest.headers AS headers,
     {_first_header('cookie')} AS cookie,
     {_has_label('bot:verified')} AS bot_verified,
     {_label_rest('bot:category:')} AS bot_category,

@@ -199,3 +199,14 @@ def rule_in_force(requests: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("num_requests"), F.count_if(_blocked()).alias("blocked"))
         .select("waf", "rule_id", "entry.changed_at", "entry.rule_action", "num_requests", "blocked")
     )
+
+
+def header_fingerprints(tagged: DataFrame) -> DataFrame:
+    """Traffic and scraping of clients that send their headers in the same order.
+
+    The order outlasts changed user agents and addresses.
+    """
+    return tagged.groupBy("waf", F.col("header_order").alias("fingerprint")).agg(
+        F.count(F.lit(1)).alias("num_requests"), F.count_if("scraped").alias("num_scraped"),
+        F.count_distinct("user_agent").alias("user_agents"), F.count_distinct("client_ip").alias("client_ips"),
+    )

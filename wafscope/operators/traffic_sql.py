@@ -2,6 +2,7 @@
 
 from wafscope.functions.uris import URL_HOST_PATTERN
 from wafscope.operators.normalize_sql import PARSED_LOG_CTE
+from wafscope.operators.scrapers_sql import ALL_SCRAPERS_CTE
 
 RULE_HITS_DAILY_SQL = f"""WITH {PARSED_LOG_CTE}
 SELECT waf, day, terminating_rule, action, count(*) AS num_requests,
@@ -100,3 +101,12 @@ FROM (
   FROM firewall_log
 )
 GROUP BY CUBE (waf, day, country, rule_id)"""
+
+HEADER_FINGERPRINTS_SQL = f"""WITH {ALL_SCRAPERS_CTE}
+SELECT p.waf, array_to_string(list_filter(
+    list_transform(headers, lambda h: translate(h.name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')),
+    lambda name: name IS NOT NULL AND name NOT IN ('cookie', 'referer')), ',') AS fingerprint,
+  count(*) AS num_requests, count(s.c_session) AS num_scraped,
+  count(DISTINCT p.user_agent) AS user_agents, count(DISTINCT p.client_ip) AS client_ips
+FROM parsed p LEFT JOIN all_sessions s ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
+GROUP BY ALL"""

@@ -907,3 +907,8 @@ def scraper_paths(spark: SparkSession, data_dir: str, length: int = 3, min_sessi
     requests = _all(spark, data_dir)
     sessions = SC.scraper_sessions(requests, partition_by=ALL_PARTITIONS)
     return PA.shared_paths(SC.scraper_requests(requests, sessions, ALL_PARTITIONS), length, min_sessions)
+
+
+def header_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients by the order of their header names, with how much of each is scraping."""
+    return TR.header_fingerprints(_all_tagged(spark, data_dir))
