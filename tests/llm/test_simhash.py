@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from wafscope.llm.components import connected_components
-from wafscope.llm.simhash import fingerprint_links, near_duplicate_groups
+from wafscope.llm.simhash import block_masks, fingerprint_links, near_duplicate_groups
 
 
 def brute_fingerprint(text, size=3):
@@ -41,7 +41,7 @@ def test_groups_match_brute_force(spark):
     assert [found[i]["component"] for i in ids] == brute_components(ids, prints)
 
 
-def test_crowded_slices_are_split_without_losing_links(spark):
+def test_crowded_blocks_are_split_without_losing_links(spark):
     draw = random.Random(8)
     base = draw.getrandbits(64)
     prints = sorted({base ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(9))) for _ in range(900)})
@@ -56,6 +56,17 @@ def test_crowded_slices_are_split_without_losing_links(spark):
     assert len({min(found) for found in groups.values()}) == len(groups)
 
 
+def test_near_fingerprints_always_share_blocks():
+    draw = random.Random(5)
+    for bits in range(6):
+        masks = block_masks(bits)
+        for _ in range(300):
+            apart = sum(1 << b for b in draw.sample(range(64), bits))
+            assert any(apart & mask == 0 for mask in masks)
+        # Unlike fingerprints have to agree on many bits before they meet.
+        assert min((mask % (1 << 64)).bit_count() for mask in masks) >= 3 * (64 // (bits + 3))
+
+
 def test_long_chains_and_loops(spark):
     chain = [(i, i + 1) for i in range(300)] + [(900, 900), (None, 4), (700, 701), (700, 701)]
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

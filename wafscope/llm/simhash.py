@@ -5,19 +5,22 @@ shingles have that bit set in their XXH64 hash.  Texts are near-duplicates
 when a chain of fingerprints that differ in at most ``max_bits`` bits joins
 them.
 
-Equal fingerprints collapse first, so copies cost nothing.  Fingerprints that
-differ in at most ``max_bits`` bits agree on at least one of ``max_bits + 1``
-slices of their bits, so only fingerprints that share a slice meet.  Those
-that meet are cut into tiles by population count; tiles whose counts differ by
-more than ``max_bits`` cannot hold a pair and are never brought together, all
-others are compared whole by exclusive-or and bit counts.  A slice value that
-very many fingerprints share is spread over one task per pair of tiles.  Each
-comparison returns a spanning forest of its links, not all pairs.
+Equal fingerprints collapse first, so copies cost nothing.  The 64 bits are cut
+into ``max_bits + 3`` blocks.  Fingerprints that differ in at most ``max_bits``
+bits agree on at least three of them, so only fingerprints that share three
+blocks meet: for three bits that is half the fingerprint, which few unlike
+texts share however many there are.  Those that meet are cut into tiles by
+population count; tiles whose counts differ by more than ``max_bits`` cannot
+hold a pair and are never brought together, all others are compared whole by
+exclusive-or and bit counts.  Blocks that very many fingerprints share are
+spread over one task per pair of tiles.  Each comparison returns a spanning
+forest of its links, not all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from wafscope.session import checkpoint_dir
 
 HASH_SEED = 42
 TILE_ROWS = 4096
+SHARED_BLOCKS = 3
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -132,6 +136,14 @@ def tile_links(values: np.ndarray, groups: np.ndarray, max_bits: int, tile: int
     return labels
 
 
+def block_masks(max_bits: int) -> list[int]:
+    """Every choice of ``SHARED_BLOCKS`` blocks of the 64 bits, as signed masks."""
+    blocks = max_bits + SHARED_BLOCKS
+    bits = [(1 << 64 * (i + 1) // blocks) - (1 << 64 * i // blocks) for i in range(blocks)]
+    masks = [sum(chosen) for chosen in combinations(bits, SHARED_BLOCKS)]
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints of each near-duplicate group.
 
@@ -139,20 +151,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, tile_rows: int = TIL
     connect exactly the fingerprints that chains of at most ``max_bits``
     differing bits connect.
     """
-    slices = max_bits + 1
-    edges = [64 * i // slices for i in range(slices + 1)]
     parts = [
-        F.struct(
-            F.lit(i).alias("part"),
-            F.shiftrightunsigned("fingerprint", edges[i])
-            .bitwiseAND(F.lit((1 << (edges[i + 1] - edges[i])) - 1)).alias("value"),
-        )
-        for i in range(slices)
+        F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value"))
+        for i, mask in enumerate(block_masks(max_bits))
     ]
     members = prints.select(
-        "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(*parts)).alias("slice")
-    ).select("fingerprint", "ones", "slice.part", "slice.value")
-    # Tiles of the slice values that more than one tile's worth of rows share:
+        "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(*parts)).alias("shared")
+    ).select("fingerprint", "ones", "shared.part", "shared.value")
+    # Tiles of the blocks that more than one tile's worth of rows share:
     # how many tiles each population count needs, at most 65 entries a value.
     crowded = (
         members.groupBy("part", "value", "ones").count()
