@@ -84,6 +84,7 @@ SQL_CASES = {
     "visits": (R.visits, CL.VISITS_SQL),
     "return_after_block": (R.return_after_block, CL.RETURN_AFTER_BLOCK_SQL),
     "header_fingerprints": (R.header_fingerprints, T.HEADER_FINGERPRINTS_SQL),
+    "traffic_surges": (R.traffic_surges, T.TRAFFIC_SURGES_SQL),
     "traffic_rollup": (R.traffic_rollup, T.TRAFFIC_ROLLUP_SQL),
     "ingest_firewall_log": (R.ingest_firewall_log, Q.INGEST_FIREWALL_LOG_SQL),
     "upsert_request_table": (R.upsert_request_table, N.UPSERT_REQUEST_TABLE_SQL),
@@ -95,5 +96,6 @@ SQL_CASES = {
     ),
     "stream_sliding_ip_rate": (R.stream_sliding_ip_rate, ST.STREAM_SLIDING_IP_RATE_SQL),
     "stream_scraper_sessions": (R.stream_scraper_sessions, ST.STREAM_SCRAPER_SESSIONS_SQL),
+    "stream_block_returns": (R.stream_block_returns, ST.STREAM_BLOCK_RETURNS_SQL),
     "stream_request_table": (R.stream_request_table, ST.STREAM_REQUEST_TABLE_SQL),
 }

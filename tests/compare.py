@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("firewall_log", "waf_rules", "result_files", "bot_rate_rows", "scraped_product_rows")
+TABLES = ("firewall_log", "waf_rules", "result_files", "bot_rate_rows", "scraped_product_rows", "scraped_url_rows", "scraper_agent_rows")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

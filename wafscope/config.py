@@ -68,6 +68,11 @@ VISIT_GAP_MS = 30 * 60 * 1000
 # How long after a block a client's requests count as its return.
 RETURN_HORIZON_MS = 60 * 60 * 1000
 
+# Traffic surges above this multiple of the median within so many seconds before and after.
+SURGE_FACTOR = 3.0
+SURGE_MIN_REQUESTS = 50
+SURGE_BASELINE_SECONDS = 12 * 3600
+
 # Report limits.
 BLOCKED_LIMIT = 1000
 FASTEST_LIMIT = 1000

@@ -87,6 +87,24 @@ def current_files_named(
     return cur
 
 
+def scraper_history(urls: DataFrame, agents: DataFrame, products: DataFrame) -> DataFrame:
+    """The three stored scraper results as one table; ``result`` tells them apart.
+
+    Columns that a result doesn't have are NULL.
+    """
+    inner = F.expr("substring(days, 2, length(days) - 2)")
+    days = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ", "))
+    parts = {
+        C.RESULT_SCRAPED_URLS: urls.withColumn("days", days), C.RESULT_SCRAPER_USER_AGENTS: agents,
+        C.RESULT_SCRAPED_PRODUCTS: products,
+    }
+    found = [part.withColumn("result", F.lit(name)) for name, part in parts.items()]
+    return found[0].unionByName(found[1], True).unionByName(found[2], True).select(
+        "waf", "day", "result", "line_no", "uri_c", "user_agent", "product", "num_requests", "days", "user_agents",
+        "full_uris", "sessions", "first_hour", "last_hour", "num_scraped", "diff", "window_in_hours",
+    )
+
+
 def report_history_rows(result_files: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of the current fastest-bot result files, with firewall and day."""
     current = current_files_named(result_files).select("file_id", "waf", "day")

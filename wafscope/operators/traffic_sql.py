@@ -110,3 +110,32 @@ SELECT p.waf, array_to_string(list_filter(
   count(DISTINCT p.user_agent) AS user_agents, count(DISTINCT p.client_ip) AS client_ips
 FROM parsed p LEFT JOIN all_sessions s ON p.waf = s.waf AND p.day = s.day AND p.c_session = s.c_session
 GROUP BY ALL"""
+
+TRAFFIC_SURGES_SQL = f"""WITH {PARSED_LOG_CTE},
+windows AS (SELECT waf, time_window, count(*) AS total FROM parsed WHERE unixtime IS NOT NULL GROUP BY ALL),
+usual AS (
+  SELECT *, median(total) OVER (PARTITION BY waf ORDER BY time_window
+    RANGE BETWEEN INTERVAL 12 HOUR PRECEDING AND INTERVAL 12 HOUR FOLLOWING) AS baseline
+  FROM windows
+),
+high AS (
+  SELECT *, time_window - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY waf ORDER BY time_window) AS surge
+  FROM usual WHERE total > 50 AND total > 3 * baseline
+),
+clients AS (
+  SELECT h.waf, h.surge, p.client_ip, count(*) AS n, count(*) FILTER (WHERE p.action = 'BLOCK') AS blocks
+  FROM high h JOIN parsed p ON p.waf = h.waf AND p.time_window = h.time_window WHERE p.unixtime IS NOT NULL GROUP BY ALL
+),
+sources AS (
+  SELECT waf, surge, sum(n)::BIGINT AS num_requests, sum(blocks)::BIGINT AS blocked, count(client_ip) AS client_ips,
+    first(client_ip ORDER BY n DESC, client_ip) FILTER (WHERE client_ip IS NOT NULL) AS top_client_ip,
+    max(n) FILTER (WHERE client_ip IS NOT NULL) AS top_requests
+  FROM clients GROUP BY ALL
+),
+spans AS (
+  SELECT waf, surge, min(time_window) AS started, max(time_window) + INTERVAL 5 MINUTE AS ended,
+    arg_min(baseline, time_window) AS baseline
+  FROM high GROUP BY ALL
+)
+SELECT waf, started, ended, num_requests, baseline, blocked, client_ips, top_client_ip, top_requests
+FROM spans JOIN sources USING (waf, surge)"""

@@ -36,6 +36,7 @@ from wafscope.operators import paths as PA
 from wafscope.operators import quality as QU
 from wafscope.operators import rate_limit as RL
 from wafscope.operators import scrapers as SC
+from wafscope.operators import surges as SU
 from wafscope.operators import traffic as TR
 from wafscope.plans import daily as DA
 from wafscope.plans import ingest as IN
@@ -44,6 +45,7 @@ from wafscope.sources import tables as TB
 from wafscope.sources.tables import busiest_day, firewall_log, scoped
 from wafscope.streaming import rates as SR
 from wafscope.streaming import requests as SQ
+from wafscope.streaming import returns as SB
 from wafscope.streaming import sessions as SS
 from wafscope.streaming import source as SO
 
@@ -570,6 +572,18 @@ def report_history_rows(spark: SparkSession, results_root: str) -> DataFrame:
     )
 
 
+def scraper_report_history(spark: SparkSession, results_root: str) -> DataFrame:
+    """All stored scraper result rows, with firewall, day and result name."""
+    urls, agents = (
+        ST.read_result_history(spark, results_root, C.SCRAPER_REPORT, name, schema)
+        for name, schema in (
+            (C.RESULT_SCRAPED_URLS, SCH.SCRAPED_URL_RESULT), (C.RESULT_SCRAPER_USER_AGENTS, SCH.SCRAPER_AGENT_RESULT)
+        )
+    )
+    products = ST.read_column_history(spark, results_root, C.SCRAPER_REPORT, C.RESULT_SCRAPED_PRODUCTS, "product")
+    return HI.scraper_history(urls, agents, products)
+
+
 # Approximate statistics ------------------------------------------------------
 
 
@@ -748,6 +762,22 @@ def stream_request_table(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(out).select(*SQ.STREAM_COLUMNS)
 
 
+def stream_block_returns(
+    spark: SparkSession, data_dir: str, rules: Sequence[str] = (C.RATE_LIMIT_RULE,), horizon_ms: int = C.RETURN_HORIZON_MS,
+    root: str | None = None,
+) -> DataFrame:
+    """Returns of blocked clients, followed on the stream up to the end of the log.
+
+    The end closes the stream, so a log that has grown since is followed anew.
+    """
+    root = root or SE.work_dir(spark, "stream_block_returns", data_dir, *rules, horizon_ms, as_of_now=True)
+    stream = SB.block_returns_stream(SO.with_end(_log_stream(spark, data_dir), f"{root}/end"), rules, horizon_ms)
+    SO.append_to_files(stream, f"{root}/out", f"{root}/checkpoint")
+    SO.end_log(spark, f"{root}/end")
+    SO.append_to_files(stream, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{root}/out")
+
+
 # Learned scores --------------------------------------------------------------
 
 TRAINING_DAYS = ("2026/05/04", "2026/05/05", "2026/05/06", "2026/05/07", "2026/05/08")
@@ -886,6 +916,13 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.traffic_rollup(_all(spark, data_dir))
 
 
+def traffic_surges(
+    spark: SparkSession, data_dir: str, factor: float = C.SURGE_FACTOR, min_requests: int = C.SURGE_MIN_REQUESTS
+) -> DataFrame:
+    """Surges in a firewall's whole traffic, with their size and sources."""
+    return SU.traffic_surges(_all(spark, data_dir), factor, min_requests)
+
+
 def distinct_clients_between(spark: SparkSession, data_dir: str, summaries_path: str | None = None) -> DataFrame:
     """Estimated distinct client IPs over every range of days, from one stored summary a day.
 

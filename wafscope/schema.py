@@ -102,6 +102,30 @@ FASTEST_BOT_RESULT = T.StructType(
     ]
 )
 
+# Rows of the stored scraper result files; a CSV file holds the days as text.
+SCRAPED_URL_RESULT = T.StructType(
+    [
+        T.StructField("uri_c", T.StringType()),
+        T.StructField("num_requests", T.LongType()),
+        T.StructField("days", T.StringType()),
+        T.StructField("user_agents", T.LongType()),
+        T.StructField("full_uris", T.LongType()),
+        T.StructField("sessions", T.LongType()),
+        T.StructField("first_hour", T.LongType()),
+        T.StructField("last_hour", T.LongType()),
+    ]
+)
+
+SCRAPER_AGENT_RESULT = T.StructType(
+    [
+        T.StructField("user_agent", T.StringType()),
+        T.StructField("num_requests", T.LongType()),
+        T.StructField("num_scraped", T.LongType()),
+        T.StructField("diff", T.LongType()),
+        T.StructField("window_in_hours", T.LongType()),
+    ]
+)
+
 WAF_RULES = T.StructType(
     [
         T.StructField("rule_id", T.StringType()),

@@ -219,6 +219,26 @@ def read_result_history(
     )
 
 
+def read_column_history(spark: SparkSession, root: str, report: str, name: str, column: str) -> DataFrame:
+    """Rows of a result with a single text column over all stored firewalls and days.
+
+    A NULL is an empty line there, which CSV readers skip.  Each file, whose
+    length the report limits, is therefore read whole and cut into its records.
+    """
+    pattern = f"{root.rstrip('/')}/*/{report}/*/{name}.csv"
+    files = spark.read.text(pattern, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
+    text = F.regexp_replace("value", "\r\n", "\n")
+    text = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
+    # A record ends at a line break outside quotes.
+    records = F.regexp_extract_all(text, F.lit(r'((?:"[^"]*+"|[^"\n]++)*+)\n'), F.lit(1))
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine")}
+    value = F.when(F.col("record") != "", F.from_csv("record", f"{column} string", options)[column])
+    return files.select("_file", F.posexplode(records).alias("line_no", "record")).where("line_no > 0").select(
+        F.regexp_extract("_file", _PATH_PARTS, 1).alias("waf"), F.regexp_extract("_file", _PATH_PARTS, 3).alias("day"),
+        "line_no", value.alias(column),
+    )
+
+
 def list_result_files(spark: SparkSession, root: str, report: str, name: str) -> DataFrame:
     """Every stored file of one result, header-only files included: waf, day, path.
 

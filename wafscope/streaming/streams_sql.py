@@ -68,3 +68,16 @@ SELECT {_REQUEST_COLUMNS} FROM ordered
 WHERE prev IS NULL OR epoch_ms(ingested_at) - epoch_ms(prev) > 3600000
 UNION ALL
 SELECT {_REQUEST_COLUMNS} FROM parsed WHERE requestid IS NULL OR requestid = ''"""
+
+STREAM_BLOCK_RETURNS_SQL = f"""WITH {PARSED_LOG_CTE},
+counted AS (SELECT * FROM parsed WHERE unixtime IS NOT NULL AND client_ip IS NOT NULL AND {_ON_TIME}),
+windows AS (
+  SELECT waf, client_ip, time_window, count(*) AS blocks, max(unixtime) AS last_block
+  FROM counted WHERE action = 'BLOCK' AND terminating_rule = 'rate-limit' GROUP BY ALL
+)
+SELECT w.waf, w.client_ip, w.time_window, min(w.blocks) AS blocks, count(p.unixtime) AS returns,
+  min(p.unixtime) - min(w.last_block) AS first_return_ms
+FROM windows w LEFT JOIN counted p
+  ON p.waf = w.waf AND p.client_ip = w.client_ip AND p.action = 'ALLOW'
+  AND p.unixtime > w.last_block AND p.unixtime <= w.last_block + 3600000
+GROUP BY w.waf, w.client_ip, w.time_window"""
