@@ -8,8 +8,8 @@ time.  Rows are normalised in the JVM first; the state is kept per hash bucket
 of the request id, so one call of the vectorised state function handles all
 the ids of a bucket in a micro-batch instead of one call per id.  No watermark
 is set, because it would drop rows that arrive out of order or in a tie with
-the latest.  A bucket forgets ids two hours older than its latest arrival, so
-rows up to an hour out of order are still recognised as repeats.
+the latest.  A bucket forgets ids that arrived over an hour before its latest
+arrival: nothing that arrives later can be their repeat.
 
 The number of buckets bounds how many tasks share the work, so it defaults
 to the session's shuffle partition count, which Spark also pins in a
@@ -38,7 +38,6 @@ from wafscope.schema import REQUEST_COLUMNS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPEAT_WINDOW_MS = 3_600_000
-KEPT_MS = 2 * REPEAT_WINDOW_MS
 STREAM_COLUMNS = ("requestid", "waf", "ingested_at", *REQUEST_COLUMNS)
 ARRIVAL = ["requestid", "_at_ms"]
 # Order of deliveries that arrived at the same time, NULL last.
@@ -71,7 +70,7 @@ def _first_deliveries(
     latest = rows.groupby("requestid", sort=False)["_at_ms"].max()
     if state.exists:
         latest = pd.concat([seen, latest]).groupby(level=0).max()
-    latest = latest[latest + KEPT_MS >= latest.max()]
+    latest = latest[latest + REPEAT_WINDOW_MS >= latest.max()]
     state.update((latest.index.tolist(), latest.astype("int64").tolist()))
     kept = rows[keep.to_numpy()]
     if len(kept):
