@@ -8,6 +8,7 @@ from wafscope import reports as R
 CASES = [
     (R.stream_fastest_bot_user_agents, {"min_rate": 2}, 1),
     (R.stream_rule_hits, {}, 2),
+    (R.stream_fastest_ips, {"min_rate": 2}, 2),
     (R.stream_block_returns, {}, 1),
 ]
 
