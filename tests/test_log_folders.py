@@ -9,6 +9,7 @@ CASES = [
     (R.stream_fastest_bot_user_agents, {"min_rate": 2}, 1),
     (R.stream_rule_hits, {}, 2),
     (R.stream_fastest_ips, {"min_rate": 2}, 2),
+    (R.stream_scraper_sessions, {"max_user_agents": 2}, 1),
     (R.stream_block_returns, {}, 1),
 ]
 
