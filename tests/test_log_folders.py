@@ -10,6 +10,7 @@ CASES = [
     (R.stream_rule_hits, {}, 2),
     (R.stream_fastest_ips, {"min_rate": 2}, 2),
     (R.stream_scraper_sessions, {"max_user_agents": 2}, 1),
+    (R.stream_sliding_ip_rate, {"min_rate": 2}, 10),
     (R.stream_block_returns, {}, 1),
 ]
 
