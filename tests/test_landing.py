@@ -1,7 +1,10 @@
 """Landing and merging add to what is stored, whatever the order of deliveries."""
 
 from tests.rawlog import T0, frame, row
-from wafscope.plans.ingest import BROKEN_RECORD, QUARANTINED_LOG, import_json_logs, ingest, merge_batch, request_table
+from wafscope.plans import ingest as landing
+from wafscope.plans.ingest import (
+    BROKEN_RECORD, QUARANTINED_LOG, import_json_logs, ingest, merge_batch, request_table,
+)
 from wafscope.schema import RAW_LOG
 from wafscope.sources.storage import read_rows
 
@@ -77,3 +80,17 @@ def test_json_import_sets_broken_lines_aside(spark, scratch):
         ]
     aside = read_rows(spark, f"{scratch}/broken", BROKEN_RECORD).collect()
     assert [(r["text"], r["source"]) for r in aside] == [(cut, f"{scratch}/bc")]
+
+
+def test_a_merge_compares_only_repeated_requests(spark, scratch, monkeypatch):
+    compared, choose = [], landing.first_of_each_id
+
+    def counted(rows, *then):
+        compared.append(rows.count())
+        return choose(rows, *then)
+
+    monkeypatch.setattr(landing, "first_of_each_id", counted)
+    for start in (0, 299):
+        merge_batch(frame(spark, [row(requestid=f"r{i}") for i in range(start, start + 300)]), scratch)
+    assert request_table(spark, scratch).count() == 599
+    assert max(compared) < 20

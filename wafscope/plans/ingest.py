@@ -41,6 +41,41 @@ def _same(left: str, right: str) -> Column:
     return same
 
 
+# A filter of ids has so many words of 64 bits at most: a few megabytes, however many ids it stands for.
+FILTER_WORDS = 1 << 18
+
+
+def id_filter(ids: DataFrame) -> DataFrame:
+    """A small table that tells which request ids are certainly not among ``ids`` (one column)."""
+    hashed = ids.select(F.xxhash64(ids.columns[0]).alias("_hash"))
+    bit = F.expr("shiftleft(1L, CAST(pmod(shiftright(_hash, 32), 64) AS INT))")
+    return hashed.groupBy(F.pmod("_hash", F.lit(FILTER_WORDS)).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def told_apart(rows: DataFrame, requestid: str, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose id is certainly not in the filter ``known``, and all others.
+
+    The filter goes to every task, so no row is shuffled for this.  The second
+    part also holds a few rows whose id only looks like one in the filter.
+    """
+    value = F.xxhash64(requestid)
+    found = F.getbit("_bits", F.pmod(F.shiftright(value, 32), F.lit(64)).cast("int")) == 1
+    marked = rows.join(F.broadcast(known), F.pmod(value, F.lit(FILTER_WORDS)) == F.col("_word"), "left")
+    marked = marked.withColumn("_found", F.coalesce(found, F.lit(False)))
+    return marked.where(~F.col("_found")).select(*rows.columns), marked.where("_found").select(*rows.columns)
+
+
+def ids_met_again(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Filter of the ids that come twice in ``delivered``, or there and in ``stored``.
+
+    Both have the id as their only column.  Of the stored ids, only those that
+    may have been delivered now are shuffled.
+    """
+    _, candidates = told_apart(stored, stored.columns[0], id_filter(delivered))
+    again = delivered.unionAll(candidates).groupBy(delivered.columns[0]).count().where("count > 1")
+    return id_filter(again.select(delivered.columns[0])).checkpoint()
+
+
 def repeated_deliveries(usable: DataFrame, landed: DataFrame) -> DataFrame:
     """Rows whose request id comes twice or has landed before, with their ``status``.
 
@@ -160,11 +195,12 @@ def first_of_each_id(rows: DataFrame, *then: str) -> DataFrame:
 def stored_requests(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored row of each request id that no later one has replaced.
 
-    Few requests are ever replaced, so the ids to leave out are few.
+    Few requests are ever replaced, so only rows that may be are compared.
     """
     rows = ST.read_rows(spark, table_root, StructType([*STORED_REQUESTS, StructField(REPLACED, LongType())]))
     gone = rows.where(F.col(REPLACED) > 0).select("requestid", F.explode(F.sequence(F.lit(0), F.col(REPLACED) - 1)).alias(REPLACED))
-    return rows.join(gone, ["requestid", REPLACED], "left_anti")
+    kept, others = told_apart(rows, "requestid", id_filter(gone.select("requestid")))
+    return kept.unionByName(others.join(gone, ["requestid", REPLACED], "left_anti"))
 
 
 def merge_batch(batch: DataFrame, table_root: str) -> list[tuple[str, str]]:
@@ -177,17 +213,24 @@ def merge_batch(batch: DataFrame, table_root: str) -> list[tuple[str, str]]:
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    rows = N.normalize(batch.where(has_request_id()), extra=("requestid", "waf", "ingested_at"))
-    incoming = first_of_each_id(rows.select(*STORED_REQUESTS.names))
-    known = stored_requests(spark, table_root).join(incoming.select("requestid"), "requestid", "left_semi")
+    rows = N.normalize(batch.where(has_request_id()), extra=("requestid", "waf", "ingested_at")).select(*STORED_REQUESTS.names)
+    stored = stored_requests(spark, table_root)
+    again = ids_met_again(rows.select("requestid"), stored.select("requestid"))
+    # Most ids are new and come once; only the others are compared, and shuffled for it.
+    new, others = told_apart(rows, "requestid", again)
+    incoming = first_of_each_id(others)
+    known = told_apart(stored, "requestid", again)[1].join(incoming.select("requestid"), "requestid", "left_semi")
     # Of equal rows the stored one wins, so merging a batch again changes nothing.
     both = known.drop(REPLACED).withColumn("_new", F.lit(1)).unionByName(incoming.withColumn("_new", F.lit(2)))
     winners = first_of_each_id(both, "_new").where("_new = 2").drop("_new")
     losers = known.select("requestid", (F.col(REPLACED) + 1).alias(REPLACED), F.struct("waf", "day").alias("_from"))
-    placed = winners.join(losers, "requestid", "left").withColumn(REPLACED, F.coalesce(REPLACED, F.lit(0).cast("bigint"))).checkpoint()
-    changed = placed.select(F.explode(F.array("_from", F.struct("waf", "day"))).alias("part")).where("part IS NOT NULL").distinct().collect()
+    never = F.lit(0).cast("bigint")
+    placed = winners.join(losers, "requestid", "left").withColumn(REPLACED, F.coalesce(REPLACED, never)).checkpoint()
+    part = F.struct("waf", "day")
+    parts = placed.select(F.explode(F.array("_from", part)).alias("part")).unionAll(new.select(part.alias("part")))
+    changed = parts.where("part IS NOT NULL").distinct().collect()
     if changed:
-        ST.append_rows(placed.drop("_from"), table_root)
+        ST.append_rows(new.withColumn(REPLACED, never).unionByName(placed.drop("_from")), table_root)
     return sorted(tuple(r["part"]) for r in changed)
 
 
