@@ -3,7 +3,7 @@
 from tests.rawlog import T0, frame, row
 from wafscope.plans import ingest as landing
 from wafscope.plans.ingest import (
-    BROKEN_RECORD, QUARANTINED_LOG, import_json_logs, ingest, merge_batch, request_table,
+    BROKEN_RECORD, QUARANTINED_LOG, ids_met_again, import_json_logs, ingest, merge_batch, request_table, told_apart,
 )
 from wafscope.schema import RAW_LOG
 from wafscope.sources.storage import read_rows
@@ -82,6 +82,15 @@ def test_json_import_sets_broken_lines_aside(spark, scratch):
     assert [(r["text"], r["source"]) for r in aside] == [(cut, f"{scratch}/bc")]
 
 
+def test_only_ids_met_again_are_compared(spark):
+    delivered = spark.createDataFrame([(str(i),) for i in [*range(2000), 7]], "requestid string")
+    stored = spark.createDataFrame([("8",), ("other",)], "requestid string")
+    once, others = told_apart(delivered, "requestid", ids_met_again(delivered, stored))
+    found = [r[0] for r in others.collect()]
+    assert {"7", "8"} <= set(found) and len(found) < 20
+    assert once.count() + len(found) == 2001
+
+
 def test_a_merge_compares_only_repeated_requests(spark, scratch, monkeypatch):
     compared, choose = [], landing.first_of_each_id
 

@@ -76,18 +76,13 @@ def ids_met_again(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return id_filter(again.select(delivered.columns[0])).checkpoint()
 
 
-def repeated_deliveries(usable: DataFrame, landed: DataFrame) -> DataFrame:
-    """Rows whose request id comes twice or has landed before, with their ``status``.
-
-    The first delivery is ``new``, or ``landed`` if it is the one stored; all
-    others are ``duplicate``.  Ids are looked up from the key columns alone,
-    so only these few rows are shuffled whole.
+def first_deliveries(usable: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows with their ``status``: the first delivery of a request id is ``new``,
+    or ``landed`` if it is the one stored; all others are ``duplicate``.
     """
     rid = F.col("httprequest.requestid")
     stored = landed.select(rid.alias("_id"), F.struct(*DELIVERY_ORDER).alias("_stored"))
-    again = usable.select(rid.alias("_id")).groupBy("_id").count().where("count > 1").select("_id")
-    ids = again.unionByName(stored.select("_id")).distinct()
-    rows = usable.withColumn("_id", rid).join(ids, "_id", "left_semi").join(stored, "_id", "left")
+    rows = usable.withColumn("_id", rid).join(stored, "_id", "left")
     order = Window.partitionBy("_id").orderBy(*[F.asc_nulls_last(name) for name in DELIVERY_ORDER])
     first = F.col("_rank") == 1
     return (
@@ -114,14 +109,15 @@ def ingest(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFram
     checkpoint_dir(spark)
     marked = raw.select(*RAW_LOG.names).withColumn("reason", _quarantine_reason())
     usable = marked.where(F.col("reason").isNull()).drop("reason")
-    repeated = repeated_deliveries(usable, ST.read_rows(spark, accepted_root, RAW_LOG)).checkpoint()
-    rid = F.col("httprequest.requestid")
-    ids = repeated.select(rid.alias("_id")).distinct()
-    once = usable.join(ids, rid == F.col("_id"), "left_anti")
-    fresh = once.unionByName(repeated.where("status = 'new'").drop("status"))
-    ST.append_rows(fresh, accepted_root)
+    landed = ST.read_rows(spark, accepted_root, RAW_LOG)
+    rid = "httprequest.requestid"
+    again = ids_met_again(usable.select(rid), landed.select(rid))
+    # Most requests are delivered once; only the others are compared, and shuffled for it.
+    once, others = told_apart(usable, rid, again)
+    compared = first_deliveries(others, told_apart(landed, rid, again)[1]).checkpoint()
+    ST.append_rows(once.unionByName(compared.where("status = 'new'").drop("status")), accepted_root)
     set_aside(marked.where(F.col("reason").isNotNull()), quarantine_root, QUARANTINED_LOG)
-    duplicates = repeated.where("status = 'duplicate'").groupBy("waf", "day").agg(F.count(F.lit(1)).alias("_repeats"))
+    duplicates = compared.where("status = 'duplicate'").groupBy("waf", "day").agg(F.count(F.lit(1)).alias("_repeats"))
     repeats = F.coalesce("_repeats", F.lit(0))
     return (
         marked.groupBy("waf", "day")
