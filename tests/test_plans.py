@@ -50,3 +50,8 @@ def test_scraper_sessions_are_broadcast_once_measured(spark, sf001):
 def test_heavy_agents_need_one_scan(spark, sf001):
     assert plan(R.scraper_user_agents(spark, sf001, day="2026/05/05")).count("FileScan") == 1
     assert plan(R.scraper_user_agents_all_days(spark, sf001)).count("FileScan") == 1
+
+
+def test_roll_up_counts_addresses_without_multiplying_them(spark, sf001):
+    expanded = [line for line in plan(R.traffic_rollup(spark, sf001)).splitlines() if "Expand" in line]
+    assert expanded and not any("client_ip" in line for line in expanded)

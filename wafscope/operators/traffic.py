@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wafscope import config as C
@@ -159,19 +159,42 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
     """Requests, blocks and distinct IPs for every combination of firewall, day, country and rule.
 
     ``grouped_by`` names the columns that a row is about; the others are NULL.
-    Requests are summed by address first, so the 16 combinations multiply the
-    sums and not the log.
+    Requests are summed once before they are summed for each combination.  An
+    address counts once in every combination of values it was seen with; these
+    are found address by address, so no task holds them for many at a time.
     """
     names = ["waf", "day", "country", "rule_id"]
     by_ip = requests.groupBy("waf", "day", "country", F.col("terminating_rule").alias("rule_id"), "client_ip").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(_blocked()).alias("blocks")
     )
-    rows = by_ip.cube(*names).agg(
-        *[F.grouping(name).alias(f"all_{name}") for name in names],
-        F.sum("requests").alias("num_requests"), F.sum("blocks").alias("blocked"), F.count_distinct("client_ip").alias("client_ips"),
+    sums = (
+        by_ip.groupBy(*names).agg(F.sum("requests").alias("requests"), F.sum("blocks").alias("blocks"))
+        .cube(*names).agg(
+            F.grouping_id().cast("int").alias("subset"), F.sum("requests").alias("num_requests"), F.sum("blocks").alias("blocked")
+        )
+    )
+    # Bit by bit, the first name first, a subset's number tells which columns it leaves out, as in grouping_id.
+    subsets = [[name for i, name in enumerate(names) if not n >> (len(names) - 1 - i) & 1] for n in range(2 ** len(names))]
+
+    def values(row: Column, subset: list[str]) -> Column:
+        """The values as one text, in which NULL differs from all others."""
+        return F.to_json(F.struct(F.lit(0).alias("_"), *[row[name].alias(name) for name in subset]))
+
+    def combinations(subset: list[str]) -> Column:
+        return F.array_distinct(F.transform("seen", lambda row: values(row, subset)))
+
+    seen = by_ip.where(F.col("client_ip").isNotNull()).groupBy("client_ip").agg(F.collect_list(F.struct(*names)).alias("seen"))
+    met = F.array(*[combinations(subset) for subset in subsets])
+    addresses = (
+        seen.select(F.posexplode(met).alias("subset", "met")).select("subset", F.explode("met").alias("key"))
+        .groupBy("subset", "key").agg(F.count(F.lit(1)).alias("client_ips"))
+    )
+    key = F.element_at(F.array(*[values(F.struct(*names), subset) for subset in subsets]), F.col("subset") + 1)
+    grouped_by = F.element_at(F.array(*[F.lit(",".join(subset)) for subset in subsets]), F.col("subset") + 1)
+    return sums.withColumn("key", key).join(addresses, ["subset", "key"], "left").select(
+        grouped_by.alias("grouped_by"), *names, "num_requests", "blocked",
+        F.coalesce("client_ips", F.lit(0).cast("bigint")).alias("client_ips"),
     )
-    grouped_by = F.concat_ws(",", *[F.when(F.col(f"all_{name}") == 0, F.lit(name)) for name in names])
-    return rows.select(grouped_by.alias("grouped_by"), *names, "num_requests", "blocked", "client_ips")
 
 
 def rule_in_force(requests: DataFrame, rules: DataFrame) -> DataFrame:
