@@ -7,6 +7,7 @@ from wafscope import reports as R
 
 CASES = [
     (R.stream_fastest_bot_user_agents, {"min_rate": 2}, 1),
+    (R.stream_request_table, {}, 7),
     (R.stream_rule_hits, {}, 2),
     (R.stream_fastest_ips, {"min_rate": 2}, 2),
     (R.stream_scraper_sessions, {"max_user_agents": 2}, 1),

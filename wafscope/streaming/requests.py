@@ -11,10 +11,9 @@ is set, because it would drop rows that arrive out of order or in a tie with
 the latest.  A bucket forgets ids that arrived over an hour before its latest
 arrival: nothing that arrives later can be their repeat.
 
-The number of buckets bounds how many tasks share the work, so it defaults
-to the session's shuffle partition count, which Spark also pins in a
-stateful query's checkpoint.  It must stay the same for the lifetime of a
-checkpoint: a request id hashed to another bucket would not find its state.
+A task holds the rows of one bucket at a time, so there are many more buckets
+than tasks.  Their number must stay the same for the lifetime of a checkpoint:
+a request id hashed to another bucket would not find its state.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ from wafscope.schema import REQUEST_COLUMNS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPEAT_WINDOW_MS = 3_600_000
+BUCKETS = 1024
 STREAM_COLUMNS = ("requestid", "waf", "ingested_at", *REQUEST_COLUMNS)
 ARRIVAL = ["requestid", "_at_ms"]
 # Order of deliveries that arrived at the same time, NULL last.
@@ -77,10 +77,8 @@ def _first_deliveries(
         yield kept[list(STREAM_COLUMNS)]
 
 
-def request_table_stream(raw: DataFrame, buckets: int | None = None) -> DataFrame:
+def request_table_stream(raw: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Normalised request rows without re-deliveries; rows without an id all pass."""
-    if buckets is None:
-        buckets = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = N.normalize(raw, extra=("requestid", "waf", "ingested_at"))
     with_id = F.col("requestid").isNotNull() & (F.col("requestid") != F.lit(""))
     out_schema = rows.select(*STREAM_COLUMNS).schema
