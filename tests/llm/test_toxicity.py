@@ -39,6 +39,14 @@ def test_copies_are_no_evidence():
     assert "flarz" in found and "grobn" not in found
 
 
+def test_common_words_are_no_evidence_in_a_large_sample():
+    # "with" is in nine of ten toxic texts and in seven of ten others; "grobnik", made up for the test, is an insult.
+    toxic = [f"t{i} {'with' if i % 10 else 'none'} x{i} {'grobnik' if i % 3 == 0 else 'none'} y{i}" for i in range(1500)]
+    ordinary = [f"o{i} {'with' if i % 10 < 7 else 'none'} none" for i in range(1500)]
+    found = toxicity.typical_words(toxic, ordinary)
+    assert "grobnik" in found and "with" not in found
+
+
 def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     model = toxicity.train(none)
